@@ -3,8 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separators U+001C-001F, as the inside of a character class.
-WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+from reelkin.functions.literals import sql_name, sql_text
+
+# Unicode white space and the four ASCII separators U+001C-001F.
+WHITE_SPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # The units a duration may carry, in any ASCII case.
 MINUTE_UNITS = ("min", "mins", "minute", "minutes")
@@ -18,10 +23,13 @@ ID_WIDTH = 12
 _PADDING = f"[{WHITE_SPACE}]*+"
 
 
-def split_list(cell: Column | str) -> Column:
+def split_list(column: str) -> Column:
     """The trimmed, non-empty tokens of a comma-separated cell, with order and repeats kept; ``[]`` for null."""
-    token = f"[^,{WHITE_SPACE}](?:[^,]*[^,{WHITE_SPACE}])?"
-    return F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(token), 0)
+    parts = f"split(replace(coalesce({sql_name(column)}, ''), ', ', ','), ',')"
+    # Trimming by a set of characters is slow, and a part with visible ASCII at both ends does not need it.
+    is_bare = "substr(part, 1, 1) BETWEEN '!' AND '~' AND substr(part, -1) BETWEEN '!' AND '~'"
+    trimmed = f"IF({is_bare}, part, btrim(part, {sql_text(WHITE_SPACE)}))"
+    return F.expr(f"array_remove(transform({parts}, part -> {trimmed}), '')")
 
 
 def parse_year(cell: Column | str) -> Column:
@@ -55,6 +63,11 @@ def stable_id(key: Column | str, width: int = ID_WIDTH) -> Column:
     return F.substring(F.sha1(key), 1, width)
 
 
+def id_as_number(title_id: Column | str) -> Column:
+    """A number that orders hex ids as their text does. Of a wider id, the first 15 digits count."""
+    return F.conv(F.substring(title_id, 1, 15), 16, 10).cast("bigint")
+
+
 def _whole_cell(pattern: str) -> str:
     return rf"\A{_PADDING}{pattern}{_PADDING}\z"
 

@@ -15,6 +15,9 @@ Ruler = Callable[[np.ndarray], np.ndarray]
 PATCH_ROWS = 128
 PATCH_COLUMNS = 1024
 
+# Distances that agree to this many decimals tie, and the smaller id goes first.
+TIE_DECIMALS = 9
+
 # Below this share of a vector's squared length, a squared distance from dot products has lost too many digits.
 _CANCELLATION = 1e-3
 
@@ -64,6 +67,28 @@ class Hits(NamedTuple):
         return self.take(order[places_in_runs(self.probes[order]) < need])
 
 
+class Shortlists:
+    """The best hits so far of a patch of probes. ``bounds`` holds the cost that a further hit has to match."""
+
+    def __init__(self, bounds: np.ndarray, need: int, levels: Callable[[Hits], np.ndarray]):
+        self.bounds, self.need, self.levels = bounds, need, levels
+        self.offered: list[Hits] = []
+        self.unsorted = 0
+
+    def offer(self, hits: Hits) -> None:
+        self.offered.append(hits)
+        self.unsorted += len(hits.costs)
+        if self.unsorted > 2 * self.need * len(self.bounds):
+            kept = self.hits()
+            last = kept.take(places_in_runs(kept.probes) == self.need - 1)
+            self.bounds[last.probes] = last.costs
+            self.offered, self.unsorted = [kept], 0
+
+    def hits(self) -> Hits:
+        hits = Hits.joined(self.offered)
+        return hits.best(self.need, self.levels(hits))
+
+
 def spans(length: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
@@ -75,30 +100,29 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
 
 def where_true(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of a matrix's true cells; several times faster than ``nonzero`` when they are few."""
-    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+    if mask.size % 8:
+        return np.divmod(np.flatnonzero(mask), mask.shape[1])
+    eights = np.ascontiguousarray(mask).reshape(-1, 8)
+    occupied = np.flatnonzero(eights.view(np.uint64) != 0)
+    within = np.flatnonzero(eights[occupied])
+    return np.divmod(occupied[within >> 3] * 8 + (within & 7), mask.shape[1])
+
 
+def rounded_costs(hits: Hits) -> np.ndarray:
+    return np.round(hits.costs, TIE_DECIMALS)
 
-def smallest(probes: np.ndarray, rulers: Iterable[Ruler], need: int, levels: Callable[[Hits], np.ndarray]) -> Hits:
-    """Each probe's ``need`` closest items, where the rulers cover the items in consecutive strips.
 
-    ``levels`` says which costs count as equal. It may blur costs only by about a billionth.
-    """
-    bounds = np.full(len(probes), np.inf)
-    found, waiting, offset = [], 0, 0
+def smallest(probes: np.ndarray, rulers: Iterable[Ruler], need: int) -> Hits:
+    """Each probe's ``need`` closest items, where the rulers cover the items in consecutive strips."""
+    best, offset = Shortlists(np.full(len(probes), np.inf), need, rounded_costs), 0
     for ruler in rulers:
         costs = ruler(probes)
         if not offset and need <= costs.shape[1]:
-            bounds = np.fmin(bounds, np.partition(costs, need - 1, axis=1)[:, need - 1])
-        rows, columns = where_true(costs <= (bounds + 2e-9 * (1 + np.abs(bounds)))[:, None])
-        found.append(Hits(rows, columns + offset, costs[rows, columns]))
-        offset, waiting = offset + costs.shape[1], waiting + len(rows)
-        if waiting > 4 * need * len(probes):
-            hits = Hits.joined(found)
-            found, waiting = [hits.best(need, levels(hits))], 0
-            last = found[0].take(places_in_runs(found[0].probes) == need - 1)
-            bounds[last.probes] = last.costs
-    hits = Hits.joined(found)
-    return hits.best(need, levels(hits))
+            best.bounds = np.fmin(best.bounds, np.partition(costs, need - 1, axis=1)[:, need - 1])
+        rows, columns = where_true(costs <= best.bounds[:, None] + 2 * 10.0**-TIE_DECIMALS)
+        best.offer(Hits(rows, columns + offset, costs[rows, columns]))
+        offset += costs.shape[1]
+    return best.hits()
 
 
 def squared_distances_to(items: np.ndarray) -> Ruler:

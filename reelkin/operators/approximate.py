@@ -56,8 +56,9 @@ def _visits_for_recall(
     # An equally good neighbour counts as right, so ties go to the earliest visit. The best hit is left out of the
     # measure, because it may be the query itself.
     place = F.row_number().over(Window.partitionBy("probe").orderBy("level", "visit"))
-    hits = found.selectExpr("probe", "weight", "need", "visit", "explode(hits.level) AS level").withColumn("place", place)
-    gains = dict(hits.where("place BETWEEN least(need, 2) AND need").groupBy("visit").sum("weight").collect())
+    hits = found.selectExpr("probe", "weight", "need", "visit", "explode(hits.level) AS level")
+    exact = hits.withColumn("place", place).where("place BETWEEN least(need, 2) AND need")
+    gains = dict(exact.groupBy("visit").sum("weight").collect())
     reached = np.cumsum([gains.get(visit, 0.0) for visit in range(len(sizes))])
     return int(np.searchsorted(reached, recall * reached[-1])) + 1
 

@@ -19,6 +19,7 @@ TIE_MARGIN = 1e-12
 MAX_MODEL_VALUES = 1 << 24
 
 _PATCH_CELLS = 1 << 17
+_DIRECT_TASKS = 32
 
 # Takes a block of rows with its vectors, and gives keys with one row of values to add to each.
 Contribution = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -108,8 +109,13 @@ def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, sums.reshape(len(distinct), values.shape[1])
 
 
-def keyed_sums(rows: DataFrame, space: Space, contribution: Contribution, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sum rows of ``width`` values by integer key. Each task sends its own totals only, and a shuffle adds them."""
+def keyed_sums(
+    rows: DataFrame, space: Space, contribution: Contribution, width: int, n_rows: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sum rows of ``width`` values by integer key. Each task sends only its own totals.
+
+    A shuffle adds those up, unless ``n_rows`` shows that a few tasks will do.
+    """
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, totals = np.empty(0, np.int64), np.empty((0, width))
@@ -120,11 +126,15 @@ def keyed_sums(rows: DataFrame, space: Space, contribution: Contribution, width:
         which, places = np.nonzero(totals)
         yield pa.record_batch({"key": keys[which], "place": places, "total": totals[which, places]})
 
-    partial = rows.mapInArrow(task_totals, "key bigint, place bigint, total double")
-    cells = partial.groupBy("key", "place").agg(F.sum("total").alias("total")).limit(MAX_MODEL_VALUES + 1).toArrow()
+    schema = "key bigint, place bigint, total double"
+    if n_rows is not None and n_rows <= _DIRECT_TASKS * space.block_rows:
+        cells = rows.coalesce(_DIRECT_TASKS).mapInArrow(task_totals, schema).toArrow()
+    else:
+        sums = rows.mapInArrow(task_totals, schema).groupBy("key", "place").agg(F.sum("total").alias("total"))
+        cells = sums.limit(MAX_MODEL_VALUES + 1).toArrow()
     if cells.num_rows > MAX_MODEL_VALUES:
         raise ValueError(f"a model may hold at most {MAX_MODEL_VALUES:,} values; use fewer clusters or features")
     keys, which = np.unique(cells["key"].to_numpy(), return_inverse=True)
     totals = np.zeros((len(keys), width))
-    totals[which, cells["place"].to_numpy()] = cells["total"].to_numpy()
+    np.add.at(totals, (which, cells["place"].to_numpy()), cells["total"].to_numpy())
     return keys, totals

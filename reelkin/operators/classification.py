@@ -19,7 +19,7 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 @dataclass(frozen=True)
 class Prediction:
-    """``rows`` has ``title_id``, ``usage``, ``label`` and ``predicted``. The accuracy is ``None`` without test titles."""
+    """``rows`` has ``title_id``, ``usage``, ``label`` and ``predicted``. Without test titles there is no accuracy."""
 
     rows: DataFrame
     model: str

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import EUCLIDEAN, PATCH_COLUMNS, PATCH_ROWS, smallest, spans
+from reelkin.functions.distances import EUCLIDEAN, PATCH_COLUMNS, PATCH_ROWS, TIE_DECIMALS, smallest, spans
 from reelkin.functions.literals import constant
 from reelkin.operators.catalog import DISPLAY_COLUMNS
 from reelkin.operators.centres import Centres
 from reelkin.operators.neighbors import neighbors_of, with_neighbor_columns
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.search import TIE_DECIMALS, rounded_costs
 from reelkin.operators.vectors import VectorTable
 from reelkin.sources.scratch import materialize_measured
 from reelkin.sources.tables import local_table
@@ -85,7 +84,7 @@ def distinctive_features(labelled: DataFrame, n: int = PROFILE_FEATURES) -> Data
 
 def examples(labelled: DataFrame, n: int = EXAMPLE_TITLES) -> DataFrame:
     """The first ``n`` catalog titles of each cluster by id."""
-    return top_per_group(labelled.select("title_id", *DISPLAY_COLUMNS, "cluster"), ["cluster"], ["title_id"], n).drop("rank")
+    return top_per_group(labelled, ["cluster"], ["title_id"], n).select("title_id", *DISPLAY_COLUMNS, "cluster")
 
 
 def platform_mix(labelled: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def separation(labelled: DataFrame, centres: Centres) -> DataFrame:
     rulers = [EUCLIDEAN.prepare(centres.points[strip]) for strip in spans(len(centres.points), PATCH_COLUMNS)]
     nearest = {}
     for part in spans(len(centres.points), PATCH_ROWS):
-        for probe, item, distance in zip(*smallest(centres.points[part], rulers, 2, rounded_costs)):
+        for probe, item, distance in zip(*smallest(centres.points[part], rulers, 2)):
             own, other = int(centres.clusters[part][probe]), int(centres.clusters[item])
             if own != other:
                 nearest.setdefault(own, (own, other, float(distance)))
@@ -132,7 +131,7 @@ def neighbor_agreement(titles: VectorTable) -> DataFrame:
     ``titles`` is the whole catalog, with ``platform`` and a ``cluster`` that may be null.
     """
     labelled = titles.rows.where("cluster IS NOT NULL")
-    found = neighbors_of(labelled, titles.scaled(False)).select("cluster", "platform", "neighbor_id", "score", "title_id")
+    found = neighbors_of(labelled, titles.scaled(False)).drop("vector", "metric", "rank")
     theirs = labelled.selectExpr("title_id", "cluster AS their_cluster", "platform AS their_platform")
     agreement = (
         with_neighbor_columns(found, theirs, "title_id", theirs.columns)

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeatedly shrinking the graph."""
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelkin.operators.skew import salted_join
 from reelkin.sources.scratch import materialize, materialize_counted
 
-# A graph contracted to this many edges is finished by one task.
+# A graph shrunk to this many edges is finished by one task.
 FINAL_EDGES = 500_000
 
 
@@ -20,18 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours. A constant share of the nodes goes each time, however long the chains are.
     """
     edges, n_edges = materialize_counted(edges.toDF("a", "b"))
-    contractions = []
+    steps = []
     while n_edges > FINAL_EDGES:
-        labels = _first_in_neighborhood(edges, seed=len(contractions))
-        contractions.append(labels)
+        labels = _first_in_neighborhood(edges, seed=len(steps))
+        steps.append(labels)
         relabelled = _relabel(_relabel(edges, "a", labels), "b", labels).where("a <> b")
         edges, n_edges = materialize_counted(relabelled.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 
     node_type = edges.schema["a"].dataType.simpleString()
     whole = edges.withColumn("graph", F.lit(0)).groupBy("graph")
     labels = whole.applyInArrow(_smallest_connected, f"node {node_type}, label {node_type}")
-    if contractions:
-        for earlier in reversed(contractions):
+    if steps:
+        for earlier in reversed(steps):
             labels = materialize(_relabel(earlier, "label", labels))
         labels = _relabel(labels, "label", labels.groupBy("label").agg(F.min("node")))
     return labels.selectExpr("node", "label AS component")

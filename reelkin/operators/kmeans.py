@@ -62,7 +62,7 @@ class Points:
             moved = chosen != nearest_points(vectors, earlier.points)[0] if earlier else ones
             return chosen, np.column_stack([ones, moved, squares, vectors]) * rows["weight"].to_numpy()[:, None]
 
-        used, totals = keyed_sums(self.groups.table, self.space, contribution, 3 + self.space.width)
+        used, totals = keyed_sums(self.groups.table, self.space, contribution, 3 + self.space.width, self.groups.count)
         weights, means = np.zeros(len(centres.points)), centres.points.copy()
         weights[used], means[used] = totals[:, 0], totals[:, 3:] / totals[:, :1]
         inertia = totals[:, 2].sum() - weights @ np.square(means - centres.points).sum(axis=1)
@@ -84,7 +84,7 @@ class KMeansFit:
 
 
 def fit_kmeans(points: Points, k: int, seed: int) -> KMeansFit:
-    """Fit clusters 0 to ``k - 1``, or one per vector if those are fewer. Raises ``ValueError`` with under ``k`` rows."""
+    """Fit clusters 0 to ``k - 1``, or one per vector if those are fewer. Needs at least ``k`` rows."""
     if not 1 <= k <= points.groups.total_weight:
         raise ValueError(f"cannot make {k} clusters of {points.groups.total_weight} rows")
     seeds = seed_centres(*points.sample(max(SEED_SAMPLE, k), seed), k, seed)

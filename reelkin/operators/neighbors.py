@@ -71,9 +71,13 @@ def vector_of(items: VectorTable, key: Any) -> list:
 
 
 def neighbors_of_one(
-    items: VectorTable, key: Any, k: int = DEFAULT_NEIGHBORS, metric: Metric | str = "cosine", include_self: bool = False
+    items: VectorTable,
+    key: Any,
+    k: int = DEFAULT_NEIGHBORS,
+    metric: Metric | str = "cosine",
+    include_self: bool = False,
 ) -> DataFrame:
-    """``rank``, ``neighbor_id`` and ``score`` for one row. On flags it is a single scan with no shuffle of the items."""
+    """``rank``, ``neighbor_id`` and ``score`` for one row. On flags it is one scan, with no shuffle of the items."""
     if isinstance(metric, str):
         known = named_metrics(items.space)
         if metric not in known:

@@ -52,8 +52,9 @@ def describe(table: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, by: Seq
     All of them are read off a histogram, so only distinct values are sorted, however many rows a group has.
     """
     keys = [*by, "measure"]
-    histogram = table.unpivot(list(by), list(columns), "measure", "value").groupBy(*keys, "value")
-    histogram = histogram.agg(F.count("value").alias("n"))
+    values = table.unpivot(list(by), list(columns), "measure", "value")
+    values = values.withColumn("value", F.expr("IF(isnan(value), NULL, value)"))
+    histogram = values.groupBy(*keys, "value").agg(F.count("value").alias("n"))
     if not by:
         every_measure = local_table(table.sparkSession, [(name, 0) for name in columns], "measure string, n bigint")
         histogram = histogram.unionByName(every_measure, allowMissingColumns=True)

@@ -61,7 +61,8 @@ def number_rows(rows: DataFrame, order: Order, position: str = "position", withi
     if within:
         overall = number_rows(rows, [within, *order], position)
         starts = overall.groupBy(within).agg(F.min(position).alias("_start"))
-        return salted_join(overall, starts, [within]).withColumn(position, F.expr(f"{position} - _start + 1")).drop("_start")
+        rebased = salted_join(overall, starts, [within]).withColumn(position, F.expr(f"{position} - _start + 1"))
+        return rebased.drop("_start")
     placed = materialize(rows.orderBy(*order).withColumn(position, F.monotonically_increasing_id()))
     part = F.shiftright(position, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())

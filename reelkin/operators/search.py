@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelkin.functions.bitmaps import Bitmaps, bitmap_block_rows, equal_runs
-from reelkin.functions.distances import PATCH_COLUMNS, PATCH_ROWS, Hits, VectorMetric, smallest, spans
+from reelkin.functions.distances import PATCH_COLUMNS, PATCH_ROWS, Hits, VectorMetric, rounded_costs, smallest, spans
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace, Space, lists_of
 from reelkin.operators.ranking import Order, top_per_group
@@ -22,9 +22,6 @@ from reelkin.sources.scratch import materialize_measured
 
 Metric = SetMetric | VectorMetric
 
-# Distances between numeric vectors that agree to this many decimals tie, and the smaller id goes first.
-TIE_DECIMALS = 9
-
 _MAX_NEED = 2**31 - 2
 
 
@@ -99,10 +96,6 @@ def shortlist(items: DataFrame, group: str, order: Order, need: int) -> DataFram
     return top_per_group(items, [group], order, need).drop("rank")
 
 
-def rounded_costs(hits: Hits) -> np.ndarray:
-    return np.round(hits.costs, TIE_DECIMALS)
-
-
 def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table, items: pa.Table) -> pa.Table:
     items = items.sort_by("id")
     bitmaps = Bitmaps(space, items["vector"]) if any(isinstance(each, SetMetric) for each in metrics.values()) else None
@@ -151,4 +144,4 @@ def _closest_vectors(
     vectors, needs = space.matrix(probes["vector"]), probes["need"].to_numpy()
     for run in equal_runs(needs):
         for part in spans(len(run), PATCH_ROWS):
-            yield run[part], smallest(vectors[run[part]], rulers, int(needs[run[0]]), rounded_costs)
+            yield run[part], smallest(vectors[run[part]], rulers, int(needs[run[0]]))

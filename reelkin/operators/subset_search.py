@@ -24,8 +24,8 @@ SUBSET_BUDGETS = (16, 64, 256, 1024, 4096)
 # Longer lists are left to the scan, so that a few large requests do not inflate the index.
 MAX_INDEXED_NEED = 64
 
-# About how many pairs the bitmap scan covers in the time that one subset takes to be made, shuffled and joined.
-PAIRS_PER_SUBSET = 10_000
+# An attempt is made when the scan would cover more pairs than this for each subset that the attempt has to handle.
+PAIRS_PER_SUBSET = 30_000
 
 
 def exact_answers(search: Search) -> DataFrame:
@@ -65,15 +65,14 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     lookups = materialize(with_subsets(probes.where(f"need <= {listed}")).select(*probe, "subset"))
     usable = "filter(entries, entry -> entry.owner <> owner)" if owner else "entries"
     pairs = (
-        salted_join(lookups, index, ["subset"])
+        salted_join(lookups, index.hint("merge"), ["subset"])
         .withColumn("entry", F.expr(f"explode(slice({usable}, 1, need))"))
         .groupBy(*probe, "entry.id", "entry.size")
         .agg(F.max(F.length("subset")).alias("shared"))
     )
     counts = [count.cast("double") for count in (F.col("shared"), F.length("text"), F.col("size"))]
-    score = F.coalesce(
-        *(F.when(F.col("metric") == name, each.score(*counts, search.space.width)) for name, each in search.metrics.items())
-    )
+    scores = {name: metric.score(*counts, search.space.width) for name, metric in search.metrics.items()}
+    score = F.coalesce(*(F.when(F.col("metric") == name, value) for name, value in scores.items()))
     found = (
         pairs.withColumn("score", score)
         .where("score IS NOT NULL")

@@ -11,7 +11,7 @@ from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,13 +39,16 @@ class Tiling:
     @classmethod
     def plan(cls, spark: SparkSession, cells: Sequence[tuple[int, int]], block_rows: int) -> "Tiling":
         """Plan for cells given as (number of probes, number of items)."""
-        pairs = sum(n_probes * n_items for n_probes, n_items in cells)
-        pairs_per_tile = max(ceil(pairs / spark.sparkContext.defaultParallelism), MIN_TILE_PAIRS)
+        cores = spark.sparkContext.defaultParallelism
+        pairs_per_tile = max(ceil(sum(n_probes * n_items for n_probes, n_items in cells) / cores), MIN_TILE_PAIRS)
         item_blocks = [max(ceil(n_items / block_rows), 1) for _, n_items in cells]
         probe_blocks = [
             max(ceil(n_probes / min(block_rows, MAX_PROBE_ROWS)), ceil(n_probes * n_items / blocks / pairs_per_tile), 1)
             for (n_probes, n_items), blocks in zip(cells, item_blocks)
         ]
+        if len(cells) == 1 and (tiles := probe_blocks[0] * item_blocks[0]) > cores:
+            # Equal tiles run in waves, so the last wave is filled up.
+            probe_blocks = [ceil(tiles / cores) * cores // item_blocks[0]]
         return cls(tuple(probe_blocks), tuple(item_blocks))
 
     def scan(self, probes: DataFrame, items: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
@@ -59,15 +62,15 @@ class Tiling:
             constant(counts, "array<bigint>")[cell] for counts in (firsts, self.probe_blocks, self.item_blocks)
         )
 
-        def dealt(table: DataFrame, own_blocks: Column, other_blocks: Column, is_probes: bool):
+        def dealt(table: DataFrame, own_blocks: Column, other_blocks: Column, is_probes: bool) -> GroupedData:
             own = F.pmod(F.xxhash64(*table.columns), own_blocks)
             copies = table.withColumn("tile", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             row, column = (own, F.col("tile")) if is_probes else (F.col("tile"), own)
             placed = copies.withColumn("tile", first + row * n_columns + column)
             # Tiles are small in bytes but heavy in work, so each is pinned to a task and not left to coalescing.
             n_tasks = min(firsts[-1], MAX_TASKS)
-            pinned = placed.withColumn("task", F.expr(f"CAST(tile % {n_tasks} AS INT)")).repartitionById(n_tasks, "task")
-            return pinned.groupBy("task", "tile")
+            pinned = placed.withColumn("task", F.expr(f"CAST(tile % {n_tasks} AS INT)"))
+            return pinned.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
         def run(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
             if not probe_block.num_rows or not item_block.num_rows:

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.cells import id_as_number
 from reelkin.functions.literals import sql_one_of
 from reelkin.operators.catalog import LIST_COLUMNS
 from reelkin.operators.ranking import top_per_group, top_rows
@@ -33,18 +34,20 @@ def list_entries(catalog: DataFrame, lists: Sequence[str] = LIST_COLUMNS) -> Dat
     )
 
 
-def token_counts(catalog: DataFrame, lists: Sequence[str] = LIST_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
-    """Per list and token: ``occurrences``, ``n_titles`` and ``first_seen``, the least (title_id, position).
+def token_counts(
+    catalog: DataFrame, lists: Sequence[str] = LIST_COLUMNS, by: Sequence[str] = (), order: str | None = None
+) -> DataFrame:
+    """Per list and token: ``occurrences``, ``n_titles``, and ``first_seen``, which orders tokens by first appearance.
 
-    Both counts come from one aggregation. A list without repeats feeds both; one with repeats is read twice, as it is
-    for the occurrences and without its repeats for the titles.
+    Titles appear by id, or by the whole numbers in the column ``order``. Both counts come from one aggregation: a
+    list without repeats feeds both, and one with repeats is read a second time without them, for the titles.
     """
     readings = (
-        stack_lists(catalog, lists, [*by, "title_id"])
+        stack_lists(_with_place(catalog, order), lists, [*by, "place"])
         .withColumn("once", F.array_distinct("tokens"))
         .selectExpr(
             *by,
-            "title_id",
+            "place",
             "list_name",
             "inline(IF(size(once) = size(tokens),"
             " array(struct(tokens, true AS is_entry, true AS is_title)),"
@@ -58,7 +61,7 @@ def token_counts(catalog: DataFrame, lists: Sequence[str] = LIST_COLUMNS, by: Se
         .agg(
             F.expr("count_if(is_entry) AS occurrences"),
             F.expr("count_if(is_title) AS n_titles"),
-            F.expr("min(struct(title_id, position)) FILTER (WHERE is_entry) AS first_seen"),
+            F.expr("min(place + position) FILTER (WHERE is_entry) AS first_seen"),
         )
     )
 
@@ -75,12 +78,18 @@ def top_tokens(catalog: DataFrame, sizes: Mapping[str, int] = VOCABULARY_SIZES,
     return rank_tokens(token_counts(catalog, list(sizes), by), sizes, by)
 
 
-def fit_vocabularies(catalog: DataFrame, sizes: Mapping[str, int | None]) -> dict[str, dict[str, int]]:
+def fit_vocabularies(
+    catalog: DataFrame, sizes: Mapping[str, int | None], order: str | None = None
+) -> dict[str, dict[str, int]]:
     """Each list's top tokens, most frequent first, with their occurrences. A size of ``None`` takes all tokens."""
-    limits = {name: MAX_VOCABULARY + 1 if size is None else size for name, size in sizes.items()}
+    placed = _with_place(catalog, order)
     tops = (
-        token_counts(catalog, [name]).orderBy(*_most_frequent_first()).limit(min(max(limit, 0), MAX_VOCABULARY + 1))
-        for name, limit in limits.items()
+        placed.selectExpr("place", f"posexplode({name}) AS (position, token)")
+        .groupBy(F.lit(name).alias("list_name"), "token")
+        .agg(F.expr("count(*) AS occurrences"), F.expr("min(place + position) AS first_seen"))
+        .orderBy(*_most_frequent_first())
+        .limit(MAX_VOCABULARY + 1 if size is None else min(max(size, 0), MAX_VOCABULARY + 1))
+        for name, size in sizes.items()
     )
     vocabularies = {name: {} for name in sizes}
     for row in sorted(reduce(DataFrame.union, tops).collect(), key=lambda row: (-row.occurrences, row.first_seen)):
@@ -177,6 +186,15 @@ def estimate_top_tokens(catalog: DataFrame, column: str, k: int, tracked: int =
     return top_rows(top, [F.desc("occurrences"), "token"], k).select("rank", "token", "occurrences")
 
 
+def _with_place(catalog: DataFrame, order: str | None) -> DataFrame:
+    """Add a title's ``place``, spaced so that a list position can be added.
+
+    The least of one number is found by a hash aggregate, where the least of a struct would sort every entry.
+    """
+    number = F.col(order) if order else id_as_number("title_id")
+    return catalog.withColumn("place", number.cast("decimal(19, 0)") * F.expr("10000000000BD"))
+
+
 def _most_frequent_first() -> list[Column]:
     return [F.desc("occurrences"), F.col("first_seen")]
 

@@ -70,7 +70,7 @@ def save_bundles(
     """Fit each encoder on a saved catalog, with its settings or the defaults, and save its bundle."""
 
     def save(kind: type[Encoder]) -> FeatureBundle:
-        return workspace.save_bundle(FeatureBundle.build(catalog, kind, encoders[kind]))
+        return workspace.save_encoded(catalog, kind.fit(catalog, encoders[kind]))
 
     return side_by_side(workspace.spark, [partial(save, kind) for kind in encoders])
 

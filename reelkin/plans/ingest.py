@@ -77,7 +77,7 @@ class ListingTable:
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """A folder of CSV exports and the expected ``platforms``. Strict mode fails on a silent platform or a bad header."""
+    """A folder of CSV exports and the expected ``platforms``. Strict mode fails on missing files or columns."""
 
     folder: str
     platforms: DataFrame | None = None

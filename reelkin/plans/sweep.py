@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelkin.operators.features import CastEncoder, CoreEncoder, FeatureBundle
+from reelkin.operators.features import CastEncoder, CoreEncoder
 from reelkin.operators.ranking import collect_at_most
 from reelkin.plans.archetypes import labels_name, save_clustering
 from reelkin.session import side_by_side
@@ -55,7 +55,7 @@ def encode_all(workspace: Workspace, catalog: DataFrame, configurations: Sequenc
     """Save every configuration's bundles, and give them as ``config_id, bundle, title_id, features``."""
 
     def save(configuration: Configuration, encoder: CoreEncoder | CastEncoder) -> DataFrame:
-        bundle = configuration.workspace(workspace).save_bundle(FeatureBundle(encoder.encode(catalog), encoder))
+        bundle = configuration.workspace(workspace).save_encoded(catalog, encoder)
         return configuration.tag(bundle.table.select(F.lit(encoder.NAME).alias("bundle"), "*"))
 
     with_cast = [each for each in configurations if each.cast]
@@ -67,8 +67,8 @@ def encode_all(workspace: Workspace, catalog: DataFrame, configurations: Sequenc
         ],
     )
     jobs = [partial(save, *pair) for pair in zip([*configurations, *with_cast], [*core, *cast])]
-    nothing = local_table(workspace.spark, [], "config_id bigint, bundle string, title_id string, features array<string>")
-    return reduce(DataFrame.union, side_by_side(workspace.spark, jobs), nothing)
+    schema = "config_id bigint, bundle string, title_id string, features array<string>"
+    return reduce(DataFrame.union, side_by_side(workspace.spark, jobs), local_table(workspace.spark, [], schema))
 
 
 def cluster_all(workspace: Workspace, catalog: DataFrame, configurations: Sequence[Configuration]) -> DataFrame:
@@ -80,7 +80,7 @@ def cluster_all(workspace: Workspace, catalog: DataFrame, configurations: Sequen
     def cluster(configuration: Configuration, encoder: CoreEncoder) -> DataFrame:
         own = configuration.workspace(workspace)
         settings = ClusterSettings("kmeans", configuration.k, configuration.random_state, configuration.use_cosine)
-        own.save_bundle(FeatureBundle(encoder.encode(catalog), encoder))
+        own.save_encoded(catalog, encoder)
         clustering = save_clustering(own, settings)
         scores = {"inertia": F.lit(clustering.model.inertia), "silhouette": F.lit(clustering.silhouette).cast("double")}
         return configuration.tag(own.load_labels(labels_name(settings))).withColumns(scores)

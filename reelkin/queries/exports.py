@@ -32,7 +32,7 @@ def catalog_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job from CSV exports on: every title with its saved features, its cluster and that cluster's profile."""
+    """The whole job from CSV exports on: every title's saved features, its cluster and that cluster's profile."""
     workspace, settings = Workspace.temporary(spark), RunSettings()
     source = ingest.ExportFolder(inputs.export_folder(spark, data_dir)[0], inputs.platforms(spark, data_dir))
     batch_run.run(spark, source, workspace.folder, settings)

@@ -93,7 +93,7 @@ def _read_pieces(spark: SparkSession, sources: Sequence[str], entries: Sequence[
 
 
 def _pieces_of_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One piece per record, with the lines of a record joined again."""
+    """One piece per record, with its lines joined again, and one without records per file."""
     lines_in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
     records = materialize(
         _lines_by_record(spark, paths)
@@ -101,8 +101,10 @@ def _pieces_of_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.regexp_replace(F.array_join(lines_in_order, "\n"), r"\r\z", "").alias("record"))
     )
     headers = records.where("record_no = 0").select("path", csv_text.split_cells("record").alias("header"))
-    return salted_join(records, headers, ["path"]).selectExpr(
-        "path", "header", "record_no AS first_record", "IF(record_no = 0, array(), array(record)) AS records"
+    every_file = local_table(spark, zip(paths), "path string").join(headers, "path", "left")
+    bodies = salted_join(records.where("record_no > 0"), headers, ["path"])
+    return bodies.selectExpr("path", "header", "record_no AS first_record", "array(record) AS records").union(
+        every_file.selectExpr("path", "header", "1", "array()")
     )
 
 

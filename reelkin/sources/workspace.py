@@ -76,8 +76,7 @@ class Workspace:
         return self.load_table(CATALOG, CATALOG_SCHEMA)
 
     def save_features(self, features: DataFrame, name: str = CoreEncoder.NAME) -> DataFrame:
-        """Ordered by title id, so that a lookup by id skips most of the table."""
-        return self.save_table(name, features.select("title_id", "features").orderBy("title_id"))
+        return self.save_table(name, features.select("title_id", "features"))
 
     def load_features(self, name: str = CoreEncoder.NAME) -> DataFrame:
         return self.load_table(name, FEATURES_SCHEMA)
@@ -96,6 +95,13 @@ class Workspace:
         name = name or bundle.encoder.NAME
         return FeatureBundle(self.save_features(bundle.table, name), self.save_encoder(bundle.encoder, name))
 
+    def save_encoded(self, catalog: DataFrame, encoder: Encoder) -> FeatureBundle:
+        """Save the catalog's bundle ordered by title id, so that a lookup by id skips most of the table.
+
+        A sort reads its input twice, so it comes before the encoding.
+        """
+        return self.save_bundle(FeatureBundle(encoder.encode(catalog.orderBy("title_id")), encoder))
+
     def load_bundle(self, name: str = CoreEncoder.NAME) -> FeatureBundle:
         return FeatureBundle(self.load_features(name), self.load_encoder(name))
 
