@@ -109,7 +109,8 @@ class CoreEncoder(Encoder):
     """Genres, countries, type, year, duration and cast size."""
 
     NAME = "X_core"
-    INPUT_COLUMNS = ("title_id", "type", "genres", "countries", *BIN_PREFIXES)
+    FITTED_COLUMNS = ("type", "genres", "countries")
+    INPUT_COLUMNS = ("title_id", *FITTED_COLUMNS, *BIN_PREFIXES)
     DEFAULT_SETTINGS = CoreSettings()
 
     genres: tuple[str, ...]

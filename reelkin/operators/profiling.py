@@ -15,6 +15,7 @@ from reelkin.sources.tables import local_table
 PREVIEW_ROWS = 3
 MOST_MISSING = 15
 TOP_TOKENS = 20
+REPORTED_TOKENS = {"genres": TOP_TOKENS, "countries": TOP_TOKENS}
 
 
 def preview(table: DataFrame, key: str = "title_id", n: int = PREVIEW_ROWS) -> DataFrame:
@@ -94,7 +95,7 @@ def catalog_report(catalog: DataFrame) -> DataFrame:
         "map('count', n_values, 'mean', mean, 'std', std, 'min', min_value,"
         " 'p25', p25, 'p50', p50, 'p75', p75, 'max', max_value)"
     )
-    commonest = top_tokens(catalog, dict.fromkeys(["genres", "countries"], TOP_TOKENS))
+    commonest = top_tokens(catalog, REPORTED_TOKENS)
     sections = [
         describe(catalog).selectExpr("'numeric'", "measure", f"explode({numeric})"),
         shape.selectExpr("'shape'", "'catalog'", "explode(stats)"),

@@ -2,14 +2,16 @@
 
 from reelkin.queries.inputs_sql import SHARED_TABLES, ranked_tokens
 
+# The outer join keeps a row for every column when the catalog is empty.
 PROFILE_TABLES = f"""{SHARED_TABLES},
+padded AS (SELECT catalog.* FROM (SELECT 1) LEFT JOIN catalog ON true),
 cells AS (
-    UNPIVOT (SELECT platform AS sender, COLUMNS(*) IS NULL FROM catalog) ON * EXCLUDE (sender)
-    INTO NAME column_name VALUE is_null),
+    FROM (SELECT platform AS sender, IF(platform IS NULL, NULL, COLUMNS(*) IS NULL) AS '\\0' FROM padded)
+    UNPIVOT INCLUDE NULLS (is_null FOR column_name IN (* EXCLUDE (sender)))),
 numbers AS (
     SELECT platform, unnest(['release_year', 'duration_mins', 'duration_seasons']) AS measure,
            unnest([release_year, duration_mins, duration_seasons]) AS x
-    FROM catalog)
+    FROM padded)
 """
 
 SUMMARY_OF_X = """count(x) AS n_values, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
@@ -32,10 +34,12 @@ UNION ALL SELECT list_name, token, 'count', occurrences FROM ranked WHERE list_n
 PLATFORM_NULL_RATES = f"""{PROFILE_TABLES}
 SELECT sender AS platform, column_name, count(*) AS n_titles, count(*) FILTER (is_null) AS n_null,
        n_null / n_titles AS null_share
-FROM cells GROUP BY sender, column_name
+FROM cells WHERE sender IS NOT NULL GROUP BY sender, column_name
 """
 
-PLATFORM_NUMERIC_SUMMARY = f"{PROFILE_TABLES} SELECT platform, measure, {SUMMARY_OF_X} FROM numbers GROUP BY ALL"
+PLATFORM_NUMERIC_SUMMARY = f"""{PROFILE_TABLES}
+SELECT platform, measure, {SUMMARY_OF_X} FROM numbers WHERE platform IS NOT NULL GROUP BY ALL
+"""
 
 PLATFORM_TOP_TOKENS = f"{SHARED_TABLES} {ranked_tokens('entries', 'platform, list_name')} QUALIFY rank <= 20"
 

@@ -79,7 +79,7 @@ def encode_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered titles encoded with the saved metadata, so that they fit the existing feature space."""
-    catalog = inputs.catalog_table(spark, data_dir, "type", "genres", "countries")
+    catalog = inputs.catalog_table(spark, data_dir, *CoreEncoder.FITTED_COLUMNS)
     encoder = Workspace.temporary(spark).save_encoder(CoreEncoder.fit(catalog))
     arrived = new_titles(catalog, latest_updates(inputs.updates(spark, data_dir)))
     return encoder.encode(arrived.withColumn("unseen_type", encoder.has_unseen_type()), keep=("unseen_type",))

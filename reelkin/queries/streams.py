@@ -54,7 +54,7 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vocabulary_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and platform, how many arriving listings the saved vocabularies fail to describe."""
     workspace = Workspace.temporary(spark)
-    workspace.save_encoder(CoreEncoder.fit(inputs.catalog_table(spark, data_dir, "type", "genres", "countries")))
+    workspace.save_encoder(CoreEncoder.fit(inputs.catalog_table(spark, data_dir, *CoreEncoder.FITTED_COLUMNS)))
     job = watch_vocabulary_misses(_update_stream(spark, data_dir), workspace, workspace.path("misses"))
     return job.drain().read("misses")
 

@@ -7,14 +7,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One job has more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 4
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. The library itself works with any session."""
-    builder = SparkSession.builder.appName("reelkin").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
-    )
+    builder = SparkSession.builder.appName("reelkin").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

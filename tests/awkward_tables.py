@@ -18,11 +18,11 @@ from reelkin.queries.inputs_sql import parsed
 from tests.compare import run_sql
 
 PLATFORMS = ["Hot", "Hot", "Hot", "hot", "Zhö+ Play", "a/b 100%", " padded ", "Unlisted"]
-TITLES = ["", " ", "nan", "NA", "1e5", 'say "hi", ok', "a|b", "two\r\nlines\n", "back\\", "é", "é", "#🎬", None]
+TITLES = ["", " ", "nan", "NA", "1e5", 'say "hi", ok', "a|b", "two\r\nlines\n", "back\\", "é", "e\u0301", "#🎬", None]
 TYPES = ["Movie", "Movie", "Movie", "TV Show", "TV Show", "movie", "MOVIE", "Movie ", "TV Movie", "a.b`c", "", None]
 YEARS = ["2019", "2019.0", " +02019\xa0", "1985", "2024", "2019.5", "2019d", "２０１９", "-1", "0", "", "9" * 20, None]
 DURATIONS = ["90 min", "45MINS", "130\xa0minutes", "1 Season", " 3 seasons\t", "1h", "-5 min", "9" * 20 + " min", None]
-GENRES = ["Other", "Drama", "drama", "it's", "${x}", "～", "😀", "​", *(f"G{number}" for number in range(30))]
+GENRES = ["Other", "Drama", "drama", "it's", "${x}", "～", "😀", "\u200b", *(f"G{number}" for number in range(30))]
 COUNTRIES = ["Other", *(f"Land {number}" for number in range(30))]
 ACTORS = ["Ph.D.", "7", *(f"Actor {number}" for number in range(400))]
 START = datetime(2025, 3, 1, 22)
@@ -125,13 +125,13 @@ def _export(draw: random.Random, file_id: int, exported: list[dict]) -> dict:
     text = io.StringIO()
     quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
     writer = csv.writer(text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"]))
-    text.write(draw.choice(["", "﻿", "\n \t\r\n"]))
+    text.write(draw.choice(["", "\ufeff", "\n \t\r\n"]))
     writer.writerow([name.title() if file_id == 3 and name.startswith("c") else name for name in header])
     for row in draw.sample(exported, 0 if file_id == 4 else 15):
         cells = [row.get(RAW_CELLS.get(name), "N/A") for name in header]
         writer.writerow(draw.choice([cells] * 8 + [cells[:5], [*cells, ""]]))
         text.write(draw.choice(["", "", "", "  \n"]))
-    content = {0: None, 1: "", 2: "﻿ \n"}.get(file_id, text.getvalue().removesuffix("\r\n"))
+    content = {0: None, 1: "", 2: "\ufeff \n"}.get(file_id, text.getvalue().removesuffix("\r\n"))
     return {"file_id": file_id, "platform": PLATFORMS[file_id % len(PLATFORMS)], "content": content}
 
 

@@ -17,8 +17,6 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests are many tiny jobs, which quick compilation serves better than good machine code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

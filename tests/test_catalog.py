@@ -20,7 +20,7 @@ def evaluate(spark, expression, values):
 
 
 def test_years(spark):
-    expected = {"2019": 2019, "2019.00": 2019, "　+02019\n": 2019, "-1": -1, str(-(2**63)): -(2**63)}
+    expected = {"2019": 2019, "2019.00": 2019, "\u3000+02019\n": 2019, "-1": -1, str(-(2**63)): -(2**63)}
     expected |= dict.fromkeys(["2019.5", "2019.", "2019d", "1e3", "NaN", "２０１９", "20 19", str(2**63), "", None])
     assert evaluate(spark, cells.parse_year("cell"), expected) == expected
 
@@ -41,7 +41,7 @@ def test_durations(spark):
 def test_lists_are_trimmed_of_every_kind_of_white_space(spark):
     spaces = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()]
     texts = [f"{space}é{space}x{space},{space},b{space}, {space}b" for space in spaces]
-    texts += [",,,", "", "​z​", "à, Å", "a;b", ", ".join(map(str, range(20_000)))]
+    texts += [",,,", "", "\u200bz\u200b", "à, Å", "a;b", ", ".join(map(str, range(20_000)))]
     expected = {text: [part.strip() for part in text.split(",") if part.strip()] for text in texts} | {None: []}
     assert evaluate(spark, cells.split_list("cell"), expected) == expected
 

@@ -56,7 +56,7 @@ def test_cells_survive_any_quoting(spark, tmp_path, reading):
 
 
 def test_odd_records_are_numbered_filled_or_set_aside(spark, tmp_path, reading):
-    first = f'﻿\n{HEADER},title\r\n \t\r\nNA,"null", None,12" reel\n1,2,3,4,5,6,7,8,\n" "\n\n,,,,,,last,ignored'
+    first = f'\ufeff\n{HEADER},title\r\n \t\r\nNA,"null", None,12" reel\n1,2,3,4,5,6,7,8,\n" "\n\n,,,,,,last,ignored'
     delivery = deliver(spark, tmp_path, [first, "", "\n \n", "title,Type,cast\n1,2,3\n", HEADER])
     assert cells_of(delivery) == {
         (1, 1): [None, None, " None", '12" reel', None, None, None],

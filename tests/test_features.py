@@ -3,7 +3,6 @@
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelkin.functions import flags
 from reelkin.operators import cooccurrence, feature_views, features, profiling, tokens

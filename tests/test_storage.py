@@ -22,7 +22,7 @@ PAIRS = "key string, n bigint"
 
 def test_reports_read_back_without_loss(spark, tmp_path):
     draw = random.Random(0)
-    texts = [None, "", " ", "\r", "\n", "#x", "001280e10677", "null", "\\N", '""', "﻿", "x" * 2_000_000]
+    texts = [None, "", " ", "\r", "\n", "#x", "001280e10677", "null", "\\N", '""', "\ufeff", "x" * 2_000_000]
     texts += ["".join(draw.choices('a,"\\\r\n \t😀', k=draw.randint(1, 5))) for _ in range(500)]
     sevenths = (number / 7 for number in range(len(texts)))
     rows = local_table(spark, zip(texts, sevenths, texts), "a string, x double, b string")
