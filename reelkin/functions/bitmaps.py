@@ -10,6 +10,9 @@ from reelkin.functions.spaces import BLOCK_BYTES, ArrowColumn, FlagSpace
 
 WORD = 64
 
+# Shared counts as binary digits, lowest first. Each digit is a matrix with a row per probe and a bit per item.
+Digits = list[np.ndarray]
+
 # How many words of counters are worked on at once, so that they stay in the processor's cache.
 _PATCH_WORDS = 1 << 15
 
@@ -55,14 +58,11 @@ class Bitmaps:
     def bitmap_of(self, items: np.ndarray) -> np.ndarray:
         return self._bitmaps(1, np.zeros(len(items), np.int64), self.slots[items])[0]
 
-    def shared_counts(self, probes: ArrowColumn, *traits: np.ndarray) -> Iterator[tuple[np.ndarray, int, list]]:
-        """For patches of probes alike in size and traits: their rows, their size, and their shared counts.
-
-        The counts are binary digits, lowest first. Each digit is a matrix with a row per probe and a bit per item.
-        """
+    def shared_counts(self, probes: ArrowColumn) -> Iterator[tuple[np.ndarray, int, Digits]]:
+        """For patches of probes of one size: their rows, their size, and their shared counts."""
         sizes, features = self.space.active(probes)
         starts = np.cumsum(sizes) - sizes
-        for run in equal_runs(*traits, sizes):
+        for run in equal_runs(sizes):
             size = int(sizes[run[0]])
             for part in spans(len(run), max(_PATCH_WORDS // len(self.everyone), 1)):
                 digits = []
@@ -82,7 +82,7 @@ class Bitmaps:
         scores = metric.score(np.minimum(shared, item_size), np.float64(size), item_size, self.space.width)
         return np.where(np.isnan(scores), np.inf, -scores)
 
-    def closest(self, digits: list, allowed: np.ndarray, table: np.ndarray, need: int) -> Hits:
+    def closest(self, digits: Digits, allowed: np.ndarray, table: np.ndarray, need: int) -> Hits:
         """Each probe's ``need`` cheapest allowed items, ties by item. Only words that can hold one are unpacked."""
         word_costs = self._cheapest_in_words(digits, allowed, table)
         if need > word_costs.shape[1]:
@@ -96,12 +96,12 @@ class Bitmaps:
         hits = self._unpack(digits, allowed, table, np.delete(rows, late), np.delete(words, late), bounds)
         return hits.best(need, hits.costs)
 
-    def within(self, digits: list, allowed: np.ndarray, table: np.ndarray, bound: float) -> Hits:
+    def within(self, digits: Digits, allowed: np.ndarray, table: np.ndarray, bound: float) -> Hits:
         """All allowed items that cost no more than ``bound``."""
         rows, words = where_true(self._cheapest_in_words(digits, allowed, table) <= bound)
         return self._unpack(digits, allowed, table, rows, words, np.full(len(allowed), bound))
 
-    def histogram(self, digits: list, n_probes: int, size: int) -> np.ndarray:
+    def histogram(self, digits: Digits, n_probes: int, size: int) -> np.ndarray:
         """How many items share exactly so many flags, by probe, segment and count."""
         classes = {0: np.tile(self.everyone, (n_probes, 1))}
         for place in reversed(range(len(digits))):
@@ -112,7 +112,8 @@ class Bitmaps:
         tallies = (np.bitwise_count(classes[count]) for count in range(size + 1))
         return np.stack([np.add.reduceat(tally, self.segment_starts, axis=1, dtype=np.int32) for tally in tallies], 2)
 
-    def _cheapest_in_words(self, digits: list, allowed: np.ndarray, table: np.ndarray) -> np.ndarray:
+    def _cheapest_in_words(self, digits: Digits, allowed: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The least cost in each word. Its highest count is found digit by digit, keeping the items still ahead."""
         leaders, most = allowed, np.zeros(allowed.shape, np.min_scalar_type(table.shape[1]))
         for digit in reversed(digits):
             none_higher = (leaders & digit) == 0
@@ -124,9 +125,16 @@ class Bitmaps:
         return costs
 
     def _unpack(
-        self, digits: list, allowed: np.ndarray, table: np.ndarray, rows: np.ndarray, words: np.ndarray,
+        self,
+        digits: Digits,
+        allowed: np.ndarray,
+        table: np.ndarray,
+        rows: np.ndarray,
+        words: np.ndarray,
         bounds: np.ndarray,
     ) -> Hits:
+        """The allowed items in the given words of the given probes that are within those probes' bounds."""
+
         def bits(matrix: np.ndarray) -> np.ndarray:
             return np.unpackbits(matrix[rows, words].astype("<u8").view(np.uint8), bitorder="little").reshape(-1, WORD)
 

@@ -1,6 +1,6 @@
 """Distances between two blocks of numeric vectors, and picking the smallest of them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,7 +34,11 @@ class VectorMetric:
 
         Pairs for which it gives NaN are left out of a search.
         """
-        return cls(lambda items: lambda probes: distances(probes, items))
+        return cls(lambda items: lambda probes: np.asarray(distances(probes, items), np.float64))
+
+    def rulers(self, items: np.ndarray) -> list[Ruler]:
+        """A ruler for each strip of the items."""
+        return [self.prepare(items[strip]) for strip in spans(len(items), PATCH_COLUMNS)]
 
     def after(self, transform: Callable[[np.ndarray], np.ndarray]) -> "VectorMetric":
         """This metric, taken between transformed vectors."""
@@ -112,17 +116,23 @@ def rounded_costs(hits: Hits) -> np.ndarray:
     return np.round(hits.costs, TIE_DECIMALS)
 
 
-def smallest(probes: np.ndarray, rulers: Iterable[Ruler], need: int) -> Hits:
-    """Each probe's ``need`` closest items, where the rulers cover the items in consecutive strips."""
-    best, offset = Shortlists(np.full(len(probes), np.inf), need, rounded_costs), 0
-    for ruler in rulers:
-        costs = ruler(probes)
-        if not offset and need <= costs.shape[1]:
-            best.bounds = np.fmin(best.bounds, np.partition(costs, need - 1, axis=1)[:, need - 1])
-        rows, columns = where_true(costs <= best.bounds[:, None] + 2 * 10.0**-TIE_DECIMALS)
-        best.offer(Hits(rows, columns + offset, costs[rows, columns]))
-        offset += costs.shape[1]
-    return best.hits()
+def smallest(probes: np.ndarray, rulers: Sequence[Ruler], need: int, barred: np.ndarray | None = None) -> Hits:
+    """Each probe's ``need`` closest items that are not ``barred``. The rulers cover the items in consecutive strips."""
+    parts = []
+    for patch in spans(len(probes), PATCH_ROWS):
+        best, offset = Shortlists(np.full(len(probes[patch]), np.inf), need, rounded_costs), 0
+        for ruler in rulers:
+            costs = ruler(probes[patch])
+            if barred is not None:
+                costs[:, barred[offset : offset + costs.shape[1]]] = np.nan
+            if not offset and need <= costs.shape[1]:
+                best.bounds = np.fmin(best.bounds, np.partition(costs, need - 1, axis=1)[:, need - 1])
+            rows, columns = where_true(costs <= best.bounds[:, None] + 2 * 10.0**-TIE_DECIMALS)
+            best.offer(Hits(rows, columns + offset, costs[rows, columns]))
+            offset += costs.shape[1]
+        hits = best.hits()
+        parts.append(hits._replace(probes=hits.probes + patch.start))
+    return Hits.joined(parts)
 
 
 def squared_distances_to(items: np.ndarray) -> Ruler:

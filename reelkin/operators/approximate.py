@@ -23,14 +23,17 @@ from reelkin.sources.scratch import materialize
 TARGET_RECALL = 0.95
 CALIBRATION_PROBES = 512
 
-# n items make about sqrt(n) / CELL_DIVISOR cells.
+# n items make about sqrt(n) / CELL_DIVISOR cells, within these limits.
 CELL_DIVISOR = 8
+MIN_CELLS = 16
 MAX_CELLS = 8192
+MIN_ITEMS_PER_CELL = 24
 
 
 def approximate_answers(search: Search, recall: float = TARGET_RECALL, seed: int = DEFAULT_SEED) -> DataFrame:
     """A search strategy whose scores are true, and of whose hits about ``recall`` are as good as exact ones."""
-    n_cells = min(ceil(sqrt(search.n_items) / CELL_DIVISOR), MAX_CELLS)
+    n_cells = max(ceil(sqrt(search.n_items) / CELL_DIVISOR), MIN_CELLS)
+    n_cells = min(n_cells, MAX_CELLS, search.n_items // MIN_ITEMS_PER_CELL)
     if n_cells <= 1 or not search.probes.count:
         return search.scan(search.probes.table, search.probes.count)
     space = search.space.scaled()
@@ -43,7 +46,8 @@ def approximate_answers(search: Search, recall: float = TARGET_RECALL, seed: int
     visits = _visits_for_recall(search, centres, items, sizes, recall, seed)
     routed = materialize(search.probes.table.withColumn("cell", F.explode(_nearest_cells(centres, sizes, visits))))
     tiling = search.tiling(list(zip(_cell_sizes(routed, len(points)), sizes)))
-    return search.merge(search.scan_tiles(routed, items, tiling), visits * max(tiling.item_blocks))
+    # One visit more is allowed for, as probes near small cells go further than the others.
+    return search.merge(search.scan_tiles(routed, items, tiling), (visits + 1) * max(tiling.item_blocks))
 
 
 def _visits_for_recall(

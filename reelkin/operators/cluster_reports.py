@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import EUCLIDEAN, PATCH_COLUMNS, PATCH_ROWS, TIE_DECIMALS, smallest, spans
+from reelkin.functions.distances import EUCLIDEAN, TIE_DECIMALS, smallest
 from reelkin.functions.literals import constant
 from reelkin.operators.catalog import DISPLAY_COLUMNS
 from reelkin.operators.centres import Centres
@@ -110,13 +110,10 @@ def extremes(labelled: DataFrame, centres: Centres, n: int = EXAMPLE_TITLES) ->
 
 def separation(labelled: DataFrame, centres: Centres) -> DataFrame:
     """Each cluster's size and inertia, and the other cluster whose centre is closest to its own."""
-    rulers = [EUCLIDEAN.prepare(centres.points[strip]) for strip in spans(len(centres.points), PATCH_COLUMNS)]
     nearest = {}
-    for part in spans(len(centres.points), PATCH_ROWS):
-        for probe, item, distance in zip(*smallest(centres.points[part], rulers, 2)):
-            own, other = int(centres.clusters[part][probe]), int(centres.clusters[item])
-            if own != other:
-                nearest.setdefault(own, (own, other, float(distance)))
+    for probe, item, distance in zip(*smallest(centres.points, EUCLIDEAN.rulers(centres.points), 2)):
+        if probe != item:
+            nearest.setdefault(probe, (int(centres.clusters[probe]), int(centres.clusters[item]), float(distance)))
     closest = local_table(
         labelled.sparkSession, nearest.values(), "cluster int, nearest_cluster int, center_distance double"
     )

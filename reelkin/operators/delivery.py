@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions import csv_text
 from reelkin.operators.catalog import RAW_CELLS, RAW_COLUMNS
+from reelkin.operators.skew import dimension_join
 from reelkin.sources.scratch import materialize
 
 # The order in which listings compete for a title id.
@@ -31,7 +32,7 @@ class Delivery:
         if platforms is None:
             ranked = pieces.withColumn("source_rank", F.lit(0))
         else:
-            ranked = pieces.join(platforms.select("platform", "source_rank"), "platform", "left")
+            ranked = dimension_join(pieces, platforms.select("platform", "source_rank"), ["platform"], "left")
         required = f"array{tuple(RAW_CELLS)}"
         checked = ranked.withColumns(
             {

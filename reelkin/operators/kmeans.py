@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.distances import squared_distances_to
 from reelkin.functions.spaces import Space
 from reelkin.operators.centres import TIE_MARGIN, Centres, keyed_sums, nearest_points, sums_by_key
+from reelkin.operators.ranking import first_rows
 from reelkin.operators.vectors import Groups, VectorTable
 
 MAX_ITERATIONS = 300
@@ -46,7 +47,7 @@ class Points:
 
     @classmethod
     def of(cls, vectors: VectorTable) -> "Points":
-        return cls(Groups.of(vectors.rows, ["vector"]), vectors.space)
+        return cls(Groups.of(vectors.rows, ["vector"]).on_all_cores(), vectors.space)
 
     def sample(self, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """At most ``n`` vectors, with weights that stand for the whole table."""
@@ -117,8 +118,8 @@ def priority_sample(weighted: DataFrame, n: int, seed: int) -> pa.Table:
     Heavy vectors are certain to be drawn and keep their weight; light ones share that of the vectors left out.
     """
     uniform = f"(shiftrightunsigned(xxhash64({seed}, vector), 11) + 1) / pow(2, 53)"
-    ranked = weighted.selectExpr("*", f"weight / ({uniform}) AS priority").orderBy(F.desc("priority"), "vector")
-    drawn = ranked.limit(n + 1).toArrow()
+    ranked = weighted.selectExpr("*", f"weight / ({uniform}) AS priority")
+    drawn = first_rows(ranked, [F.desc("priority"), "vector"], n + 1).toArrow()
     floor = drawn["priority"][n].as_py() if drawn.num_rows > n else 0.0
     weights = pa.array(np.maximum(drawn["weight"].to_numpy(), floor))
     return drawn.drop_columns(["weight", "priority"]).append_column("weight", weights)[:n]

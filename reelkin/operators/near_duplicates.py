@@ -55,7 +55,7 @@ def _similar_groups(distinct: Groups, space: FlagSpace, threshold: float) -> Dat
     longest = 1
     while longest < space.width and (1 - least) * (longest + 1) // 1 <= droppable_within(longest + 1, MAX_SUBSETS):
         longest += 1
-    pairs = _join_on_subsets(distinct.table.where(f"size(vector) BETWEEN 1 AND {longest}"), space, least)
+    pairs = _join_on_subsets(distinct.on_all_cores().table.where(f"size(vector) BETWEEN 1 AND {longest}"), space, least)
 
     is_long, could_match = f"size(vector) > {longest}", f"size(vector) >= {ceil(least * (longest + 1))}"
     n_long, n_partners = distinct.table.selectExpr(f"count_if({is_long})", f"count_if({could_match})").first()

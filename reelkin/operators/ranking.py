@@ -16,6 +16,8 @@ Order = Sequence[Column | str]
 
 SAMPLE_SIZE = 5000
 
+_TOP_TASKS = 1024
+
 # monotonically_increasing_id keeps the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
 
@@ -43,14 +45,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows of a table. Every task offers ``n`` to the last one, so the tasks are kept few."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _TOP_TASKS)
+    return rows.coalesce(tasks).orderBy(*order).limit(max(n, 0))
+
+
 def top_rows(rows: DataFrame, order: Order, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of a table, with their rank from 1. Only those rows reach the ranking window."""
-    return rows.orderBy(*order).limit(max(n, 0)).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    return first_rows(rows, order, n).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def seeded_sample(rows: DataFrame, key: str, n: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``n`` rows, or all if there are no more, drawn uniformly by a hash of the seed and a unique key."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(n)
+    return first_rows(rows, [F.xxhash64(F.lit(seed), key), key], n)
 
 
 def number_rows(rows: DataFrame, order: Order, position: str = "position", within: str | None = None) -> DataFrame:

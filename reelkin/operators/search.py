@@ -1,6 +1,6 @@
 """A neighbour search reduced to its essentials, and the exact scan that can answer any part of it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.functions.bitmaps import Bitmaps, bitmap_block_rows, equal_runs
-from reelkin.functions.distances import PATCH_COLUMNS, PATCH_ROWS, Hits, VectorMetric, rounded_costs, smallest, spans
+from reelkin.functions.bitmaps import bitmap_block_rows, equal_runs
+from reelkin.functions.distances import VectorMetric, rounded_costs, smallest
+from reelkin.functions.set_index import SetIndex
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace, Space, lists_of
 from reelkin.operators.ranking import Order, top_per_group
@@ -23,6 +24,7 @@ from reelkin.sources.scratch import materialize_measured
 Metric = SetMetric | VectorMetric
 
 _MAX_NEED = 2**31 - 2
+_HIT_FIELDS = ["level", "id", "score"]
 
 
 @dataclass(frozen=True)
@@ -98,50 +100,31 @@ def shortlist(items: DataFrame, group: str, order: Order, need: int) -> DataFram
 
 def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table, items: pa.Table) -> pa.Table:
     items = items.sort_by("id")
-    bitmaps = Bitmaps(space, items["vector"]) if any(isinstance(each, SetMetric) for each in metrics.values()) else None
-    parts = []
+    ids, needs = items["id"].combine_chunks(), probes["need"].to_numpy()
+    probe_owners, item_owners = _owner_numbers(probes, items)
+    on_sets = any(isinstance(metric, SetMetric) for metric in metrics.values())
+    set_index = SetIndex(space, items["vector"], item_owners) if on_sets else None
+    answers = []
     for name, metric in metrics.items():
-        rows = np.flatnonzero(pc.equal(probes["metric"], name))
-        if isinstance(metric, SetMetric):
-            patches = _closest_sets(bitmaps, metric, probes.take(rows), items)
-        else:
-            patches = _closest_vectors(space, metric, probes.take(rows), items)
-        parts.extend(hits._replace(probes=rows[patch][hits.probes]) for patch, hits in patches)
-    hits = Hits.joined(parts)
-    hits = hits.take(np.argsort(hits.probes, kind="stable"))
-    on_sets = np.isin(probes["metric"], [name for name, each in metrics.items() if isinstance(each, SetMetric)])
-    levels = np.where(on_sets[hits.probes], hits.costs, rounded_costs(hits)) + 0.0
-    entries = pa.StructArray.from_arrays(
-        [levels, items["id"].take(hits.items).combine_chunks(), 0.0 - hits.costs], ["level", "id", "score"]
-    )
-    lists = lists_of(entries, np.bincount(hits.probes, minlength=probes.num_rows))
-    return probes.drop_columns("task").append_column("hits", lists)
-
-
-def _closest_sets(
-    bitmaps: Bitmaps, metric: SetMetric, probes: pa.Table, items: pa.Table
-) -> Iterator[tuple[np.ndarray, Hits]]:
-    needs = probes["need"].to_numpy()
-    owners, allowed = np.zeros(len(needs), np.int64), bitmaps.everyone[None, :]
-    if "owner" in probes.column_names:
-        names = pc.unique(probes["owner"])
-        owners = pc.index_in(probes["owner"], names).to_numpy()
-        item_owners = pc.index_in(items["owner"], names).fill_null(-1).to_numpy()
-    tables, current = {}, None
-    for rows, size, digits in bitmaps.shared_counts(probes["vector"], owners, needs):
-        if "owner" in probes.column_names and owners[rows[0]] != current:
-            current = owners[rows[0]]
-            allowed = bitmaps.everyone ^ bitmaps.bitmap_of(np.flatnonzero(item_owners == current))
-        if size not in tables:
-            tables[size] = bitmaps.cost_table(metric, size)
-        yield rows, bitmaps.closest(digits, np.tile(allowed, (len(rows), 1)), tables[size], int(needs[rows[0]]))
-
-
-def _closest_vectors(
-    space: Space, metric: VectorMetric, probes: pa.Table, items: pa.Table
-) -> Iterator[tuple[np.ndarray, Hits]]:
-    rulers = [metric.prepare(space.matrix(items["vector"][strip])) for strip in spans(items.num_rows, PATCH_COLUMNS)]
-    vectors, needs = space.matrix(probes["vector"]), probes["need"].to_numpy()
-    for run in equal_runs(needs):
-        for part in spans(len(run), PATCH_ROWS):
-            yield run[part], smallest(vectors[run[part]], rulers, int(needs[run[0]]))
+        asking = np.flatnonzero(pc.equal(probes["metric"], name))
+        rulers = None if isinstance(metric, SetMetric) else metric.rulers(space.matrix(items["vector"]))
+        for run in equal_runs(needs[asking], probe_owners[asking]):
+            alike, need, owner = probes.take(asking[run]), int(needs[asking[run[0]]]), probe_owners[asking[run[0]]]
+            if rulers is None:
+                hits = set_index.closest(alike["vector"], metric, need, owner)
+                levels = hits.costs
+            else:
+                hits = smallest(space.matrix(alike["vector"]), rulers, need, barred=item_owners == owner)
+                levels = rounded_costs(hits)
+            entries = pa.StructArray.from_arrays([levels, ids.take(hits.items), 0 - hits.costs], _HIT_FIELDS)
+            lists = lists_of(entries, np.bincount(hits.probes, minlength=alike.num_rows))
+            answers.append(alike.append_column("hits", lists))
+    return pa.concat_tables(answers)
+
+
+def _owner_numbers(probes: pa.Table, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that are equal where a probe and an item have the same owner."""
+    if "owner" not in items.column_names:
+        return np.full(probes.num_rows, -1), np.zeros(items.num_rows, np.int64)
+    known = pc.unique(items["owner"])
+    return tuple(pc.index_in(side["owner"], known).fill_null(-1).to_numpy() for side in (probes, items))

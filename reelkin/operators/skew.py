@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 from math import ceil
@@ -15,6 +15,8 @@ ROWS_PER_SLICE = 4096
 # Keys beyond the hottest so many hold under 0.1% of the rows each, which adaptive execution evens out.
 MAX_HOT_KEYS = 1024
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> dict[int, int]:
     """The hash of each hot key with the number of slices it needs. ``weight`` counts rows that are already grouped."""
@@ -46,3 +48,10 @@ def salted_join(
     salt = F.when(slices > 1, F.pmod(F.hash(*facts.columns), slices)).otherwise(0)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a narrow table that is usually small: by broadcast once a count has shown that it is, otherwise salted."""
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)

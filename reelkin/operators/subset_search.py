@@ -25,7 +25,7 @@ SUBSET_BUDGETS = (16, 64, 256, 1024, 4096)
 MAX_INDEXED_NEED = 64
 
 # An attempt is made when the scan would cover more pairs than this for each subset that the attempt has to handle.
-PAIRS_PER_SUBSET = 30_000
+PAIRS_PER_SUBSET = 60_000
 
 
 def exact_answers(search: Search) -> DataFrame:

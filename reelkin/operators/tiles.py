@@ -75,7 +75,7 @@ class Tiling:
         def run(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
             if not probe_block.num_rows or not item_block.num_rows:
                 return pa.table({})
-            return kernel(probe_block.combine_chunks(), item_block.combine_chunks())
+            return kernel(*(block.drop_columns("task").combine_chunks() for block in (probe_block, item_block)))
 
         # Fresh column identities, because probes and items often come from the same table.
         items = items.selectExpr(*(f"{name} AS {name}" for name in items.columns))

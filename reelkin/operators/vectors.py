@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.spaces import DenseSpace, Space
 from reelkin.operators import skew
-from reelkin.sources.scratch import materialize_measured
+from reelkin.sources.scratch import materialize, materialize_measured
+
+_GROUPS_PER_TASK = 2048
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,13 @@ class Groups:
         )
         return cls(table, tuple(keys), measured["n_groups"], measured["total_weight"], measured)
 
+    def on_all_cores(self) -> "Groups":
+        """For heavy work per group. A table of a few megabytes is saved as fewer files than there are cores."""
+        tasks = min(self.table.sparkSession.sparkContext.defaultParallelism, self.count // _GROUPS_PER_TASK)
+        if tasks <= 2 * len(self.table.inputFiles()):
+            return self
+        return replace(self, table=materialize(self.table.repartition(tasks, *self.keys)))
+
     def spread(self, results: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join one result per group to the rows that were grouped, salting the heavy groups."""
         is_skewed = self.measured["heaviest"] > skew.ROWS_PER_SLICE

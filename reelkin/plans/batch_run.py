@@ -16,6 +16,7 @@ from reelkin.plans.ingest import Source
 from reelkin.session import side_by_side
 from reelkin.settings import CastSettings, CoreSettings, RunSettings
 from reelkin.sources import files
+from reelkin.sources.scratch import scratch_scope
 from reelkin.sources.workspace import CATALOG, PROFILES, Workspace, centres_file, metadata_file, table_file
 
 logger = logging.getLogger(__name__)
@@ -57,7 +58,8 @@ def run(
             logger.info("stage %s is already done", stage.name)
         else:
             workspace.save_json(file, None)
-            stage.work()
+            with scratch_scope(spark):
+                stage.work()
             workspace.save_json(file, _receipt(workspace, stage, upstream))
             executed.append(stage.name)
         upstream = workspace.load_json(file)

@@ -1,7 +1,6 @@
 """Single steps of the larger jobs, each over its whole input, for tracing where a value in a result comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelkin.functions import cells, flags
 from reelkin.operators import catalog, profiling, tokens

@@ -76,13 +76,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder under a new random name. That folder, and nothing else, goes when the application ends."""
-    path = child(parent, f"{label}-{uuid4().hex}")
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new random name. It is the only kind of path that this library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"reelkin-{uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder now rather than when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

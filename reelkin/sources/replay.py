@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 
-from reelkin.session import shuffle_partitions
 from reelkin.sources import files
 from reelkin.sources.exports import export_file_name
 
@@ -39,10 +38,11 @@ def land_exports(archive: DataFrame, folder: str) -> int:
 
 
 def land_rows(archive: DataFrame, folder: str, arrival: str) -> int:
-    """Write a table as Parquet files that each cover a stretch of the ``arrival`` column; return how many at most."""
-    n_files = max(shuffle_partitions(archive.sparkSession), REPLAY_BATCHES)
-    archive.repartitionByRange(n_files, arrival).write.mode("append").parquet(folder)
-    return n_files
+    """Write a table as Parquet files that each cover a stretch of the ``arrival`` column; return how many."""
+    spark = archive.sparkSession
+    stretches = max(spark.sparkContext.defaultParallelism, REPLAY_BATCHES)
+    archive.repartitionByRange(stretches, arrival).write.mode("append").parquet(folder)
+    return sum(not files.is_hidden(entry.name) for entry in files.list_entries(spark, folder))
 
 
 def files_per_batch(n_files: int, batches: int = REPLAY_BATCHES) -> int:

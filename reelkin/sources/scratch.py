@@ -5,24 +5,42 @@ size, so a join against it is broadcast only when it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.sources import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"reelkin-{label}")
+    """An unused path that every executor can reach. It lasts until the application, or the enclosing scope, ends."""
+    return files.child(_scope.get() or _application_folder(spark, _shared_root(spark)), f"{label}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends. Results must be saved elsewhere by then."""
+    folder = files.TemporaryFolder(spark, _shared_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a table that later steps read."""
-    spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "table"), "rows")
+    path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -38,6 +56,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows_written"]
 
 
+@lru_cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    return files.TemporaryFolder(spark, root).path
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.sources import files
 from reelkin.sources.journal import Journal
-from reelkin.sources.scratch import materialize_measured
+from reelkin.sources.scratch import materialize_measured, scratch_scope
 
 FILES_PER_BATCH = 1000
 
@@ -33,7 +33,8 @@ class StreamJob:
         def on_batch(batch: DataFrame, number: int) -> None:
             name = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
             if not self.journal.has(name):
-                self.commit_batch(batch, name)
+                with scratch_scope(self.journal.spark):
+                    self.commit_batch(batch, name)
 
         writer = self.stream.writeStream.foreachBatch(on_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

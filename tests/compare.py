@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from tests import brute_force
 
@@ -43,6 +44,10 @@ def assert_good_kmeans(matrix: np.ndarray, labels, k: int) -> None:
     assert brute_force.inertia(matrix, labels) <= 1.03 * brute_force.typical_kmeans_inertia(matrix, k)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def column_in_file_order(folder: str, name: str) -> list:
     return [value for part in sorted(Path(folder).glob("part-*")) for value in pq.read_table(part)[name].to_pylist()]
 

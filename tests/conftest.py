@@ -13,6 +13,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The tests are many tiny jobs, which quick compilation serves better than good machine code.

@@ -1,5 +1,7 @@
 """The queries that SQL cannot state, checked against brute force on the awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,21 @@ from reelkin.queries.similarity_sql import ALL_TITLE_NEIGHBORS
 from tests import brute_force
 from tests.compare import assert_good_kmeans, assert_same_rows, run_sql
 
+SLOW_QUERIES = [
+    exports.run_end_to_end,
+    clustering.cluster_titles,
+    clustering.cast_clusters,
+    clustering.kmeans_config_sweep,
+    clustering.kmeans_warm_start,
+    clustering.cluster_stability,
+    clustering.ward_clusters,
+    clustering.ward_merge_tree,
+    clustering.ward_clusters_approx,
+    dense.dense_neighbors_approx,
+    similarity.title_neighbors_approx,
+    similarity.similar_by_custom_metric,
+]
+
 
 @pytest.fixture(scope="module")
 def sql(awkward_dir):
@@ -23,7 +40,15 @@ def sql(awkward_dir):
 
 @pytest.fixture(scope="module")
 def run(spark, awkward_dir):
-    return lambda query: ordered(query(spark, awkward_dir).toArrow().to_pandas())
+    """Gives a query's rows. The slow ones are started ahead and together, since each alone leaves most cores idle."""
+
+    def rows_of(query):
+        return ordered(query(spark, awkward_dir).toArrow().to_pandas())
+
+    pool = ThreadPoolExecutor(6)
+    started = {query: pool.submit(rows_of, query) for query in SLOW_QUERIES}
+    yield lambda query: started[query].result() if query in started else rows_of(query)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")

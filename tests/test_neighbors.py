@@ -4,10 +4,12 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelkin.functions import bitmaps, distances, spaces
+from reelkin.functions import bitmaps, distances, set_index, set_metrics, spaces
 from reelkin.functions.distances import VECTOR_METRICS, VectorMetric
+from reelkin.functions.spaces import FlagSpace
 from reelkin.operators import near_duplicates, skew, subset_search, tiles
 from reelkin.operators.approximate import approximate_answers
 from reelkin.operators.catalog import build_catalog
@@ -65,6 +67,26 @@ def test_nearest_sets_under_every_metric(request, spark, monkeypatch, method, wi
     assert most_were_proven_by_subsets == (method == "subsets")
 
 
+@pytest.mark.parametrize("metric", SET_METRICS)
+@pytest.mark.parametrize("need", [1, 5, 500])
+def test_searching_rare_flags_first_loses_nothing(monkeypatch, metric, need):
+    monkeypatch.setattr(set_index, "MIN_SPARED_PAIRS", 0)
+    items = list(random_sets(400, seed=9, width=20).values())
+    probes = [*random_sets(40, seed=10, width=20).values(), ["f00", "unused"]]
+    space, owners = FlagSpace((*items[-1], "unused")), np.arange(400) % 3
+    index = set_index.SetIndex(space, pa.array(items), owners)
+    hits = index.closest(pa.array(probes), set_metrics.SET_METRICS[metric], need, owner=1)
+    others = {row: flags for row, flags in enumerate(items) if owners[row] != 1}
+    for row, vector in enumerate(probes):
+        assert hits.items[hits.probes == row].tolist() == brute_force.nearest_sets(vector, others, need, metric, 21)
+
+
+def test_dense_neighbours_of_other_owners(spark):
+    table = dense_table(spark, [[0], [1], [3], [7]], owner=[1, 1, 2, 3])
+    found = lists_of(neighbors_of(table.rows, table, 3, ["l1"]), "vec_id")
+    assert [found["l1", row] for row in range(4)] == [[2, 3], [2, 3], [1, 0, 3], [2, 1, 0]]
+
+
 def test_sets_with_hundreds_of_flags(spark):
     sets = random_sets(20, seed=3, width=700, largest=600)
     table = flag_table(spark, sets)
@@ -152,6 +174,14 @@ def test_approximate_search_reaches_its_recall_with_and_without_structure(spark,
     assert (found.score >= np.sort(cosines)[found.vec_id, -10] - 1e-6).mean() >= 0.93
 
 
+def test_approximate_search_fills_the_lists_of_outliers(spark):
+    # Twelve tight groups need one visit each, and four lone vectors get cells of their own.
+    matrix = np.eye(16)[[*(np.arange(480) % 12), 12, 13, 14, 15]] + np.random.default_rng(8).normal(0, 1e-3, (484, 16))
+    table = dense_table(spark, matrix)
+    found = lists_of(neighbors_of(table.rows, table, strategy=approximate_answers), "vec_id", "rank")
+    assert list(found.values()) == [list(range(1, 11))] * 484
+
+
 @pytest.mark.parametrize("max_subsets", [8, 2048])
 def test_near_duplicates_miss_no_pair(spark, monkeypatch, max_subsets):
     monkeypatch.setattr(near_duplicates, "MAX_SUBSETS", max_subsets)

@@ -10,6 +10,7 @@ from reelkin.operators.ranking import collect_at_most, number_rows, seeded_sampl
 from reelkin.queries import inputs
 from reelkin.sources.tables import local_table
 from tests import brute_force
+from tests.compare import physical_plan
 
 
 @pytest.fixture
@@ -39,6 +40,14 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, facts, plain
     assert joined.drop(columns="task").sort_values("id", ignore_index=True).equals(expected)
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(400, True), (399, False)])
+def test_a_dimension_is_broadcast_only_within_its_limit(spark, facts, plain_shuffles, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    joined = skew.dimension_join(facts, spark.range(400).toDF("key"), ["key"])
+    assert joined.count() == facts.where("key < 400").count()
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("n", [3, 1500])
 def test_top_per_group(facts, n):
     top = top_per_group(facts, ["key"], [F.desc("id")], n).where("key = 0").orderBy("rank").collect()
@@ -46,9 +55,8 @@ def test_top_per_group(facts, n):
     assert [(row.rank, row.id) for row in top] == list(enumerate(expected, start=1))
 
 
-def test_duplicates_are_dropped_before_the_shuffle_and_unused_cells_are_not_read(spark, sample_dir, capsys):
-    inputs.catalog(spark, sample_dir).select("title_id", "genres").explain("formatted")
-    plan = capsys.readouterr().out
+def test_duplicates_are_dropped_before_the_shuffle_and_unused_cells_are_not_read(spark, sample_dir):
+    plan = physical_plan(inputs.catalog(spark, sample_dir).select("title_id", "genres"))
     assert "row_number(), 1, Partial" in plan
     assert "cast_txt" not in plan and "description" not in plan
 

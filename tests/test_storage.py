@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reelkin.operators.catalog import build_catalog
 from reelkin.operators.features import CastEncoder, CoreEncoder
 from reelkin.plans.live_catalog import LiveCatalog
-from reelkin.sources import journal
+from reelkin.session import side_by_side
+from reelkin.sources import files, journal
 from reelkin.sources.journal import Appended, Journal, Keyed, Summed
-from reelkin.sources.scratch import materialize_counted, scratch_folder
+from reelkin.sources.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 from reelkin.sources.tables import local_table, read_report, write_report
 from tests.builders import listings, update, updates
 from tests.compare import column_in_file_order
@@ -62,6 +63,16 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert materialize_counted(spark.range(5).groupBy("id").count().where("count > 1"))[1] == 0
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inner] = side_by_side(spark, [lambda: materialize(kept)])
+        [path, *_] = inner.inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+    assert kept.count() == 3
+
+
 def test_commits_are_combined_by_kind_and_applied_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(journal, "COMPACT_AFTER_COMMITS", 2)
     tables = {"log": Appended(PAIRS), "latest": Keyed(PAIRS, "key"), "totals": Summed(PAIRS, ["key"])}
