@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from reelkin.functions.distances import Hits, places_in_runs, spans, where_true
+from reelkin.functions.hits import Hits, equal_runs, places_in_runs, spans, where_true
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import BLOCK_BYTES, ArrowColumn, FlagSpace
 
@@ -24,13 +24,6 @@ def bitmap_block_rows(space: FlagSpace) -> int:
     return min(_MAX_BLOCK_ROWS, 8 * BLOCK_BYTES // max(space.width, 1))
 
 
-def equal_runs(*keys: np.ndarray) -> list[np.ndarray]:
-    """The ascending row numbers of each distinct combination of keys."""
-    order = np.lexsort(keys[::-1])
-    changes = np.any([key[order][1:] != key[order][:-1] for key in keys], axis=0)
-    return np.split(order, np.flatnonzero(changes) + 1) if len(order) else []
-
-
 class Bitmaps:
     """A block of items as one bitmap per feature.
 

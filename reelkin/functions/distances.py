@@ -1,235 +1,112 @@
-"""Distances between two blocks of numeric vectors, and picking the smallest of them."""
+"""Distances between two blocks of numeric vectors: all of them, or only those within a bound."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 
-from reelkin.functions.spaces import unit_rows
+from reelkin.functions.hits import Hits, spans, where_true
 
-# Takes probe vectors, and gives their distance to every item that it was prepared for.
+# Both are prepared for some items. A ruler takes probes and gives their distance to every item. A sieve takes probes
+# and a bound for each, rules out most pairs in low precision, and gives exact hits that include all within the bounds.
 Ruler = Callable[[np.ndarray], np.ndarray]
+Sieve = Callable[[np.ndarray, np.ndarray], Hits]
 
 # Distances are worked out in patches of this shape, which stay in the processor's cache.
 PATCH_ROWS = 128
 PATCH_COLUMNS = 1024
 
-# Distances that agree to this many decimals tie, and the smaller id goes first.
-TIE_DECIMALS = 9
-
 # Below this share of a vector's squared length, a squared distance from dot products has lost too many digits.
 _CANCELLATION = 1e-3
 
+_INT16_MAX = 2**15 - 1
 
-@dataclass(frozen=True)
-class VectorMetric:
-    """A distance between numeric vectors. ``prepare(items)`` does once whatever depends on the items alone."""
-
-    prepare: Callable[[np.ndarray], Ruler]
-
-    @classmethod
-    def pairwise(cls, distances: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> "VectorMetric":
-        """A metric from a function of two matrices that gives one row per probe and one column per item.
-
-        Pairs for which it gives NaN are left out of a search.
-        """
-        return cls(lambda items: lambda probes: np.asarray(distances(probes, items), np.float64))
-
-    def rulers(self, items: np.ndarray) -> list[Ruler]:
-        """A ruler for each strip of the items."""
-        return [self.prepare(items[strip]) for strip in spans(len(items), PATCH_COLUMNS)]
-
-    def after(self, transform: Callable[[np.ndarray], np.ndarray]) -> "VectorMetric":
-        """This metric, taken between transformed vectors."""
-
-        def prepare(items: np.ndarray) -> Ruler:
-            ruler = self.prepare(transform(items))
-            return lambda probes: ruler(transform(probes))
-
-        return VectorMetric(prepare)
-
-
-class Hits(NamedTuple):
-    """Pairs of a probe and an item, each given by its row in a block, with their cost. Lower is closer."""
-
-    probes: np.ndarray
-    items: np.ndarray
-    costs: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: Iterable["Hits"]) -> "Hits":
-        nothing = cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        return cls(*map(np.concatenate, zip(nothing, *parts)))
-
-    def take(self, which: np.ndarray) -> "Hits":
-        return Hits(self.probes[which], self.items[which], self.costs[which])
-
-    def best(self, need: int, levels: np.ndarray) -> "Hits":
-        """The first ``need`` hits of each probe by level, then item."""
-        order = np.lexsort((self.items, levels, self.probes))
-        return self.take(order[places_in_runs(self.probes[order]) < need])
-
-
-class Shortlists:
-    """The best hits so far of a patch of probes. ``bounds`` holds the cost that a further hit has to match."""
-
-    def __init__(self, bounds: np.ndarray, need: int, levels: Callable[[Hits], np.ndarray]):
-        self.bounds, self.need, self.levels = bounds, need, levels
-        self.offered: list[Hits] = []
-        self.unsorted = 0
-
-    def offer(self, hits: Hits) -> None:
-        self.offered.append(hits)
-        self.unsorted += len(hits.costs)
-        if self.unsorted > 2 * self.need * len(self.bounds):
-            kept = self.hits()
-            last = kept.take(places_in_runs(kept.probes) == self.need - 1)
-            self.bounds[last.probes] = last.costs
-            self.offered, self.unsorted = [kept], 0
-
-    def hits(self) -> Hits:
-        hits = Hits.joined(self.offered)
-        return hits.best(self.need, self.levels(hits))
 
-
-def spans(length: int, step: int) -> Iterator[slice]:
-    return (slice(start, start + step) for start in range(0, length, step))
-
-
-def places_in_runs(keys: np.ndarray) -> np.ndarray:
-    """For ascending keys, each entry's place from 0 among those with the same key."""
-    return np.arange(len(keys)) - np.searchsorted(keys, keys)
-
-
-def where_true(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of a matrix's true cells; several times faster than ``nonzero`` when they are few."""
-    if mask.size % 8:
-        return np.divmod(np.flatnonzero(mask), mask.shape[1])
-    eights = np.ascontiguousarray(mask).reshape(-1, 8)
-    occupied = np.flatnonzero(eights.view(np.uint64) != 0)
-    within = np.flatnonzero(eights[occupied])
-    return np.divmod(occupied[within >> 3] * 8 + (within & 7), mask.shape[1])
-
-
-def rounded_costs(hits: Hits) -> np.ndarray:
-    return np.round(hits.costs, TIE_DECIMALS)
-
-
-def smallest(probes: np.ndarray, rulers: Sequence[Ruler], need: int, barred: np.ndarray | None = None) -> Hits:
-    """Each probe's ``need`` closest items that are not ``barred``. The rulers cover the items in consecutive strips."""
-    parts = []
-    for patch in spans(len(probes), PATCH_ROWS):
-        best, offset = Shortlists(np.full(len(probes[patch]), np.inf), need, rounded_costs), 0
-        for ruler in rulers:
-            costs = ruler(probes[patch])
-            if barred is not None:
-                costs[:, barred[offset : offset + costs.shape[1]]] = np.nan
-            if not offset and need <= costs.shape[1]:
-                best.bounds = np.fmin(best.bounds, np.partition(costs, need - 1, axis=1)[:, need - 1])
-            rows, columns = where_true(costs <= best.bounds[:, None] + 2 * 10.0**-TIE_DECIMALS)
-            best.offer(Hits(rows, columns + offset, costs[rows, columns]))
-            offset += costs.shape[1]
-        hits = best.hits()
-        parts.append(hits._replace(probes=hits.probes + patch.start))
-    return Hits.joined(parts)
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix)
 
 
 def squared_distances_to(items: np.ndarray) -> Ruler:
     """Squared Euclidean distances by one matrix product. Very close pairs are redone from their differences."""
-    right = np.vstack([-2 * items.T, np.einsum("ij,ij->i", items, items), np.ones(len(items))])
+    right = np.vstack([-2 * items.T, squared_lengths(items), np.ones(len(items))])
 
     def ruler(probes: np.ndarray) -> np.ndarray:
-        lengths = np.einsum("ij,ij->i", probes, probes)
+        lengths = squared_lengths(probes)
         squares = np.column_stack([probes, np.ones(len(probes)), lengths]) @ right
-        rows, columns = where_true(squares < _CANCELLATION * lengths[:, None])
-        for part in spans(len(rows), 8 * PATCH_COLUMNS):
-            gaps = probes[rows[part]] - items[columns[part]]
-            squares[rows[part], columns[part]] = np.einsum("ij,ij->i", gaps, gaps)
+        close = _measure_pairs(probes, items, *where_true(squares < _CANCELLATION * lengths[:, None]), squared_lengths)
+        squares[close.probes, close.items] = close.costs
         return squares
 
     return ruler
 
 
-def by_coordinate(term: Callable[[np.ndarray, np.ndarray], np.ndarray], combine: np.ufunc = np.add) -> VectorMetric:
-    """The metric that combines one term per coordinate."""
+def squared_distance_sieve(items: np.ndarray, extras: np.ndarray | float = 0.0) -> Callable[..., Hits]:
+    """A sieve on squared Euclidean distances, which decides a pair by the sign of a single-precision dot product.
 
-    def prepare(items: np.ndarray) -> Ruler:
-        coordinates = np.ascontiguousarray(items.T)
+    Given a third argument, it widens each probe's bound by that factor times each item's value in ``extras``.
+    """
+    middle = items.mean(axis=0)
+    scale = np.abs(items - middle).max(initial=0) or 1.0
+    # Squared lengths are understated by more than single precision can err, so that no hit is lost.
+    understated = 1 - (items.shape[1] + 4) * 2.0**-22
+    terms = np.ones((len(items), items.shape[1] + 3), np.float32)
+    terms[:, :-3], terms[:, -3] = (items - middle) / scale, understated * squared_lengths((items - middle) / scale)
+    terms[:, -1] = extras
 
-        def ruler(probes: np.ndarray) -> np.ndarray:
-            totals = np.zeros((len(probes), len(items)))
-            for part in spans(len(probes), PATCH_ROWS // 8):
-                for own, others in zip(probes[part].T, coordinates):
-                    combine(totals[part], term(own[:, None], others), out=totals[part])
-            return totals
+    def sieve(probes: np.ndarray, bounds: np.ndarray, widening: np.ndarray | float = 0.0) -> Hits:
+        # Pulling in probes and bounds that single precision cannot hold only lets more pairs through.
+        scaled = np.clip((probes - middle) / scale, -1e12, 1e12)
+        reach, more = (np.minimum(limit * (1 + 1e-3) / scale**2, 1e36) for limit in (bounds, widening))
+        factors = np.ones((terms.shape[1], len(probes)), np.float32)
+        factors[:-3], factors[-2], factors[-1] = -2 * scaled.T, understated * squared_lengths(scaled) - reach, -more
+        columns, rows = where_true(terms @ factors <= 0)
+        return _measure_pairs(probes, items, rows, columns, squared_lengths)
 
-        return ruler
+    return sieve
 
-    return VectorMetric(prepare)
 
+def coordinate_ruler(items: np.ndarray, term: Callable[..., np.ndarray], combine: np.ufunc = np.add) -> Ruler:
+    """Distances that combine one term per coordinate, in the number type of the items."""
+    coordinates = np.ascontiguousarray(items.T)
 
-def minkowski(p: float) -> VectorMetric:
-    """The ``p``-th root of the summed ``p``-th powers of the differences."""
-    powers = by_coordinate(lambda x, y: _gap(x, y) ** p)
-    return VectorMetric.pairwise(lambda probes, items: powers.prepare(items)(probes) ** (1 / p))
+    def ruler(probes: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(probes), len(items)), items.dtype)
+        for part in spans(len(probes), PATCH_ROWS // items.itemsize):
+            for own, others in zip(probes[part].T, coordinates):
+                combine(totals[part], term(own[:, None], others), out=totals[part])
+        return totals
+
+    return ruler
 
 
-def _gap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def gap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     difference = x - y
     return np.abs(difference, out=difference)
 
 
-def _share(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
-    return top / np.where(bottom == 0, 1, bottom)
-
-
-def _euclidean_to(items: np.ndarray) -> Ruler:
-    squares = squared_distances_to(items)
-    return lambda probes: np.sqrt(squares(probes))
-
-
-def _centred_unit_rows(matrix: np.ndarray) -> np.ndarray:
-    centred = unit_rows(matrix - matrix.mean(axis=1, keepdims=True))
-    return np.where(np.ptp(matrix, axis=1, keepdims=True) > 0, centred, np.nan)
-
-
-def _bray_curtis(probes: np.ndarray, items: np.ndarray) -> np.ndarray:
-    return _share(MANHATTAN.prepare(items)(probes), MANHATTAN.prepare(-items)(probes))
-
+def gap_sieve(items: np.ndarray, combine: np.ufunc) -> Sieve:
+    """A sieve on the summed or the largest absolute difference, which first measures on a grid of 16-bit integers."""
+    low, high = items.min(axis=0), items.max(axis=0)
+    # Moving to the grid changes each coordinate's gap by under one step, and clipping to the items only narrows it.
+    error = combine.reduce(np.ones(items.shape[1]))
+    step = combine.reduce(high - low) / _INT16_MAX or 1.0
 
-def _on_truth_values(formula: Callable[..., np.ndarray]) -> VectorMetric:
-    """A metric of how many coordinates are non-zero in both vectors, only the probe, only the item, and neither."""
+    def on_grid(matrix: np.ndarray) -> np.ndarray:
+        return ((np.clip(matrix, low, high) - low) / step).astype(np.int16)
 
-    def distances(probes: np.ndarray, items: np.ndarray) -> np.ndarray:
-        both = probes @ items.T
-        left, right = probes.sum(axis=1)[:, None] - both, items.sum(axis=1) - both
-        return formula(both, left, right, probes.shape[1] - both - left - right)
+    steps_to = coordinate_ruler(on_grid(items), gap, combine)
 
-    return VectorMetric.pairwise(distances).after(lambda matrix: (matrix != 0).astype(np.float64))
+    def sieve(probes: np.ndarray, bounds: np.ndarray) -> Hits:
+        reach = np.minimum(bounds / step + error + 1, _INT16_MAX).astype(np.int16)
+        rows, columns = where_true(steps_to(on_grid(probes)) <= reach[:, None])
+        return _measure_pairs(probes, items, rows, columns, lambda gaps: combine.reduce(np.abs(gaps), axis=1))
 
+    return sieve
 
-EUCLIDEAN = VectorMetric(_euclidean_to)
-MANHATTAN = by_coordinate(_gap)
 
-# Cosine is held as minus the similarity, so that every score is minus the cost.
-VECTOR_METRICS = {
-    "cosine": VectorMetric.pairwise(lambda probes, items: -probes @ items.T).after(unit_rows),
-    **dict.fromkeys(["euclidean", "l2", "minkowski"], EUCLIDEAN),
-    "sqeuclidean": VectorMetric(squared_distances_to),
-    **dict.fromkeys(["manhattan", "l1", "cityblock"], MANHATTAN),
-    "chebyshev": by_coordinate(_gap, np.maximum),
-    "canberra": by_coordinate(lambda x, y: _share(_gap(x, y), np.abs(x) + np.abs(y))),
-    "braycurtis": VectorMetric.pairwise(_bray_curtis),
-    "correlation": VectorMetric.pairwise(lambda probes, items: 1 - probes @ items.T).after(_centred_unit_rows),
-    "hamming": VectorMetric.pairwise(lambda x, y: by_coordinate(np.not_equal).prepare(y)(x) / x.shape[1]),
-    "jaccard": _on_truth_values(lambda both, x, y, neither: _share(x + y, both + x + y)),
-    "dice": _on_truth_values(lambda both, x, y, neither: _share(x + y, 2 * both + x + y)),
-    **dict.fromkeys(
-        ["rogerstanimoto", "sokalmichener"],
-        _on_truth_values(lambda both, x, y, neither: 2 * (x + y) / (both + neither + 2 * (x + y))),
-    ),
-    "russellrao": _on_truth_values(lambda both, x, y, neither: (x + y + neither) / (both + x + y + neither)),
-    "sokalsneath": _on_truth_values(lambda both, x, y, neither: _share(2 * (x + y), both + 2 * (x + y))),
-    "yule": _on_truth_values(lambda both, x, y, neither: _share(2 * x * y, both * neither + x * y)),
-}
+def _measure_pairs(
+    probes: np.ndarray, items: np.ndarray, rows: np.ndarray, columns: np.ndarray, length: Callable[..., np.ndarray]
+) -> Hits:
+    costs = np.empty(len(rows))
+    for part in spans(len(rows), PATCH_COLUMNS):
+        costs[part] = length(probes[rows[part]] - items[columns[part]])
+    return Hits(rows, columns, costs)

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from reelkin.functions.bitmaps import Bitmaps, equal_runs
-from reelkin.functions.distances import Hits, places_in_runs
+from reelkin.functions.bitmaps import Bitmaps
+from reelkin.functions.hits import Hits, equal_runs
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace
 
@@ -46,7 +46,7 @@ class SetIndex:
             best = best.take(np.unique(best.probes * len(self.owners) + best.items, return_index=True)[1])
             best, waiting, tried = best.best(need, best.costs), waiting[chosen != _EVERY_ITEM], tried + 1
             last_costs = np.full(len(sizes), np.inf)
-            last = best.take(places_in_runs(best.probes) == need - 1)
+            last = best.at_place(need - 1)
             last_costs[last.probes] = last.costs
             waiting = waiting[last_costs[waiting] >= self._least_costs(metric, sizes[waiting], lacking=tried)]
         return best

@@ -1,21 +1,16 @@
-"""Approximate cosine search: items are grouped into cells, and a probe visits only the cells nearest to it.
+"""Approximate cosine search, in which a probe visits only the cells nearest to it.
 
 How many cells that takes depends on the data, so it is measured: a sample of the queries is searched in every cell,
 and all probes then visit as many cells as that sample needed to reach the wanted recall.
 """
 
-from math import ceil, sqrt
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import PATCH_COLUMNS, spans, squared_distances_to
-from reelkin.functions.spaces import lists_of
-from reelkin.operators.centres import Centres
-from reelkin.operators.kmeans import SEED_SAMPLE, priority_sample, seed_centres
-from reelkin.operators.ranking import seeded_sample
+from reelkin.operators.cells import Cells
+from reelkin.operators.kmeans import priority_sample
 from reelkin.operators.search import Search
 from reelkin.settings import DEFAULT_SEED
 from reelkin.sources.scratch import materialize
@@ -23,66 +18,26 @@ from reelkin.sources.scratch import materialize
 TARGET_RECALL = 0.95
 CALIBRATION_PROBES = 512
 
-# n items make about sqrt(n) / CELL_DIVISOR cells, within these limits.
-CELL_DIVISOR = 8
-MIN_CELLS = 16
-MAX_CELLS = 8192
-MIN_ITEMS_PER_CELL = 24
-
 
 def approximate_answers(search: Search, recall: float = TARGET_RECALL, seed: int = DEFAULT_SEED) -> DataFrame:
     """A search strategy whose scores are true, and of whose hits about ``recall`` are as good as exact ones."""
-    n_cells = max(ceil(sqrt(search.n_items) / CELL_DIVISOR), MIN_CELLS)
-    n_cells = min(n_cells, MAX_CELLS, search.n_items // MIN_ITEMS_PER_CELL)
-    if n_cells <= 1 or not search.probes.count:
+    if not search.n_items or not search.probes.count:
         return search.scan(search.probes.table, search.probes.count)
-    space = search.space.scaled()
-    drawn = seeded_sample(search.items, "id", min(max(SEED_SAMPLE, 16 * n_cells), space.block_rows), seed).toArrow()
-    points = seed_centres(space.matrix(drawn["vector"]), np.ones(drawn.num_rows), n_cells, seed, trials=1)
-    centres = Centres(np.arange(len(points)), points, space)
-    items = materialize(centres.assign(search.items).withColumnRenamed("cluster", "cell").drop("distance"))
-    sizes = _cell_sizes(items, len(points))
-
-    visits = _visits_for_recall(search, centres, items, sizes, recall, seed)
-    routed = materialize(search.probes.table.withColumn("cell", F.explode(_nearest_cells(centres, sizes, visits))))
-    tiling = search.tiling(list(zip(_cell_sizes(routed, len(points)), sizes)))
-    # One visit more is allowed for, as probes near small cells go further than the others.
-    return search.merge(search.scan_tiles(routed, items, tiling), (visits + 1) * max(tiling.item_blocks))
+    cells = Cells.of(search, search.space.scaled().matrix, seed)
+    visits = _visits_for_recall(search, cells, recall, seed)
+    return cells.visit(materialize(search.probes.table.withColumn("cells", cells.nearest(visits))), visits)
 
 
-def _visits_for_recall(
-    search: Search, centres: Centres, items: DataFrame, sizes: list[int], recall: float, seed: int
-) -> int:
+def _visits_for_recall(search: Search, cells: Cells, recall: float, seed: int) -> int:
     drawn = priority_sample(search.probes.table, CALIBRATION_PROBES, seed)
-    sample = items.sparkSession.createDataFrame(drawn.append_column("probe", pa.array(range(drawn.num_rows))))
-    everywhere = sample.select("*", F.posexplode(_nearest_cells(centres, sizes, len(sizes))).alias("visit", "cell"))
-    found = search.scan_tiles(everywhere, items, search.tiling([(drawn.num_rows, size) for size in sizes]))
+    sample = search.items.sparkSession.createDataFrame(drawn.append_column("probe", pa.array(range(drawn.num_rows))))
+    everywhere = sample.select("*", F.posexplode(cells.nearest(len(cells.sizes))).alias("visit", "cell"))
+    found = search.scan_tiles(everywhere, cells.items, search.tiling([(drawn.num_rows, size) for size in cells.sizes]))
     # An equally good neighbour counts as right, so ties go to the earliest visit. The best hit is left out of the
     # measure, because it may be the query itself.
     place = F.row_number().over(Window.partitionBy("probe").orderBy("level", "visit"))
     hits = found.selectExpr("probe", "weight", "need", "visit", "explode(hits.level) AS level")
     exact = hits.withColumn("place", place).where("place BETWEEN least(need, 2) AND need")
     gains = dict(exact.groupBy("visit").sum("weight").collect())
-    reached = np.cumsum([gains.get(visit, 0.0) for visit in range(len(sizes))])
+    reached = np.cumsum([gains.get(visit, 0.0) for visit in range(len(cells.sizes))])
     return int(np.searchsorted(reached, recall * reached[-1])) + 1
-
-
-def _nearest_cells(centres: Centres, sizes: list[int], visits: int) -> Column:
-    """A probe's nearest cells in order: ``visits`` of them, or more where those hold fewer items than it needs."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array, needs: pa.Array) -> pa.Array:
-        ruler, parts = squared_distances_to(centres.points), []
-        for part in spans(len(vectors), PATCH_COLUMNS):
-            order = np.argsort(np.round(ruler(centres.space.matrix(vectors[part])), 9), axis=1, kind="stable")
-            too_few = np.cumsum(np.take(sizes, order), axis=1) < needs[part].to_numpy()[:, None]
-            wanted = np.arange(len(sizes)) < np.maximum(too_few.sum(axis=1) + 1, visits)[:, None]
-            parts.append(lists_of(pa.array(order[wanted], pa.int32()), wanted.sum(axis=1)))
-        return pa.concat_arrays(parts)
-
-    return nearest("vector", "need")
-
-
-def _cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return [counts.get(cell, 0) for cell in range(n_cells)]

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import spans, squared_distances_to
+from reelkin.functions.distances import squared_distances_to
+from reelkin.functions.hits import spans
 from reelkin.functions.spaces import DenseSpace, FlagSpace, Space
 from reelkin.operators.vectors import VectorTable
 
@@ -19,6 +20,7 @@ TIE_MARGIN = 1e-12
 MAX_MODEL_VALUES = 1 << 24
 
 _PATCH_CELLS = 1 << 17
+_FEW_KEYS = 32
 _DIRECT_TASKS = 32
 
 # Takes a block of rows with its vectors, and gives keys with one row of values to add to each.
@@ -104,6 +106,8 @@ def nearest_points(vectors: np.ndarray, points: np.ndarray) -> tuple[np.ndarray,
 def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the sum of the rows of values of each."""
     distinct, which = np.unique(keys, return_inverse=True)
+    if len(distinct) <= _FEW_KEYS:
+        return distinct, (which == np.arange(len(distinct))[:, None]).astype(np.float64) @ values
     cells = which[:, None] * values.shape[1] + np.arange(values.shape[1])
     sums = np.bincount(cells.ravel(), values.ravel(), len(distinct) * values.shape[1])
     return distinct, sums.reshape(len(distinct), values.shape[1])
@@ -121,7 +125,7 @@ def keyed_sums(
         keys, totals = np.empty(0, np.int64), np.empty((0, width))
         for batch in batches:
             for part, vectors in space.blocks(batch["vector"]):
-                new_keys, values = contribution(batch[part], vectors)
+                new_keys, values = sums_by_key(*contribution(batch[part], vectors))
                 keys, totals = sums_by_key(np.concatenate([keys, new_keys]), np.vstack([totals, values]))
         which, places = np.nonzero(totals)
         yield pa.record_batch({"key": keys[which], "place": places, "total": totals[which, places]})

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import EUCLIDEAN, TIE_DECIMALS, smallest
 from reelkin.functions.literals import constant
+from reelkin.functions.vector_metrics import EUCLIDEAN, TIE_DECIMALS, VectorIndex
 from reelkin.operators.catalog import DISPLAY_COLUMNS
 from reelkin.operators.centres import Centres
 from reelkin.operators.neighbors import neighbors_of, with_neighbor_columns
@@ -110,8 +111,8 @@ def extremes(labelled: DataFrame, centres: Centres, n: int = EXAMPLE_TITLES) ->
 
 def separation(labelled: DataFrame, centres: Centres) -> DataFrame:
     """Each cluster's size and inertia, and the other cluster whose centre is closest to its own."""
-    nearest = {}
-    for probe, item, distance in zip(*smallest(centres.points, EUCLIDEAN.rulers(centres.points), 2)):
+    index, nearest = VectorIndex(EUCLIDEAN, centres.points, np.zeros(len(centres.points))), {}
+    for probe, item, distance in zip(*index.closest(centres.points, need=2, owner=-1)):
         if probe != item:
             nearest.setdefault(probe, (int(centres.clusters[probe]), int(centres.clusters[item]), float(distance)))
     closest = local_table(

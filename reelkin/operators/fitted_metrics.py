@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from reelkin.functions.distances import EUCLIDEAN, VectorMetric
+from reelkin.functions.vector_metrics import EUCLIDEAN, VectorMetric
 from reelkin.operators.centres import keyed_sums
 from reelkin.operators.vectors import VectorTable
 

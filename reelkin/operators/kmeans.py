@@ -23,7 +23,7 @@ TOLERANCE = 0.002
 
 # Starting centres are the best of a few trials on a sample, so that few passes over the whole table remain.
 SEED_SAMPLE = 8192
-SEED_TRIALS = 4
+SEED_TRIALS = 3
 _SEED_ITERATIONS = 30
 _SEED_CANDIDATES = 4
 

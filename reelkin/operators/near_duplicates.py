@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.bitmaps import Bitmaps, bitmap_block_rows
-from reelkin.functions.distances import Hits
+from reelkin.functions.hits import Hits
 from reelkin.functions.set_metrics import COSINE
 from reelkin.functions.spaces import FlagSpace
 from reelkin.functions.subsets import droppable_within, spelling, subsets
@@ -78,9 +78,9 @@ def _similar_groups(distinct: Groups, space: FlagSpace, threshold: float) -> Dat
 def _join_on_subsets(groups: DataFrame, space: FlagSpace, least: Fraction) -> DataFrame:
     """Sets meet on a subset only if it is large enough for both their sizes, so every match is a true pair."""
     top, bottom = least.numerator, least.denominator
+    spelled = groups.select("name", "weight", spelling("vector", space).alias("text"), F.expr("bigint(size(vector)) a"))
     offers = (
-        groups.select("name", "weight", spelling("vector", space).alias("text"), F.expr("bigint(size(vector)) AS a"))
-        .withColumn("subset", F.explode(subsets("text", f"(a * {bottom - top} DIV {bottom})")))
+        materialize(spelled.withColumn("subset", F.explode(subsets("text", f"(a * {bottom - top} DIV {bottom})"))))
         .withColumn("shared", F.expr("bigint(length(subset))"))
         .withColumn("b", F.expr(f"explode(sequence(shared, {bottom} * shared * shared DIV ({top} * a)))"))
     )

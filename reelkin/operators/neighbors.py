@@ -6,14 +6,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.distances import VECTOR_METRICS
 from reelkin.functions.literals import constant
 from reelkin.functions.set_metrics import SET_METRICS, SetMetric
 from reelkin.functions.spaces import FlagSpace, Space
+from reelkin.functions.vector_metrics import VECTOR_METRICS
 from reelkin.operators import skew
+from reelkin.operators.exact import exact_answers
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.search import Metric, Search
-from reelkin.operators.subset_search import exact_answers
 from reelkin.operators.vectors import VectorTable
 from reelkin.settings import DEFAULT_NEIGHBORS
 from reelkin.sources.scratch import materialize_counted
@@ -41,7 +41,7 @@ def answer_queries(
     queries = queries.where("k >= 1")
     search = Search.of(queries, items, metrics or named_metrics(items.space))
     return (
-        search.probes.spread(strategy(search), queries)
+        search.probes.spread(strategy(search).drop("need"), queries)
         .selectExpr("*", "posexplode(slice(filter(hits, hit -> NOT hit.id <=> skip), 1, k)) AS (place, hit)")
         .selectExpr("* EXCEPT (k, skip, hits, place, hit)", "place + 1 AS rank", "hit.id AS neighbor_id", "hit.score")
     )

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.functions.bitmaps import bitmap_block_rows, equal_runs
-from reelkin.functions.distances import VectorMetric, rounded_costs, smallest
+from reelkin.functions.bitmaps import bitmap_block_rows
+from reelkin.functions.hits import equal_runs
 from reelkin.functions.set_index import SetIndex
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace, Space, lists_of
+from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_costs
 from reelkin.operators.ranking import Order, top_per_group
 from reelkin.operators.tiles import Tiling, merge_lists
 from reelkin.operators.vectors import Groups, VectorTable
@@ -87,15 +88,17 @@ class Search:
     def merge(self, partial_answers: DataFrame, lists: int) -> DataFrame:
         """Answers from the hits of up to ``lists`` tiles per probe."""
         found = partial_answers.select(*self.probes.keys, "need", "tile", "hits")
-        return merge_lists(found, lists, lambda hits: F.slice(F.sort_array(hits), 1, F.col("need"))).drop("need")
+        return merge_lists(found, lists, lambda hits: F.slice(F.sort_array(hits), 1, F.col("need")))
 
 
 def shortlist(items: DataFrame, group: str, order: Order, need: int) -> DataFrame:
     """Enough of each group's first items that ``need`` remain whichever owner is left out."""
+    # The hash comes first, so that sorting rarely has to compare whole arrays.
+    items, keys = items.withColumn("hash", F.xxhash64(group)), ["hash", group]
     if "owner" in items.columns:
-        items = top_per_group(items, [group, "owner"], order, need).drop("rank")
+        items = top_per_group(items, [*keys, "owner"], order, need).drop("rank")
         need *= 2
-    return top_per_group(items, [group], order, need).drop("rank")
+    return top_per_group(items, keys, order, need).drop("rank", "hash")
 
 
 def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table, items: pa.Table) -> pa.Table:
@@ -107,14 +110,15 @@ def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table,
     answers = []
     for name, metric in metrics.items():
         asking = np.flatnonzero(pc.equal(probes["metric"], name))
-        rulers = None if isinstance(metric, SetMetric) else metric.rulers(space.matrix(items["vector"]))
+        is_counted = isinstance(metric, SetMetric)
+        vector_index = None if is_counted else VectorIndex(metric, space.matrix(items["vector"]), item_owners)
         for run in equal_runs(needs[asking], probe_owners[asking]):
             alike, need, owner = probes.take(asking[run]), int(needs[asking[run[0]]]), probe_owners[asking[run[0]]]
-            if rulers is None:
+            if is_counted:
                 hits = set_index.closest(alike["vector"], metric, need, owner)
                 levels = hits.costs
             else:
-                hits = smallest(space.matrix(alike["vector"]), rulers, need, barred=item_owners == owner)
+                hits = vector_index.closest(space.matrix(alike["vector"]), need, owner)
                 levels = rounded_costs(hits)
             entries = pa.StructArray.from_arrays([levels, ids.take(hits.items), 0 - hits.costs], _HIT_FIELDS)
             lists = lists_of(entries, np.bincount(hits.probes, minlength=alike.num_rows))

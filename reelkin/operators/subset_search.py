@@ -28,15 +28,15 @@ MAX_INDEXED_NEED = 64
 PAIRS_PER_SUBSET = 60_000
 
 
-def exact_answers(search: Search) -> DataFrame:
+def answers_by_subsets(search: Search) -> DataFrame:
     """Answer every probe exactly: by subset joins while those are cheaper than a scan, then by scanning the rest."""
     waiting, n_waiting = search.probes.table.drop("weight"), search.probes.count
     proven = []
-    for budget in SUBSET_BUDGETS if search.is_on_sets else ():
+    for budget in SUBSET_BUDGETS:
         if n_waiting * search.n_items <= PAIRS_PER_SUBSET * budget * (n_waiting + search.n_items):
             break
         attempt, measured = materialize_measured(_attempt(search, waiting, budget), left=F.count_if(~F.col("proven")))
-        proven.append(attempt.where("proven").drop("need", "proven"))
+        proven.append(attempt.where("proven").drop("proven"))
         waiting, n_waiting = attempt.where("NOT proven").drop("hits", "proven"), measured["left"]
     answers = search.scan(waiting, n_waiting)
     for part in proven:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from reelkin.functions.literals import constant
 
 # A tile is split to occupy idle cores only down to this many pairs.
-MIN_TILE_PAIRS = 1 << 18
+MIN_TILE_PAIRS = 1 << 20
 
 MAX_PROBE_ROWS = 1 << 17
 MAX_TASKS = 1 << 17

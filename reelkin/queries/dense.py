@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.approximate import approximate_answers
 from reelkin.operators.clustering import fit_clusters
+from reelkin.operators.exact import exact_answers
 from reelkin.operators.neighbors import Strategy, neighbors_of
 from reelkin.operators.silhouette import silhouette_by_cluster
-from reelkin.operators.subset_search import exact_answers
 from reelkin.queries import inputs
 from reelkin.settings import ClusterSettings
 

@@ -9,8 +9,9 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that retries a failed task once, as a cluster would."""
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.functions import bitmaps, distances, set_index, set_metrics, spaces
-from reelkin.functions.distances import VECTOR_METRICS, VectorMetric
+from reelkin.functions import bitmaps, set_index, set_metrics, spaces
 from reelkin.functions.spaces import FlagSpace
-from reelkin.operators import near_duplicates, skew, subset_search, tiles
+from reelkin.functions.vector_metrics import VECTOR_METRICS, VectorIndex, VectorMetric, minkowski
+from reelkin.operators import exact, near_duplicates, skew, subset_search, tiles
 from reelkin.operators.approximate import approximate_answers
 from reelkin.operators.catalog import build_catalog
 from reelkin.operators.features import CoreEncoder
@@ -40,16 +40,22 @@ def many_tiles(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 20)
 
 
-@pytest.mark.parametrize("with_owners", [False, True])
-@pytest.mark.parametrize("method", ["one tile", "many tiles", "subsets"])
-def test_nearest_sets_under_every_metric(request, spark, monkeypatch, method, with_owners):
-    scanned, scan = [], Search.scan
+@pytest.fixture
+def scanned(monkeypatch):
+    """Records what share of a search's probes each scan of all items was given."""
+    shares, scan = [], Search.scan
 
     def recorded_scan(search, probes, n_probes):
-        scanned.append(n_probes / search.probes.count)
+        shares.append(n_probes / search.probes.count)
         return scan(search, probes, n_probes)
 
     monkeypatch.setattr(Search, "scan", recorded_scan)
+    return shares
+
+
+@pytest.mark.parametrize("with_owners", [False, True])
+@pytest.mark.parametrize("method", ["one tile", "many tiles", "subsets"])
+def test_nearest_sets_under_every_metric(request, spark, monkeypatch, scanned, method, with_owners):
     if method == "many tiles":
         request.getfixturevalue("many_tiles")
     if method == "subsets":
@@ -135,7 +141,7 @@ def test_named_fitted_and_supplied_metrics_on_dense_vectors(spark, many_tiles):
         "first coordinate": lambda x, y: abs(x[0] - y[:, 0]),
     }
     metrics = VECTOR_METRICS | fit_metrics(table)
-    metrics["cubic"] = distances.minkowski(3)
+    metrics["cubic"] = minkowski(3)
     metrics["first coordinate"] = VectorMetric.pairwise(lambda probes, items: abs(probes[:, :1] - items[:, 0]))
     found = neighbors_of(table.rows, table, 3, {name: metrics[name] for name in definitions})
     scores = lists_of(found, "vec_id", "score")
@@ -144,20 +150,49 @@ def test_named_fitted_and_supplied_metrics_on_dense_vectors(spark, many_tiles):
             assert scores[name, row] == pytest.approx(-np.sort(distance(vector, matrix))[1:4]), name
 
 
+@pytest.mark.parametrize(
+    "metric, order, is_grouped",
+    [("cosine", 2, True), ("l2", 2, True), ("l1", 1, True), ("chebyshev", np.inf, True), ("l2", 2, False)],
+)
+def test_a_large_dense_search_skips_cells_but_no_neighbour(spark, monkeypatch, scanned, metric, order, is_grouped):
+    monkeypatch.setattr(exact, "MAX_SCANNED_PAIRS", 0)
+    random = np.random.default_rng(11)
+    matrix = random.normal(size=(500, 8)) + is_grouped * 6 * random.normal(size=(9, 8))[np.arange(500) % 9]
+    matrix[:20], matrix[20] = matrix[0], 0
+    table, unit = dense_table(spark, matrix), brute_force.unit_length(matrix)
+    found = lists_of(neighbors_of(table.rows, table, 6, [metric], include_self=True), "vec_id")
+    for row in range(500):
+        costs = -unit @ unit[row] if metric == "cosine" else np.linalg.norm(matrix - matrix[row], order, axis=1)
+        assert found[metric, row] == np.argsort(costs.round(9), kind="stable")[:6].tolist()
+    assert scanned == ([] if is_grouped else [1])
+
+
 def test_metrics_on_truth_values():
     # Both set: 2. Only the probe: 1. Only the item: 2. Neither: 3.
     probe, item = np.array([[1.0, 2, 1, 0, 0, 0, 0, 0]]), np.array([[1.0, 1, 0, 1, 1, 0, 0, 0]])
     expected = {"jaccard": 3 / 5, "dice": 3 / 7, "rogerstanimoto": 6 / 11, "russellrao": 6 / 8, "sokalsneath": 6 / 8}
     expected |= {"yule": 4 / 8, "hamming": 4 / 8}
-    assert {name: VECTOR_METRICS[name].prepare(item)(probe).item() for name in expected} == pytest.approx(expected)
-
-
-def test_close_vectors_far_from_the_origin_keep_their_distance():
-    matrix = 1e6 + np.random.default_rng(6).normal(size=(3000, 4)) * 1e-3
-    rulers = [distances.EUCLIDEAN.prepare(matrix[strip]) for strip in distances.spans(3000, 100)]
-    hits = distances.smallest(matrix[:9], rulers, 5)
-    expected = np.sqrt(np.sort(brute_force.squared_distances(matrix[:9], matrix))[:, :5])
-    assert hits.costs == pytest.approx(expected.ravel(), rel=1e-12)
+    for name, distance in expected.items():
+        assert VectorIndex(VECTOR_METRICS[name], item, np.zeros(1)).closest(probe, 1, -1).costs == [distance], name
+
+
+@pytest.mark.parametrize("metric, order", [("euclidean", 2), ("manhattan", 1), ("chebyshev", np.inf)])
+@pytest.mark.parametrize("data", ["far from the origin", "two distant clouds", "ties", "wild scales", "all equal"])
+def test_sieving_in_low_precision_loses_no_neighbour(data, metric, order):
+    random = np.random.default_rng(6)
+    noise = random.normal(size=(3073, 4))
+    matrix = {
+        "far from the origin": 1e6 + noise * 1e-3,
+        "two distant clouds": 1e5 * np.sign(noise[:, :1]) + noise * 1e-2,
+        "ties": np.rint(noise * 2),
+        "wild scales": noise * 10.0 ** np.sort(random.integers(-30, 30, (3073, 1)), axis=0),
+        "all equal": noise * 0 + 7,
+    }[data]
+    probes, owners = matrix[::50], np.arange(3073) % 4
+    hits = VectorIndex(VECTOR_METRICS[metric], matrix, owners).closest(probes, need=5, owner=3)
+    for row, probe in enumerate(probes):
+        distances = np.where(owners == 3, np.inf, np.linalg.norm(matrix - probe, order, axis=1))
+        assert hits.items[hits.probes == row].tolist() == np.argsort(distances.round(9), kind="stable")[:5].tolist()
 
 
 @pytest.mark.parametrize("n_blobs", [1, 40])

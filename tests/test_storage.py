@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from reelkin.plans.live_catalog import LiveCatalog
 from reelkin.session import side_by_side
 from reelkin.sources import files, journal
 from reelkin.sources.journal import Appended, Journal, Keyed, Summed
+from reelkin.sources.replay import land_exports
 from reelkin.sources.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 from reelkin.sources.tables import local_table, read_report, write_report
 from tests.builders import listings, update, updates
@@ -63,6 +65,19 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert materialize_counted(spark.range(5).groupBy("id").count().where("count > 1"))[1] == 0
 
 
+def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, tmp_path):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("lost by the test")
+
+    archive = spark.range(0, 30, 1, 3).selectExpr("id AS file_id", "'A' AS platform", "string(id) AS content")
+    flaky = archive.mapInArrow(die_on_the_first_attempt, archive.schema)
+    table, count = materialize_counted(flaky)
+    assert count == table.count() == land_exports(flaky, str(tmp_path)) == 30
+    assert {path.name: path.read_text() for path in tmp_path.glob("*.csv")} == {f"{n}_A.csv": str(n) for n in range(30)}
+
+
 def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
