@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)
     try:
-        options.command(start_session(options.master), options)
+        options.command(start_session(options.master, dict(options.conf)), options)
     except (FileNotFoundError, KeyError, ValueError) as error:
         parser.exit(1, f"reelkin: {error.args[0]}\n")
 
@@ -52,6 +52,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelkin", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default the one Spark is configured with")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="build the catalog, features, clusters and profiles")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions import cells
@@ -52,6 +52,8 @@ NUMERIC_COLUMNS = ("release_year", "duration_mins", "duration_seasons")
 # What a reader is shown of a title in examples and search results.
 DISPLAY_COLUMNS = ("title", "platform", "type", "release_year")
 
+ID_WIDTH_SETTING = "spark.reelkin.idWidth"
+
 
 def conform(raw: DataFrame, keep: Sequence[str] = (), source: str = "the listings") -> DataFrame:
     """The columns in ``keep``, the platform and the seven raw cells as text. Raises ``ValueError`` if any is absent."""
@@ -73,11 +75,16 @@ def union_sources(sources: Mapping[str, DataFrame], keep: Sequence[str] = ("row_
     return reduce(DataFrame.unionByName, tagged)
 
 
-def with_identity(listings: DataFrame, id_width: int = cells.ID_WIDTH) -> DataFrame:
+def id_width(spark: SparkSession) -> int:
+    """The digits of a title id. It is a session setting, because a catalog and all its updates must agree on it."""
+    return int(spark.conf.get(ID_WIDTH_SETTING, str(cells.ID_WIDTH)))
+
+
+def with_identity(listings: DataFrame) -> DataFrame:
     """Parse the year and add ``title_id``."""
     key = cells.title_key("platform", "title", F.col("release_year"), "type")
     dated = listings.withColumn("release_year", cells.parse_year("release_year"))
-    return dated.withColumn("title_id", cells.stable_id(key, id_width))
+    return dated.withColumn("title_id", cells.stable_id(key, id_width(listings.sparkSession)))
 
 
 def with_details(identified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,19 +105,17 @@ def parse_listings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return with_details(with_identity(conform(raw, keep)), keep)
 
 
-def first_listings(raw: DataFrame, order: Sequence[str] = ("row_id",), id_width: int = cells.ID_WIDTH) -> DataFrame:
+def first_listings(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """The first raw row of each title by the ``order`` columns, identified but otherwise unparsed."""
-    return first_per_key(with_identity(conform(raw, order), id_width), ["title_id"], order)
+    return first_per_key(with_identity(conform(raw, order)), ["title_id"], order)
 
 
-def build_catalog(
-    raw: DataFrame, order: Sequence[str] = ("row_id",), sort_by: Order = (), id_width: int = cells.ID_WIDTH
-) -> DataFrame:
+def build_catalog(raw: DataFrame, order: Sequence[str] = ("row_id",), sort_by: Order = ()) -> DataFrame:
     """The catalog of raw listings. Of the rows that share a title id, the first by ``order`` wins whole.
 
     Lists are cut last, so neither the deduplication nor the optional sort shuffles them beside their raw text.
     """
-    kept = first_listings(raw, order, id_width)
+    kept = first_listings(raw, order)
     return with_details(kept.orderBy(*sort_by) if sort_by else kept)
 
 

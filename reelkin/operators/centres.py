@@ -1,7 +1,8 @@
 """Cluster centres: summing vectors per cluster across Spark, and measuring rows against the centres."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.distances import squared_distances_to
 from reelkin.functions.hits import spans
-from reelkin.functions.spaces import DenseSpace, FlagSpace, Space
+from reelkin.functions.spaces import DenseSpace, FlagSpace, Space, lists_of
 from reelkin.operators.vectors import VectorTable
 
 # Squared distances within this much of the least one tie, and the smallest cluster wins.
@@ -19,9 +20,12 @@ TIE_MARGIN = 1e-12
 # Centres are a model that every task receives, so the numbers in them are limited.
 MAX_MODEL_VALUES = 1 << 24
 
+# So many tasks can each send the totals of so many values without a shuffle to add them up.
+DIRECT_TASKS = 32
+DIRECT_VALUES = 1 << 15
+
 _PATCH_CELLS = 1 << 17
 _FEW_KEYS = 32
-_DIRECT_TASKS = 32
 
 # Takes a block of rows with its vectors, and gives keys with one row of values to add to each.
 Contribution = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -114,31 +118,32 @@ def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def keyed_sums(
-    rows: DataFrame, space: Space, contribution: Contribution, width: int, n_rows: int | None = None
+    rows: DataFrame, space: Space, contribution: Contribution, width: int, is_small: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sum rows of ``width`` values by integer key. Each task sends only its own totals.
+    """Sum rows of ``width`` values by integer key. Each task sends one total per key, and a shuffle adds those up.
 
-    A shuffle adds those up, unless ``n_rows`` shows that a few tasks will do.
+    A caller who knows that there are few keys, and few enough rows for ``DIRECT_TASKS``, can spare the shuffle.
     """
+    totals_space, schema = DenseSpace(width), "key bigint, totals array<double>"
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, totals = np.empty(0, np.int64), np.empty((0, width))
-        for batch in batches:
-            for part, vectors in space.blocks(batch["vector"]):
-                new_keys, values = sums_by_key(*contribution(batch[part], vectors))
-                keys, totals = sums_by_key(np.concatenate([keys, new_keys]), np.vstack([totals, values]))
-        which, places = np.nonzero(totals)
-        yield pa.record_batch({"key": keys[which], "place": places, "total": totals[which, places]})
-
-    schema = "key bigint, place bigint, total double"
-    if n_rows is not None and n_rows <= _DIRECT_TASKS * space.block_rows:
-        cells = rows.coalesce(_DIRECT_TASKS).mapInArrow(task_totals, schema).toArrow()
-    else:
-        sums = rows.mapInArrow(task_totals, schema).groupBy("key", "place").agg(F.sum("total").alias("total"))
-        cells = sums.limit(MAX_MODEL_VALUES + 1).toArrow()
-    if cells.num_rows > MAX_MODEL_VALUES:
+        for more_keys, more in starmap(sums_by_key, parts):
+            keys, totals = sums_by_key(np.concatenate([keys, more_keys]), np.vstack([totals, more]))
+        yield pa.record_batch({"key": keys, "totals": lists_of(pa.array(totals.ravel()), np.full(len(keys), width))})
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = ((batch[part], vectors) for batch in batches for part, vectors in space.blocks(batch["vector"]))
+        return add_up(starmap(contribution, blocks))
+
+    def unpack(totals: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return totals["key"].to_numpy(), totals_space.matrix(totals["totals"])
+
+    if is_small:
+        return sums_by_key(*unpack(rows.coalesce(DIRECT_TASKS).mapInArrow(of_rows, schema).toArrow()))
+    most_keys = MAX_MODEL_VALUES // width
+    by_key = rows.mapInArrow(of_rows, schema).repartition("key")
+    summed = by_key.mapInArrow(lambda batches: add_up(map(unpack, batches)), schema).limit(most_keys + 1).toArrow()
+    if summed.num_rows > most_keys:
         raise ValueError(f"a model may hold at most {MAX_MODEL_VALUES:,} values; use fewer clusters or features")
-    keys, which = np.unique(cells["key"].to_numpy(), return_inverse=True)
-    totals = np.zeros((len(keys), width))
-    np.add.at(totals, (which, cells["place"].to_numpy()), cells["total"].to_numpy())
-    return keys, totals
+    return sums_by_key(*unpack(summed))

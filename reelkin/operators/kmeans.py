@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.distances import squared_distances_to
 from reelkin.functions.spaces import Space
-from reelkin.operators.centres import TIE_MARGIN, Centres, keyed_sums, nearest_points, sums_by_key
+from reelkin.operators.centres import (
+    DIRECT_TASKS,
+    DIRECT_VALUES,
+    TIE_MARGIN,
+    Centres,
+    keyed_sums,
+    nearest_points,
+    sums_by_key,
+)
 from reelkin.operators.ranking import first_rows
 from reelkin.operators.vectors import Groups, VectorTable
 
@@ -63,7 +71,8 @@ class Points:
             moved = chosen != nearest_points(vectors, earlier.points)[0] if earlier else ones
             return chosen, np.column_stack([ones, moved, squares, vectors]) * rows["weight"].to_numpy()[:, None]
 
-        used, totals = keyed_sums(self.groups.table, self.space, contribution, 3 + self.space.width, self.groups.count)
+        is_small = centres.points.size <= DIRECT_VALUES and self.groups.count <= DIRECT_TASKS * self.space.block_rows
+        used, totals = keyed_sums(self.groups.table, self.space, contribution, 3 + self.space.width, is_small)
         weights, means = np.zeros(len(centres.points)), centres.points.copy()
         weights[used], means[used] = totals[:, 0], totals[:, 3:] / totals[:, :1]
         inertia = totals[:, 2].sum() - weights @ np.square(means - centres.points).sum(axis=1)

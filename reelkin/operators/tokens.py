@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.cells import id_as_number
 from reelkin.functions.literals import sql_one_of
 from reelkin.operators.catalog import LIST_COLUMNS
-from reelkin.operators.ranking import top_per_group, top_rows
+from reelkin.operators.ranking import Order, top_per_group, top_rows
 from reelkin.settings import VOCABULARY_SIZES
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import local_table
@@ -92,7 +92,8 @@ def fit_vocabularies(
         for name, size in sizes.items()
     )
     vocabularies = {name: {} for name in sizes}
-    for row in sorted(reduce(DataFrame.union, tops).collect(), key=lambda row: (-row.occurrences, row.first_seen)):
+    rows = reduce(DataFrame.union, tops).collect()
+    for row in sorted(rows, key=lambda row: (-row.occurrences, row.first_seen, row.token)):
         vocabularies[row.list_name][row.token] = row.occurrences
     if too_large := [name for name, tokens in vocabularies.items() if len(tokens) > MAX_VOCABULARY]:
         raise ValueError(f"a fitted vocabulary holds at most {MAX_VOCABULARY:,} tokens: {', '.join(too_large)}")
@@ -195,8 +196,8 @@ def _with_place(catalog: DataFrame, order: str | None) -> DataFrame:
     return catalog.withColumn("place", number.cast("decimal(19, 0)") * F.expr("10000000000BD"))
 
 
-def _most_frequent_first() -> list[Column]:
-    return [F.desc("occurrences"), F.col("first_seen")]
+def _most_frequent_first() -> Order:
+    return [F.desc("occurrences"), "first_seen", "token"]
 
 
 def _size_needed(column: str, ranked_tokens: list[str], sizes: Sequence[int]) -> Column:

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.operators.catalog import id_width
 from reelkin.operators.features import CastEncoder, CoreEncoder, Encoder, FeatureBundle
 from reelkin.plans.archetypes import labels_name, save_clustering, save_profiles
 from reelkin.plans.ingest import Source
@@ -81,7 +82,12 @@ def _stages(workspace: Workspace, source: Source, settings: RunSettings) -> list
     encoders = {CoreEncoder: settings.core} | ({CastEncoder: settings.cast} if settings.build_cast else {})
     labels = labels_name(settings.clustering)
     return [
-        Stage("catalog", source.state(workspace.spark), [table_file(CATALOG)], lambda: source.ingest(workspace)),
+        Stage(
+            "catalog",
+            [source.state(workspace.spark), id_width(workspace.spark)],
+            [table_file(CATALOG)],
+            lambda: source.ingest(workspace),
+        ),
         Stage(
             "features",
             [asdict(each) for each in encoders.values()],

@@ -79,7 +79,7 @@ def _read_pieces(spark: SparkSession, sources: Sequence[str], entries: Sequence[
     visible = [entry for entry in entries if not files.is_hidden(entry.name)]
     texts = (
         spark.read.format("binaryFile")
-        .load(list(sources))
+        .load([files.verbatim(source) for source in sources])
         .where(f"length BETWEEN 1 AND {WHOLE_FILE_BYTES}")
         .selectExpr("path", "make_valid_utf8(CAST(content AS STRING)) AS content")
     )
@@ -114,7 +114,7 @@ def _lines_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
     A split may begin inside a quoted cell. Each split is therefore worked out for both cases, and a scan over one
     summary row per split then decides which case holds and how many records came before.
     """
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text([files.verbatim(path) for path in paths], lineSep="\n").select(
         _percent_decoded("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),

@@ -1,6 +1,7 @@
 """Small-file and folder operations through Hadoop's file system, so that any path Spark can read works here too."""
 
 import json
+import re
 from collections.abc import Callable
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -25,6 +26,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def verbatim(path: str) -> str:
+    """The path as Spark's readers must be given it, since they take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as a table that later steps read."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.verbatim(path))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -27,7 +27,7 @@ def read_parquet(spark: SparkSession, path: str, what: str, schema: StructType |
     files.require(spark, path, what)
     if not files.holds_data(spark, path):
         raise ValueError(f"{what} is empty or has a file of zero bytes: {path}")
-    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(files.verbatim(path))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
@@ -55,4 +55,5 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     """Read a report back with its nulls, empty texts, padding, quotes and line breaks intact."""
     files.require(spark, path, "report")
     # With a null marker that no cell holds, only unquoted empty cells are null and "" stays an empty text.
-    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex).csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid4().hex)
+    return reader.csv(files.verbatim(path))

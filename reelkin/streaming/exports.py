@@ -7,13 +7,15 @@ from reelkin.operators.delivery import REJECTS_SCHEMA, SOURCE_ORDER, Delivery
 from reelkin.sources import files
 from reelkin.sources.exports import read_export_files
 from reelkin.sources.journal import Journal, Keyed
-from reelkin.streaming.runner import FILES_PER_BATCH, StreamJob
+from reelkin.streaming.runner import FILES_PER_BATCH, StreamJob, file_stream
 
 TABLES = {
     "catalog": Keyed(f"{CATALOG_SCHEMA}, source_rank int, file_id bigint, record_no bigint", "title_id"),
     "rejects": Keyed(REJECTS_SCHEMA, "file_id"),
 }
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow_exports(
     spark: SparkSession, folder: str, platforms: DataFrame, output_folder: str, files_per_batch: int = FILES_PER_BATCH
@@ -22,15 +24,8 @@ def follow_exports(
 
     A title's first record in source order wins whenever it arrives, so a late file can replace a stored row.
     """
-    files.require(spark, folder, "export folder")
     journal = Journal(spark, output_folder, TABLES)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(folder)
-        .select("path", "length")
-    )
+    arrivals = file_stream(spark, folder, "binaryFile", _FILE_SCHEMA, files_per_batch).select("path", "length")
 
     def merge(batch: DataFrame, name: str) -> None:
         # The stream only announces files, at most files_per_batch of them. It never announces those of zero bytes.

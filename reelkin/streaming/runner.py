@@ -46,10 +46,16 @@ class StreamJob:
         return self.journal
 
 
+def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """Files as they arrive in a folder. Left to itself, Spark would skip those dated over a week before the newest."""
+    files.require(spark, folder, "stream folder")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(files.verbatim(folder), file_format, schema)
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of Parquet files as they arrive in a folder."""
-    files.require(spark, folder, "stream folder")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, folder, "parquet", schema, files_per_batch)
 
 
 def first_seen(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small tables for the tests to work on. All titles, names and platforms are made up."""
 
 import random
+from contextlib import contextmanager
 
 import numpy as np
 
@@ -68,3 +69,14 @@ def dense_table(spark, matrix, **columns):
 
 def by_key(table, key, value):
     return {row[key]: row[value] for row in table.collect()}
+
+
+@contextmanager
+def session_settings(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

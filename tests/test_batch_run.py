@@ -22,8 +22,8 @@ def source(tmp_path_factory):
     for platform in "AB":
         rows = (row[1:] for row in builders.SMALL_CATALOG if row[0] == platform)
         lines = [builders.HEADER, *(",".join(f'"{cell or ""}"' for cell in row) for row in rows)]
-        (folder / f"{platform} titles.csv").write_text("\n".join(lines), encoding="utf-8")
-    return PlatformFiles({platform: str(folder / f"{platform} titles.csv") for platform in "AB"})
+        (folder / f"{platform} titles [1].csv").write_text("\n".join(lines), encoding="utf-8")
+    return PlatformFiles({platform: str(folder / f"{platform} titles [1].csv") for platform in "AB"})
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def finished(spark, source, tmp_path_factory):
 
 @pytest.fixture
 def copy(finished, tmp_path):
-    return shutil.copytree(finished, tmp_path / "copy")
+    return shutil.copytree(finished, tmp_path / "copy {a,b}")
 
 
 def results(spark, folder):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelkin.functions import cells
 from reelkin.operators import audit
-from reelkin.operators.catalog import CATALOG_TYPES, build_catalog, union_sources
+from reelkin.operators.catalog import CATALOG_TYPES, ID_WIDTH_SETTING, build_catalog, union_sources
 from reelkin.plans.ingest import CATALOG_REPORT, save_catalog_of
 from reelkin.sources.tables import local_table
 from tests import builders
-from tests.builders import by_key, listings
+from tests.builders import by_key, listings, session_settings
 from tests.compare import column_in_file_order
 
 
@@ -63,7 +63,8 @@ def test_the_first_listing_of_a_title_wins_whole(spark):
 def test_missing_parts_of_a_key_and_wider_ids(spark):
     untitled = listings(spark, [("A", None, "Movie", None, None, None, None, None)])
     assert build_catalog(untitled).first().title_id == "ea62569fa237"
-    wide = build_catalog(untitled, id_width=20).first().title_id
+    with session_settings(spark, {ID_WIDTH_SETTING: "20"}):
+        wide = build_catalog(untitled).first().title_id
     assert len(wide) == 20 and wide.startswith("ea62569fa237")
 
 

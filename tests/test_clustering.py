@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelkin.functions import bitmaps, spaces
-from reelkin.operators import centres, hierarchy, kmeans, silhouette, ward
+from reelkin.operators import hierarchy, kmeans, silhouette, ward
 from reelkin.operators.clustering import fit_clusters, warm_start
 from reelkin.operators.labels import adjusted_rand_index, align_labels
 from reelkin.settings import ClusterSettings
@@ -43,7 +43,7 @@ def test_kmeans_converges_from_a_small_sample_whatever_the_row_order(spark, monk
     assert fit.model.inertia == pytest.approx(brute_force.inertia(matrix, labels))
     assert fit.model.inertia <= 1.1 * brute_force.typical_kmeans_inertia(matrix, 5)
 
-    monkeypatch.setattr(centres, "_DIRECT_TASKS", 0)
+    monkeypatch.setattr(kmeans, "DIRECT_VALUES", 0)
     shuffled = table.with_rows(table.rows.repartition(7, "vector"))
     assert np.array_equal(in_key_order(fit_clusters(shuffled, ClusterSettings(k=5)).labels, "cluster"), labels)
 

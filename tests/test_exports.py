@@ -10,7 +10,7 @@ from reelkin.operators.catalog import RAW_COLUMNS
 from reelkin.operators.delivery import Delivery
 from reelkin.sources import exports
 from reelkin.sources.tables import local_table
-from tests.builders import HEADER, by_key
+from tests.builders import HEADER, by_key, session_settings
 
 
 def deliver(spark, folder, texts, platforms=None):
@@ -38,11 +38,8 @@ def reading(request, spark, monkeypatch):
     """Runs a test on ordinary files, and again with every file treated as too large for one task."""
     if request.param == "in splits":
         monkeypatch.setattr(exports, "WHOLE_FILE_BYTES", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "173")
-        spark.conf.set("spark.sql.files.maxPartitionNum", "8")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    spark.conf.unset("spark.sql.files.maxPartitionNum")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "173", "spark.sql.files.maxPartitionNum": "8"}):
+        yield
 
 
 def test_cells_survive_any_quoting(spark, tmp_path, reading):

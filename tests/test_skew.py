@@ -10,6 +10,7 @@ from reelkin.operators.ranking import collect_at_most, number_rows, seeded_sampl
 from reelkin.queries import inputs
 from reelkin.sources.tables import local_table
 from tests import brute_force
+from tests.builders import session_settings
 from tests.compare import physical_plan
 
 
@@ -22,12 +23,8 @@ def facts(spark):
 @pytest.fixture
 def plain_shuffles(spark):
     """Tiny tables would be broadcast or coalesced, which hides how a large one is split."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
