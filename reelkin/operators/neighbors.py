@@ -1,6 +1,6 @@
 """Nearest neighbours: of one row, of a table of queries, or of every row."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.literals import constant
 from reelkin.functions.set_metrics import SET_METRICS, SetMetric
-from reelkin.functions.spaces import FlagSpace, Space
+from reelkin.functions.spaces import FlagSpace
 from reelkin.functions.vector_metrics import VECTOR_METRICS
 from reelkin.operators import skew
 from reelkin.operators.exact import exact_answers
+from reelkin.operators.fitted_metrics import FITTED_METRICS, fit_metrics
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.search import Metric, Search
 from reelkin.operators.vectors import VectorTable
@@ -20,17 +21,25 @@ from reelkin.sources.scratch import materialize_counted
 
 Strategy = Callable[[Search], DataFrame]
 
+# The names of built-in metrics, or the caller's own metrics under names of their choice.
+Metrics = Collection[str] | Mapping[str, Metric]
 
-def named_metrics(space: Space) -> dict[str, Metric]:
-    """The metrics that need no fitting, by name. On flags, those with a counting formula use it."""
-    return VECTOR_METRICS | SET_METRICS if isinstance(space, FlagSpace) and not space.unit else VECTOR_METRICS
+
+def resolve_metrics(items: VectorTable, metrics: Metrics) -> Mapping[str, Metric]:
+    """Look up names, fitting the metrics that depend on the items. Raises ``ValueError`` for an unknown name."""
+    if isinstance(metrics, Mapping):
+        return metrics
+    # On plain flags, a metric that has a counting formula uses it.
+    known = VECTOR_METRICS | (SET_METRICS if isinstance(items.space, FlagSpace) and not items.space.unit else {})
+    if unknown := set(metrics) - {*known, *FITTED_METRICS}:
+        raise ValueError(f"unknown metric {min(unknown)!r}; choose from {', '.join([*known, *FITTED_METRICS])}")
+    if set(metrics) & set(FITTED_METRICS):
+        known |= fit_metrics(items)
+    return {name: known[name] for name in metrics}
 
 
 def answer_queries(
-    queries: DataFrame,
-    items: VectorTable,
-    metrics: Mapping[str, Metric] | None = None,
-    strategy: Strategy = exact_answers,
+    queries: DataFrame, items: VectorTable, metrics: Metrics, strategy: Strategy = exact_answers
 ) -> DataFrame:
     """The best items for each query, as the query's columns with ``rank``, ``neighbor_id`` and ``score``.
 
@@ -39,7 +48,7 @@ def answer_queries(
     A higher score is closer, and equal scores go by ascending id.
     """
     queries = queries.where("k >= 1")
-    search = Search.of(queries, items, metrics or named_metrics(items.space))
+    search = Search.of(queries, items, resolve_metrics(items, metrics))
     return (
         search.probes.spread(strategy(search).drop("need"), queries)
         .selectExpr("*", "posexplode(slice(filter(hits, hit -> NOT hit.id <=> skip), 1, k)) AS (place, hit)")
@@ -51,7 +60,7 @@ def neighbors_of(
     subjects: DataFrame,
     items: VectorTable,
     k: int = DEFAULT_NEIGHBORS,
-    metrics: Sequence[str] | Mapping[str, Metric] = ("cosine",),
+    metrics: Metrics = ("cosine",),
     include_self: bool = False,
     strategy: Strategy = exact_answers,
 ) -> DataFrame:
@@ -59,7 +68,7 @@ def neighbors_of(
     queries = subjects.withColumns(
         {"k": F.lit(k), "skip": F.lit(None).cast(items.key_type) if include_self else F.col(items.key)}
     ).withColumn("metric", F.explode(F.lit(list(metrics))))
-    return answer_queries(queries, items, metrics if isinstance(metrics, Mapping) else None, strategy)
+    return answer_queries(queries, items, metrics, strategy)
 
 
 def vector_of(items: VectorTable, key: Any) -> list:
@@ -79,10 +88,7 @@ def neighbors_of_one(
 ) -> DataFrame:
     """``rank``, ``neighbor_id`` and ``score`` for one row. On flags it is one scan, with no shuffle of the items."""
     if isinstance(metric, str):
-        known = named_metrics(items.space)
-        if metric not in known:
-            raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(known)}")
-        metric = known[metric]
+        metric = resolve_metrics(items, [metric])[metric]
     vector = vector_of(items, key)
     if not isinstance(metric, SetMetric):
         found = neighbors_of(items.rows.where(F.col(items.key) == key), items, k, {"given": metric}, include_self)

@@ -107,6 +107,15 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new JSON document that readers see whole or not at all. Raises ``FileExistsError`` if there is one."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_json(spark, draft, value)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     """Read one JSON document. Raises ``FileNotFoundError`` if it is missing and ``ValueError`` if it is cut short."""
     require(spark, path, what)

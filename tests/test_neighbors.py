@@ -13,14 +13,16 @@ from reelkin.functions.vector_metrics import VECTOR_METRICS, VectorIndex, Vector
 from reelkin.operators import exact, near_duplicates, skew, subset_search, tiles
 from reelkin.operators.approximate import approximate_answers
 from reelkin.operators.catalog import build_catalog
-from reelkin.operators.features import CoreEncoder
+from reelkin.operators.features import CoreEncoder, FeatureBundle
 from reelkin.operators.fitted_metrics import fit_metrics
 from reelkin.operators.neighbors import neighbors_of, neighbors_of_one
 from reelkin.operators.search import Search
+from reelkin.operators.updates import latest_updates
+from reelkin.plans.neighbor_index import NeighborIndex
 from reelkin.plans.similar import find_similar
 from reelkin.settings import CoreSettings
 from tests import brute_force, builders
-from tests.builders import dense_table, flag_table, listings, random_sets
+from tests.builders import dense_table, flag_table, listings, random_sets, update, updates
 
 SET_METRICS = ["cosine", "euclidean", "hamming", "chebyshev", "jaccard", "dice", "correlation"]
 
@@ -225,3 +227,15 @@ def test_near_duplicates_miss_no_pair(spark, monkeypatch, max_subsets):
     close = [(a, b) for a, b in combinations(names, 2) if 16 * len(a & b) ** 2 >= 9 * len(a) * len(b)]
     found = near_duplicates.near_duplicate_pairs(flag_table(spark, sets), threshold=0.75).collect()
     assert sorted([row.group_a, row.group_b] for row in found) == sorted(sorted([names[a], names[b]]) for a, b in close)
+
+
+def test_an_index_refreshed_twice_equals_a_full_search(spark, workspace):
+    index = NeighborIndex(workspace)
+    index.create(FeatureBundle.build(build_catalog(listings(spark))).materialized(), k=2)
+    index.refresh(latest_updates(updates(spark, update(1, "Beta", 1, removed=True), update(2, "New", 1, "Kids"))))
+    index.refresh(latest_updates(updates(spark, update(3, "Beta", 2, "Comedy"), update(4, "Alpha", 2, removed=True))))
+    sets = dict(index.features().collect())
+    assert len(sets) == 7 and builders.BETA in sets and builders.ALPHA not in sets
+    found = lists_of(index.neighbors().selectExpr("*", "'cosine' AS metric"), "title_id", "neighbor_title_id")
+    others = {key: {other: sets[other] for other in sets if other != key} for key in sets}
+    assert found == {("cosine", key): brute_force.nearest_sets(sets[key], others[key], 2) for key in sets}
