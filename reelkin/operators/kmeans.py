@@ -89,7 +89,6 @@ class KMeansFit:
     """``centres.assign`` gives the labels. ``inertia`` is the rows' total squared distance to their cluster's mean."""
 
     centres: Centres
-    sizes: tuple[int, ...]
     inertia: float
 
 
@@ -108,7 +107,7 @@ def fit_kmeans(points: Points, k: int, seed: int) -> KMeansFit:
         if not len(empty) and following.moved <= TOLERANCE * points.groups.total_weight:
             break
         centres, step = proposal, following
-    return KMeansFit(centres, tuple(int(weight) for weight in step.weights), step.inertia)
+    return KMeansFit(centres, step.inertia)
 
 
 def refine_centres(points: Points, centres: Centres) -> tuple[Centres, Centres]:

@@ -10,14 +10,13 @@ from reelkin.functions.literals import constant
 from reelkin.functions.set_metrics import SET_METRICS, SetMetric
 from reelkin.functions.spaces import FlagSpace
 from reelkin.functions.vector_metrics import VECTOR_METRICS
-from reelkin.operators import skew
 from reelkin.operators.exact import exact_answers
 from reelkin.operators.fitted_metrics import FITTED_METRICS, fit_metrics
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.search import Metric, Search
+from reelkin.operators.skew import lookup_join
 from reelkin.operators.vectors import VectorTable
 from reelkin.settings import DEFAULT_NEIGHBORS
-from reelkin.sources.scratch import materialize_counted
 
 Strategy = Callable[[Search], DataFrame]
 
@@ -105,11 +104,5 @@ def neighbors_of_one(
 def with_neighbor_columns(neighbors: DataFrame, table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add the neighbours' values from a keyed table. Unknown names are skipped, and an absent neighbour gets nulls."""
     wanted = [name for name in dict.fromkeys(columns) if name in table.columns and name != key]
-    if not wanted:
-        return neighbors
-    neighbors, count = materialize_counted(neighbors)
-    # Cutting the table down first spares it a shuffle whenever the neighbours are few.
     details = table.select(F.col(key).alias("neighbor_id"), *wanted)
-    details = details.join(neighbors.select("neighbor_id").distinct(), "neighbor_id", "left_semi")
-    hot_keys = {} if count <= skew.ROWS_PER_SLICE else None
-    return skew.salted_join(neighbors, details, ["neighbor_id"], "left", hot_keys).select(*neighbors.columns, *wanted)
+    return lookup_join(neighbors, details, "neighbor_id") if wanted else neighbors

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import sql_one_of
-from reelkin.operators.skew import salted_join
+from reelkin.operators.skew import lookup_join
 from reelkin.settings import DEFAULT_NEIGHBORS
 
 REQUESTS_SCHEMA = (
@@ -20,7 +20,7 @@ OUTCOME_COLUMNS = ("request_id", "title_id", "metric", "reason")
 
 def with_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Each distinct request with its title's ``features``, and whether they were ``found``."""
-    matched = salted_join(requests.distinct(), features.select("title_id", "features"), ["title_id"], "left")
+    matched = lookup_join(requests.distinct(), features.select("title_id", "features"), "title_id")
     return matched.withColumn("found", F.col("features").isNotNull())
 
 

@@ -28,6 +28,29 @@ _MAX_NEED = 2**31 - 2
 _HIT_FIELDS = ["level", "id", "score"]
 
 
+@dataclass(frozen=True)
+class SearchableItems(VectorTable):
+    """Items with a saved shortlist, which serves any number of searches that need at most ``depth`` hits.
+
+    Equal vectors score alike, so of each only the smallest ids can ever be returned.
+    """
+
+    depth: int
+    listed: DataFrame
+    count: int
+    sizes: Sequence[int]
+
+    @classmethod
+    def of(cls, items: VectorTable, depth: int, by_owner: bool = False) -> "SearchableItems":
+        if isinstance(items, cls) and items.depth >= depth and by_owner == ("owner" in items.listed.columns):
+            return items
+        candidates = items.rows.select(F.col(items.key).alias("id"), "vector", *(["owner"] if by_owner else []))
+        listed, measured = materialize_measured(
+            shortlist(candidates, "vector", ["id"], depth), count=F.count("*"), sizes=F.collect_set(F.size("vector"))
+        )
+        return cls(items.rows, items.key, items.space, depth, listed, **measured)
+
+
 @dataclass(frozen=True)
 class Search:
     """The distinct questions among a table of queries, and the items that could answer any of them.
@@ -56,15 +79,9 @@ class Search:
         )
         if unknown := set(probes.measured["metrics"]) - metrics.keys():
             raise ValueError(f"unknown metric {min(unknown)!r}; choose from {', '.join(metrics)}")
-        # Equal vectors score alike, so of each only the smallest ids can ever be returned.
-        candidates = items.rows.select(F.col(items.key).alias("id"), "vector", *owner)
-        listed, measured = materialize_measured(
-            shortlist(candidates, "vector", ["id"], probes.measured["most_needed"]),
-            count=F.count("*"),
-            sizes=F.collect_set(F.size("vector")),
-        )
+        ready = SearchableItems.of(items, probes.measured["most_needed"], by_owner=bool(owner))
         used = {name: metrics[name] for name in probes.measured["metrics"]}
-        return cls(probes, listed, measured["count"], measured["sizes"], items.space, used)
+        return cls(probes, ready.listed, ready.count, ready.sizes, items.space, used)
 
     @property
     def is_on_sets(self) -> bool:

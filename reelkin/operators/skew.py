@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.literals import sql_name
 from reelkin.session import shuffle_partitions
+from reelkin.sources.scratch import materialize_counted
 
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_SLICE = 4096
@@ -55,3 +56,15 @@ def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     if dimension.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), list(keys), how)
     return salted_join(facts, dimension, keys, how)
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join facts, which may be few or very many, to a large table with a unique key.
+
+    Spark cannot broadcast the left side of a left join. Cutting the table down to the wanted keys first spares it a
+    shuffle whenever the saved facts turn out small.
+    """
+    facts, count = materialize_counted(facts)
+    wanted = table.join(facts.select(key).distinct(), key, "left_semi")
+    joined = salted_join(facts, wanted, [key], "left", hot_keys={} if count <= ROWS_PER_SLICE else None)
+    return joined.select(*facts.columns, *(name for name in table.columns if name != key))

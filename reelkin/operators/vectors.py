@@ -26,7 +26,7 @@ class VectorTable:
         return replace(self, space=self.space.scaled(unit))
 
     def with_rows(self, rows: DataFrame) -> "VectorTable":
-        return replace(self, rows=rows)
+        return VectorTable(rows, self.key, self.space)
 
     @property
     def key_type(self) -> str:
