@@ -11,7 +11,7 @@ from reelkin.functions.vector_metrics import EUCLIDEAN, TIE_DECIMALS, VectorInde
 from reelkin.operators.catalog import DISPLAY_COLUMNS
 from reelkin.operators.centres import Centres
 from reelkin.operators.neighbors import neighbors_of, with_neighbor_columns
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.ranking import number_rows, top_per_group
 from reelkin.operators.vectors import VectorTable
 from reelkin.sources.scratch import materialize_measured
 from reelkin.sources.tables import local_table
@@ -21,14 +21,11 @@ EXAMPLE_TITLES = 10
 
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:
-    """Each cluster's rank by size, title count and share. The windows see one row per cluster."""
+    """Each cluster's rank by size, its number of titles and their share."""
     counts = labelled.groupBy("cluster").agg(F.count("*").alias("n_titles"))
-    return counts.select(
-        "cluster",
-        F.row_number().over(Window.orderBy(F.desc("n_titles"), "cluster")).alias("rank"),
-        "n_titles",
-        (F.col("n_titles") / F.sum("n_titles").over(Window.partitionBy())).alias("share"),
-    )
+    ranked = number_rows(counts, [F.desc("n_titles"), "cluster"], "rank")
+    total = ranked.agg(F.sum("n_titles")).first()[0] or 1
+    return ranked.selectExpr("cluster", "int(rank) AS rank", "n_titles", f"n_titles / {total} AS share")
 
 
 def feature_counts(features: DataFrame, by: str) -> DataFrame:
