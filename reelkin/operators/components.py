@@ -1,59 +1,67 @@
 """Connected components by repeatedly shrinking the graph."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.skew import salted_join
-from reelkin.sources.scratch import materialize, materialize_counted
-
-# A graph shrunk to this many edges is finished by one task.
-FINAL_EDGES = 500_000
+from reelkin.operators.skew import ROWS_PER_SLICE, salted_join
+from reelkin.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for a table of two columns of nodes.
 
     In each step every node adopts the label that comes first, in a pseudo-random order, among itself and its
-    neighbours. A constant share of the nodes goes each time, however long the chains are.
+    neighbours, and the labels become the nodes of the next graph. A constant share of the nodes goes each time, however
+    long the chains are. Before the shuffle, each batch of edges is rewired into stars, which shortens the chains.
     """
-    edges, n_edges = materialize_counted(edges.toDF("a", "b"))
+    edges = edges.toDF("a", "b")
     steps = []
-    while n_edges > FINAL_EDGES:
-        labels = _first_in_neighborhood(edges, seed=len(steps))
-        steps.append(labels)
-        relabelled = _relabel(_relabel(edges, "a", labels), "b", labels).where("a <> b")
-        edges, n_edges = materialize_counted(relabelled.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    whole = edges.withColumn("graph", F.lit(0)).groupBy("graph")
-    labels = whole.applyInArrow(_smallest_connected, f"node {node_type}, label {node_type}")
-    if steps:
-        for earlier in reversed(steps):
-            labels = materialize(_relabel(earlier, "label", labels))
-        labels = _relabel(labels, "label", labels.groupBy("label").agg(F.min("node")))
-    return labels.selectExpr("node", "label AS component")
-
-
-def _first_in_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
-    first = f"IF((xxhash64({seed}, a), a) < (xxhash64({seed}, b), b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS label")
-    return materialize(offers.groupBy("node").agg(F.expr(f"min((xxhash64({seed}, label), label)).label AS label")))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = salted_join(rows, labels.toDF(column, "_new"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    while True:
+        ordered = edges.select("a", "b", *(F.xxhash64(F.lit(len(steps)), end).alias(f"{end}_order") for end in "ab"))
+        stars = materialize(ordered.mapInArrow(_rewire, ordered.drop("a_order").schema.toNullable()))
+        offers = stars.select(F.explode(F.array("a", "b")).alias("node"), "b", "b_order")
+        adopted = offers.groupBy("node").agg(F.min_by("b", "b_order").alias("label"), F.count("*").alias("degree"))
+        labels, measured = materialize_measured(adopted, degree=F.max("degree"))
+        steps.append(labels.drop("degree"))
+        hot_keys = None if (measured["degree"] or 0) > ROWS_PER_SLICE else {}
+        shrunk = _relabel(_relabel(stars, "a", steps[-1], hot_keys), "b", steps[-1], hot_keys).where("a <> b")
+        edges, n_edges = materialize_counted(shrunk.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        if not n_edges:
+            break
 
+    labels = steps.pop()
+    for earlier in reversed(steps):
+        labels = materialize(_relabel(earlier, "label", labels))
+    return _relabel(labels, "label", labels.groupBy("label").agg(F.min("node"))).toDF("node", "component")
 
-def _smallest_connected(edges: pa.Table) -> pa.Table:
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    roots = np.arange(len(nodes))
+
+def smallest_linked(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and one batch of edges, the smallest node that each is connected with."""
+    roots = np.arange(n_nodes)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    return pa.table({"node": nodes, "label": nodes.take(roots)})
+    return roots
+
+
+def _rewire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One edge from each node of a batch to the first node that the batch connects it with."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        order = np.empty(len(ends.dictionary), np.int64)
+        order[ends.indices.to_numpy()] = np.concatenate([batch["a_order"], batch["b_order"]])
+        by_order = np.argsort(order)
+        a, b = np.argsort(by_order)[ends.indices.to_numpy()].reshape(2, -1)
+        first = by_order[smallest_linked(a, b, len(order))]
+        nodes = ends.dictionary
+        yield pa.record_batch({"a": nodes.take(by_order), "b": nodes.take(first), "b_order": order[first]})
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot_keys: dict[int, int] | None = None) -> DataFrame:
+    joined = salted_join(rows, labels.toDF(column, "_new"), [column], "left", hot_keys)
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
