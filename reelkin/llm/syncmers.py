@@ -33,21 +33,21 @@ class Syncmers:
 
         A text too short to have any, the null and the empty one included, is its own single anchor.
         """
+        return _or_whole(self._syncmers(or_empty(text)), or_empty(text))
 
-        def anchors_of(wide: Column) -> Column:
-            def anchor(position: Column, length: int) -> Column:
-                spelled = F.substring(wide, _WIDTH * position + 1, _WIDTH * length)
-                return F.struct(F.xxhash64(spelled).alias("hash"), position.alias("position"))
+    def spliced(self, text: Column, seam: Column, head_anchors: Column, tail_anchors: Column) -> Column:
+        """``anchors(text)`` for a text that begins like one known text and, from ``seam`` on, like another.
 
-            def at(positions: Column) -> Column:
-                found = F.transform(positions, lambda position: anchor(position, self.k))
-                return F.when(F.size(positions) > 0, found).otherwise(F.array(anchor(F.lit(0), 2 * self.k)))
-
-            starts = F.sequence(F.lit(1), F.length(wide) - _WIDTH * self.s + 1, F.lit(_WIDTH))
-            order = F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, _WIDTH * self.s)))
-            return let(F.when(F.length(wide) >= _WIDTH * self.k, let(order, self._closed_positions)), at)
-
-        return let(F.encode(F.make_valid_utf8(or_empty(text)), "UTF-32"), anchors_of)
+        As a syncmer does not depend on its context, those of both texts carry over. Only the seam is searched.
+        """
+        start = F.greatest(seam - 2 * self.k, F.lit(0))
+        before = F.filter(head_anchors, lambda anchor: anchor["position"] < start)
+        around = self._syncmers(F.substring(text, start + 1, seam - start + self.k))
+        after = let(
+            F.length(text) - seam - self.k,
+            lambda last: F.filter(tail_anchors, lambda anchor: anchor["position"].between(1, last)),
+        )
+        return _or_whole(F.concat(before, _moved(around, start), _moved(after, seam)), text)
 
     def shared_passages(self, anchors: Column, others: Column) -> Column:
         """``start``, ``other_start``, ``length`` and ``n_anchors`` of the passages that two fingerprints share.
@@ -76,6 +76,18 @@ class Syncmers:
 
         return let(F.sort_array(_matched(anchors, others)), chained)
 
+    def _syncmers(self, text: Column) -> Column:
+        def syncmers_of(wide: Column) -> Column:
+            def anchor(position: Column) -> Column:
+                return _anchor(F.substring(wide, _WIDTH * position + 1, _WIDTH * self.k), position)
+
+            starts = F.sequence(F.lit(1), F.length(wide) - _WIDTH * self.s + 1, F.lit(_WIDTH))
+            order = F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, _WIDTH * self.s)))
+            found = F.transform(let(order, self._closed_positions), anchor)
+            return F.when(F.length(wide) >= _WIDTH * self.k, found).otherwise(F.array())
+
+        return let(_widened(text), syncmers_of)
+
     def _closed_positions(self, order: Column) -> Column:
         """Every k-mer spans a whole block of s-mers. Only if an edge beats that block's minimum is it looked into."""
         window = self.k - self.s + 1
@@ -113,6 +125,23 @@ def fingerprint_text(anchors: Column) -> Column:
     return F.array_join(spelled, " ")
 
 
+def _widened(text: Column) -> Column:
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _anchor(wide: Column, position: Column) -> Column:
+    return F.struct(F.xxhash64(wide).alias("hash"), position.alias("position"))
+
+
+def _or_whole(syncmers: Column, text: Column) -> Column:
+    whole = F.array(_anchor(_widened(text), F.lit(0)))
+    return let(syncmers, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+
+
+def _moved(anchors: Column, offset: Column) -> Column:
+    return F.transform(anchors, lambda anchor: anchor.withField("position", anchor["position"] + offset))
+
+
 def _matched(anchors: Column, others: Column) -> Column:
     """``shift`` and ``position`` of each anchor that the others have too. Sorting both by hash joins them."""
 

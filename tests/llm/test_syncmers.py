@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import xxhash
@@ -41,6 +42,18 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, k, s):
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
 
 
+def test_splicing_fingerprints_equals_fingerprinting_the_spliced_text(spark):
+    lengths = (0, 1, 39, 40, 41, 55, 70, 80, 81, 82, 300)
+    rows = [
+        (head, tail, head[:kept] + tail[:taken], min(kept, len(head)))
+        for seed, (kept, taken) in enumerate(product(lengths, repeat=2))
+        for head, tail in [(prose(seed), "😀" + prose(999)), (prose(seed)[:kept], prose(998)[:taken]), ("a" * 99,) * 2]
+    ]
+    table, syncmers = local_table(spark, rows, "head string, tail string, text string, seam int"), Syncmers()
+    spliced = syncmers.spliced(F.col("text"), F.col("seam"), syncmers.anchors("head"), syncmers.anchors("tail"))
+    assert all(row[0] == row[1] for row in table.select(spliced, syncmers.anchors("text")).collect())
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     text = prose(1, 900)
     assert compare(spark, text, text)[::2] == compare(spark, None, "")[::2] == (1, True)
