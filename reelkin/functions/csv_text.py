@@ -42,6 +42,11 @@ def ends_inside_quotes(line: Column | str) -> Column:
     return F.regexp_like(line, F.lit(rf"\A(?:(?!{_OPEN_QUOTE}\z){_CELL},)*+{_OPEN_QUOTE}\z"))
 
 
+def has_unpaired_quote(line: Column | str) -> Column:
+    """Whether a line has an odd number of quotes in a row, without which no cell is left open or closed later."""
+    return F.regexp_like(line, F.lit(r'(?<!")(?:"")*+"'))
+
+
 def split_cells(record: Column | str) -> Column:
     """The cells of one record, with enclosing quotes removed and doubled quotes made single."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelkin.functions import csv_text
-from reelkin.operators.skew import salted_join
+from reelkin.operators.skew import dimension_join, salted_join
 from reelkin.sources import files
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import local_table
@@ -120,9 +120,9 @@ def _lines_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.make_valid_utf8("value").alias("line"),
         csv_text.is_blank_line("value").alias("blank"),
-        csv_text.ends_inside_quotes("value").alias("open_if_outside"),
-        csv_text.ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("open_if_inside"),
+        csv_text.has_unpaired_quote("value").alias("unpaired"),
     )
+    lines = _with_quote_effects(materialize(lines))
     in_split = Window.partitionBy("path", "split").orderBy("place")
     lines = materialize(
         _carry_quote_state(lines, in_split).withColumns(
@@ -148,6 +148,23 @@ def _lines_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def _with_quote_effects(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside a quoted cell, if it begins outside of one and if it begins inside.
+
+    As in a file that is read whole, a quote that nothing closes is an ordinary character. So no cell stays open from
+    a file's last unpaired quote on.
+    """
+    position = F.struct("split", "place")
+    last = materialize(lines.where("unpaired").groupBy("path").agg(F.max(position).alias("last_unpaired")))
+    closes_later = F.coalesce(position < F.col("last_unpaired"), F.lit(False))
+    return dimension_join(lines, last, ["path"], "left").withColumns(
+        {
+            "open_if_outside": closes_later & csv_text.ends_inside_quotes("line"),
+            "open_if_inside": closes_later & csv_text.ends_inside_quotes(F.concat(F.lit('"'), "line")),
+        }
+    )
+
+
 def _carry_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Turn each row's own effect on the quote state into the effect of all rows of the window up to it.
 

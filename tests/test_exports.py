@@ -76,6 +76,13 @@ def test_very_long_cells_and_broken_neighbours_do_no_harm(spark, tmp_path):
     assert cells_of(delivery)[1, 1][0] == long_cell
 
 
+def test_a_quote_that_never_closes_is_an_ordinary_character(spark, tmp_path, reading):
+    good = "".join(f'film {number},"",2019\n' for number in range(1000))
+    cells = cells_of(deliver(spark, tmp_path, [f'{HEADER}\n"two\nlines",Movie\n"stray,Movie\n{good}']))
+    expected = [["two\nlines", "Movie"], ["stray", "Movie"], *([f"film {number}", None] for number in range(1000))]
+    assert [cells[key][:2] for key in sorted(cells)] == expected
+
+
 def test_strict_mode_names_what_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Silent"):
         deliver(spark, tmp_path, [HEADER], ["Zhö+ TV", "Silent"]).file_report(strict=True)
