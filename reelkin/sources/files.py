@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -10,6 +10,13 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_LISTING_HELPERS = (
+    "org.apache.commons.collections4.IteratorUtils",
+    "org.apache.commons.collections4.CollectionUtils",
+    "org.apache.commons.collections4.functors.InvokerTransformer",
+    "org.apache.commons.lang3.StringUtils",
+)
+
 
 class FileEntry(NamedTuple):
     path: str
@@ -51,19 +58,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 def list_entries(spark: SparkSession, path: str, sized: Callable[[int], bool] | None = None) -> list[FileEntry]:
     """A folder's files by name, a plain file as its only entry, or nothing if the path is missing.
 
-    ``sized`` picks files by their size, and spares fetching the details of all others from the JVM.
+    ``sized`` picks files by their size.
     """
-    return sorted(
-        FileEntry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in _statuses(spark, path)
-        if (sized is None or sized(status.getLen())) and status.isFile()
-    )
+    listed = _listing(spark, path, "isFile", "getPath", "getLen", "getModificationTime")
+    entries = (FileEntry(name, int(size), int(time)) for is_file, name, size, time in listed if is_file == "true")
+    return sorted(entry for entry in entries if sized is None or sized(entry.size))
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file with content, or a folder of data in which no file is without content."""
-    data = [status for status in _statuses(spark, path) if not is_hidden(status.getPath().getName())]
-    return bool(data) and all(status.getLen() or status.isDirectory() for status in data)
+    listed = _listing(spark, path, "isFile", "getPath", "getLen")
+    data = {(is_file, size) for is_file, name, size in listed if not is_hidden(name.rsplit("/", 1)[-1])}
+    return bool(data) and ("true", "0") not in data
 
 
 def is_hidden(name: str) -> bool:
@@ -82,21 +88,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder made under a new random name. It is the only kind of path that this library ever deletes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = child(parent, f"reelkin-{uuid4().hex}")
+        self.name = f"reelkin-{uuid4().hex}"
+        self.path = child(parent, self.name)
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Delete the folder now rather than when the application ends."""
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(OwnFolder):
+    """An own folder that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._file_system.deleteOnExit(self._location)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
@@ -129,9 +142,15 @@ def read_json(spark: SparkSession, path: str, what: str) -> Any:
         stream.close()
 
 
-def _statuses(spark: SparkSession, path: str) -> list[JavaObject]:
+def _listing(spark: SparkSession, path: str, *getters: str) -> Iterator[tuple[str, ...]]:
+    """What each entry's status answers to the getters, as text. The JVM does the loops, so no call is made per file."""
     file_system, location = _resolve(spark, path)
-    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+    if not file_system.exists(location):
+        return iter(())
+    iterators, collections, invoker, strings = (getattr(spark._jvm, name) for name in _LISTING_HELPERS)
+    statuses = iterators.toList(iterators.getIterator(file_system.listStatus(location)))
+    columns = (strings.join(collections.collect(statuses, invoker.invokerTransformer(name)), "\0") for name in getters)
+    return zip(*(column.split("\0") for column in columns if column))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,5 +1,7 @@
 """A catalog that stays current as CSV exports arrive in a folder."""
 
+from time import monotonic
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.catalog import CATALOG_SCHEMA, first_listings, with_details
@@ -14,6 +16,9 @@ TABLES = {
     "rejects": Keyed(REJECTS_SCHEMA, "file_id"),
 }
 
+# A stream never announces files of zero bytes. They are looked for in the first batch of a run, then this often.
+BLANK_SWEEP_SECONDS = 3600
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,11 +32,19 @@ def follow_exports(
     journal = Journal(spark, output_folder, TABLES)
     arrivals = file_stream(spark, folder, "binaryFile", _FILE_SCHEMA, files_per_batch).select("path", "length")
 
+    next_sweep: dict[str, float] = {}
+
+    def blank_files() -> list[files.FileEntry]:
+        run = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        if monotonic() < next_sweep.get(run, 0):
+            return []
+        next_sweep[run] = monotonic() + BLANK_SWEEP_SECONDS
+        return files.list_entries(spark, folder, sized=lambda size: size == 0)
+
     def merge(batch: DataFrame, name: str) -> None:
-        # The stream only announces files, at most files_per_batch of them. It never announces those of zero bytes.
+        # The stream only announces files, at most files_per_batch of them.
         announced = [files.FileEntry(path, length, 0) for path, length in batch.collect()]
-        blank = files.list_entries(spark, folder, sized=lambda size: size == 0)
-        delivery = Delivery.parse(read_export_files(spark, announced + blank), platforms)
+        delivery = Delivery.parse(read_export_files(spark, announced + blank_files()), platforms)
         offered = first_listings(delivery.listings(), SOURCE_ORDER)
         place = f"({', '.join(SOURCE_ORDER)})"
         places = offered.selectExpr("title_id", f"{place} AS offered")

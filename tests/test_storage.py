@@ -1,5 +1,6 @@
 """Saved outputs, scratch space and tables that change."""
 
+import os
 import random
 from pathlib import Path
 
@@ -102,6 +103,17 @@ def test_commits_are_combined_by_kind_and_applied_once(spark, tmp_path, monkeypa
     assert len(store.superseded_folders()) == 2
 
 
+def test_compaction_releases_only_what_this_writer_superseded_before(spark, tmp_path):
+    tables, rows = {"latest": Keyed(PAIRS, "key")}, local_table(spark, [("a", 1)], PAIRS)
+    Journal(spark, str(tmp_path), tables).replace(latest=rows)
+    store = Journal(spark, str(tmp_path), tables)
+    for _ in range(3):
+        reader = store.read("latest")
+        store.compact()
+        assert reader.collect() == store.read("latest").collect() == [("a", 1)]
+    assert [os.path.exists(folder) for folder in store.superseded_folders()] == [True, False, True]
+
+
 def test_a_failed_commit_leaves_all_tables_as_they_were(spark, tmp_path):
     store = Journal(spark, str(tmp_path), {"one": Appended(PAIRS), "two": Appended(PAIRS)})
     rows = local_table(spark, [("a", 1)], PAIRS)
