@@ -1,6 +1,7 @@
 """Nearest neighbours: of one row, of a table of queries, or of every row."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,16 @@ from reelkin.functions.spaces import FlagSpace
 from reelkin.functions.vector_metrics import VECTOR_METRICS
 from reelkin.operators.exact import exact_answers
 from reelkin.operators.fitted_metrics import FITTED_METRICS, fit_metrics
-from reelkin.operators.ranking import top_rows
+from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.operators.search import Metric, Search
-from reelkin.operators.skew import lookup_join
+from reelkin.operators.skew import dimension_join, lookup_join
 from reelkin.operators.vectors import VectorTable
+from reelkin.session import side_by_side
 from reelkin.settings import DEFAULT_NEIGHBORS
+from reelkin.sources.scratch import materialize
+
+# An answer of up to so many neighbours travels as one list. Longer ones are served apart and deepen no other's search.
+LISTED_K = 100
 
 Strategy = Callable[[Search], DataFrame]
 
@@ -46,13 +52,13 @@ def answer_queries(
     null. If queries have an ``owner`` column, the items need one too, and only those of other owners compete.
     A higher score is closer, and equal scores go by ascending id.
     """
-    queries = queries.where("k >= 1")
-    search = Search.of(queries, items, resolve_metrics(items, metrics))
-    return (
-        search.probes.spread(strategy(search).drop("need"), queries)
-        .selectExpr("*", "posexplode(slice(filter(hits, hit -> NOT hit.id <=> skip), 1, k)) AS (place, hit)")
-        .selectExpr("* EXCEPT (k, skip, hits, place, hit)", "place + 1 AS rank", "hit.id AS neighbor_id", "hit.score")
-    )
+    metrics = resolve_metrics(items, metrics)
+    usual, large = queries.where(F.col("k").between(1, LISTED_K)), queries.where(F.col("k") > LISTED_K)
+    from_lists = partial(_answers_from_lists, usual, items, metrics, strategy)
+    if large.isEmpty():
+        return from_lists()
+    as_rows = partial(_answers_as_rows, large, items, metrics)
+    return DataFrame.unionByName(*side_by_side(queries.sparkSession, [from_lists, as_rows]))
 
 
 def neighbors_of(
@@ -106,3 +112,29 @@ def with_neighbor_columns(neighbors: DataFrame, table: DataFrame, key: str, colu
     wanted = [name for name in dict.fromkeys(columns) if name in table.columns and name != key]
     details = table.select(F.col(key).alias("neighbor_id"), *wanted)
     return lookup_join(neighbors, details, "neighbor_id") if wanted else neighbors
+
+
+def _answers_from_lists(
+    queries: DataFrame, items: VectorTable, metrics: Mapping[str, Metric], strategy: Strategy
+) -> DataFrame:
+    search = Search.of(queries, items, metrics)
+    return (
+        search.probes.spread(strategy(search).drop("need"), queries)
+        .selectExpr("*", "posexplode(slice(filter(hits, hit -> NOT hit.id <=> skip), 1, k)) AS (place, hit)")
+        .selectExpr("* EXCEPT (k, skip, hits, place, hit)", "place + 1 AS rank", "hit.id AS neighbor_id", "hit.score")
+    )
+
+
+def _answers_as_rows(queries: DataFrame, items: VectorTable, metrics: Mapping[str, Metric]) -> DataFrame:
+    """The hits of each tile become rows at once and are ranked by a sort, so no row has to hold a whole answer."""
+    queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
+    search = Search.of(queries, items, metrics)
+    keys, tiling = list(search.probes.keys), search.tiling([(search.probes.count, search.n_items)])
+    hits = materialize(search.scan_tiles(search.probes.table, search.items, tiling))
+    offered = hits.join(queries, keys).withColumn("hit", F.explode("hits")).where("NOT hit.id <=> skip")
+    ranked = number_rows(offered.select("query", "hit"), ["hit.level", "hit.id"], "place", within="query")
+    return (
+        dimension_join(ranked, queries, ["query"])
+        .where("place <= k")
+        .selectExpr("* EXCEPT (k, skip, query, place, hit)", "int(place) AS rank", "hit.id AS neighbor_id", "hit.score")
+    )

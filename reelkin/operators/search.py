@@ -1,7 +1,7 @@
 """A neighbour search reduced to its essentials, and the exact scan that can answer any part of it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_
 from reelkin.operators.ranking import Order, top_per_group
 from reelkin.operators.tiles import Tiling, merge_lists
 from reelkin.operators.vectors import Groups, VectorTable
-from reelkin.sources.scratch import materialize_measured
+from reelkin.sources.scratch import materialize_measured, scratch_folder
 
 Metric = SetMetric | VectorMetric
 
@@ -32,13 +32,16 @@ _HIT_FIELDS = ["level", "id", "score"]
 class SearchableItems(VectorTable):
     """Items with a saved shortlist, which serves any number of searches that need at most ``depth`` hits.
 
-    Equal vectors score alike, so of each only the smallest ids can ever be returned.
+    Equal vectors score alike, so of each only the smallest ids can ever be returned. ``subset_indexes`` holds the saved
+    indexes of flag sets by their budget of subsets; the first search that needs one builds it, and later ones share it.
     """
 
     depth: int
     listed: DataFrame
     count: int
     sizes: Sequence[int]
+    index_folder: str
+    subset_indexes: dict[int, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, items: VectorTable, depth: int, by_owner: bool = False) -> "SearchableItems":
@@ -48,7 +51,8 @@ class SearchableItems(VectorTable):
         listed, measured = materialize_measured(
             shortlist(candidates, "vector", ["id"], depth), count=F.count("*"), sizes=F.collect_set(F.size("vector"))
         )
-        return cls(items.rows, items.key, items.space, depth, listed, **measured)
+        folder = scratch_folder(listed.sparkSession, "subsets")
+        return cls(items.rows, items.key, items.space, depth, listed, index_folder=folder, **measured)
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,7 @@ class Search:
     item_sizes: Sequence[int]
     space: Space
     metrics: Mapping[str, Metric]
+    prepared: SearchableItems
 
     @classmethod
     def of(cls, queries: DataFrame, items: VectorTable, metrics: Mapping[str, Metric]) -> "Search":
@@ -81,7 +86,7 @@ class Search:
             raise ValueError(f"unknown metric {min(unknown)!r}; choose from {', '.join(metrics)}")
         ready = SearchableItems.of(items, probes.measured["most_needed"], by_owner=bool(owner))
         used = {name: metrics[name] for name in probes.measured["metrics"]}
-        return cls(probes, ready.listed, ready.count, ready.sizes, items.space, used)
+        return cls(probes, ready.listed, ready.count, ready.sizes, items.space, used, ready)
 
     @property
     def is_on_sets(self) -> bool:

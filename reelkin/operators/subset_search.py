@@ -5,7 +5,10 @@ smallest score best, so an index needs only the first few by (size, id) for each
 looks up its own subsets, and its list is *proven* when the last hit beats anything that more dropping could reveal.
 """
 
+import logging
+from functools import partial
 from math import inf
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,28 +19,34 @@ from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.subsets import droppable_within, spelling, subsets
 from reelkin.operators.search import Search, shortlist
 from reelkin.operators.skew import salted_join
+from reelkin.session import shuffle_partitions, side_by_side
+from reelkin.sources import files
 from reelkin.sources.scratch import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 # Subsets per set in successive attempts. Each attempt takes only the probes that are still unproven.
-SUBSET_BUDGETS = (16, 64, 256, 1024, 4096)
+SUBSET_BUDGETS = (48, 256, 1024, 4096)
 
 # Longer lists are left to the scan, so that a few large requests do not inflate the index.
 MAX_INDEXED_NEED = 64
 
-# An attempt is made when the scan would cover more pairs than this for each subset that the attempt has to handle.
+# A further attempt is made when the scan would cover more pairs than this for each subset that it has to handle.
 PAIRS_PER_SUBSET = 60_000
 
 
 def answers_by_subsets(search: Search) -> DataFrame:
-    """Answer every probe exactly: by subset joins while those are cheaper than a scan, then by scanning the rest."""
+    """Answer every probe exactly: by a subset join, deeper ones while they pay, and a scan of what is unproven."""
     waiting, n_waiting = search.probes.table.drop("weight"), search.probes.count
     proven = []
     for budget in SUBSET_BUDGETS:
-        if n_waiting * search.n_items <= PAIRS_PER_SUBSET * budget * (n_waiting + search.n_items):
+        cost = PAIRS_PER_SUBSET * budget * (n_waiting + search.n_items) if proven else 0
+        if n_waiting * search.n_items <= cost:
             break
         attempt, measured = materialize_measured(_attempt(search, waiting, budget), left=F.count_if(~F.col("proven")))
         proven.append(attempt.where("proven").drop("proven"))
         waiting, n_waiting = attempt.where("NOT proven").drop("hits", "proven"), measured["left"]
+    logger.info("%d of %d probes are left to the scan", n_waiting, search.probes.count)
     answers = search.scan(waiting, n_waiting)
     for part in proven:
         answers = answers.unionByName(part)
@@ -46,23 +55,29 @@ def answers_by_subsets(search: Search) -> DataFrame:
 
 def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     """The probes with the ``hits`` that their subsets lead to, and whether those are ``proven`` to be the best."""
+    spark = probes.sparkSession
     owner = [name for name in search.probes.keys if name == "owner"]
     probe_sizes = search.probes.measured["sizes"]
     droppable = [droppable_within(size, budget) for size in range(max(*probe_sizes, *search.item_sizes) + 1)]
 
     def with_subsets(rows: DataFrame) -> DataFrame:
-        spelled = rows.withColumns(
+        spelled = rows.repartition(shuffle_partitions(spark), "vector").withColumns(
             {"text": spelling("vector", search.space), "most": constant(droppable, "array<int>")[F.size("vector")]}
         )
         return spelled.withColumn("subset", F.explode(subsets("text", "most"))).where("length(subset) > 0")
 
-    listed = min(search.probes.measured["most_needed"], MAX_INDEXED_NEED)
-    entries = with_subsets(search.items).selectExpr("subset", "length(text) AS size", "id", *owner)
-    index = shortlist(entries, "subset", ["size", "id"], listed).groupBy("subset")
-    index = index.agg(F.sort_array(F.collect_list(F.struct("size", "id", *owner))).alias("entries"))
-
-    probe = ["text", "metric", *owner, "need"]
-    lookups = materialize(with_subsets(probes.where(f"need <= {listed}")).select(*probe, "subset"))
+    def saved_index() -> DataFrame:
+        if budget not in search.prepared.subset_indexes:
+            entries = with_subsets(search.items).selectExpr("subset", "length(text) AS size", "id", *owner)
+            first = shortlist(entries, "subset", ["size", "id"], listed).groupBy("subset")
+            lists = first.agg(F.sort_array(F.collect_list(F.struct("size", "id", *owner))).alias("entries"))
+            path = files.child(search.prepared.index_folder, uuid4().hex)
+            search.prepared.subset_indexes[budget] = materialize(lists, path)
+        return search.prepared.subset_indexes[budget]
+
+    listed, probe = min(search.prepared.depth, MAX_INDEXED_NEED), ["text", "metric", *owner, "need"]
+    wanted = with_subsets(probes.where(f"need <= {listed}")).select(*probe, "subset")
+    index, lookups = side_by_side(spark, [saved_index, partial(materialize, wanted)])
     usable = "filter(entries, entry -> entry.owner <> owner)" if owner else "entries"
     pairs = (
         salted_join(lookups, index.hint("merge"), ["subset"])

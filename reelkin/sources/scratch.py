@@ -36,9 +36,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a table that later steps read."""
-    path = scratch_folder(rows.sparkSession, "table")
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, as a table that later steps read. One that must outlast the scope needs a new ``path``."""
+    path = path or scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.verbatim(path))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reelkin.operators.neighbors import LISTED_K
 from reelkin.operators.requests import OUTCOME_SCHEMA
 from reelkin.operators.search import SearchableItems
 from reelkin.plans.similar import serve_cosine_requests
@@ -17,14 +18,11 @@ TABLES = {
     "outcomes": Appended(OUTCOME_SCHEMA),
 }
 
-# Candidates are shortlisted once for requests up to this size. A batch with a larger one makes its own shortlist.
-USUAL_K = 100
-
 
 def follow_requests(requests: DataFrame, workspace: Workspace, output_folder: str) -> StreamJob:
     """Append cosine neighbours to the table ``answers``. ``outcomes`` has every request, with a reason if unserved."""
     journal = Journal(workspace.spark, output_folder, TABLES)
-    titles, catalog = SearchableItems.of(workspace.load_bundle().vectors(), USUAL_K + 1), workspace.load_catalog()
+    titles, catalog = SearchableItems.of(workspace.load_bundle().vectors(), LISTED_K + 1), workspace.load_catalog()
 
     def answer(batch: DataFrame, name: str) -> None:
         fresh = first_seen(batch, journal.read("outcomes"), "request_id")

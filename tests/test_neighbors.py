@@ -15,12 +15,13 @@ from reelkin.operators.approximate import approximate_answers
 from reelkin.operators.catalog import build_catalog
 from reelkin.operators.features import CoreEncoder, FeatureBundle
 from reelkin.operators.fitted_metrics import fit_metrics
-from reelkin.operators.neighbors import neighbors_of, neighbors_of_one
-from reelkin.operators.search import Search
+from reelkin.operators.neighbors import answer_queries, neighbors_of, neighbors_of_one
+from reelkin.operators.search import Search, SearchableItems
 from reelkin.operators.updates import latest_updates
 from reelkin.plans.neighbor_index import NeighborIndex
 from reelkin.plans.similar import find_similar
 from reelkin.settings import CoreSettings
+from reelkin.sources.tables import local_table
 from tests import brute_force, builders
 from tests.builders import dense_table, flag_table, listings, random_sets, update, updates
 
@@ -56,11 +57,13 @@ def scanned(monkeypatch):
 
 
 @pytest.mark.parametrize("with_owners", [False, True])
-@pytest.mark.parametrize("method", ["one tile", "many tiles", "subsets"])
+@pytest.mark.parametrize("method", ["one tile", "many tiles", "subsets", "deeper subsets"])
 def test_nearest_sets_under_every_metric(request, spark, monkeypatch, scanned, method, with_owners):
     if method == "many tiles":
         request.getfixturevalue("many_tiles")
-    if method == "subsets":
+    if "tile" in method:
+        monkeypatch.setattr(subset_search, "SUBSET_BUDGETS", ())
+    if method == "deeper subsets":
         monkeypatch.setattr(subset_search, "PAIRS_PER_SUBSET", 0)
         monkeypatch.setattr(subset_search, "SUBSET_BUDGETS", (7, 30))
     sets = random_sets(240, seed=2, width=10)
@@ -72,7 +75,21 @@ def test_nearest_sets_under_every_metric(request, spark, monkeypatch, scanned, m
         for metric in SET_METRICS:
             assert found[metric, key] == brute_force.nearest_sets(vector, others, 4, metric, 10), (metric, vector)
     most_were_proven_by_subsets = scanned[0] < 0.5
-    assert most_were_proven_by_subsets == (method == "subsets")
+    assert most_were_proven_by_subsets == ("subsets" in method)
+
+
+def test_a_large_request_is_served_apart_and_the_index_is_shared(spark, many_tiles):
+    sets = random_sets(240, seed=2, width=10)
+    items, keys = SearchableItems.of(flag_table(spark, sets), 5), list(sets)[:3]
+    asked = [(key, sets[key], "cosine", k, key) for key, k in zip(keys, (4, 150, 2**31 - 1))]
+    queries = local_table(spark, asked, "id string, vector array<string>, metric string, k int, skip string")
+    found = lists_of(answer_queries(queries, items, ["cosine"]), "id")
+    for key, vector, _, k, _ in asked:
+        others = {other: flags for other, flags in sets.items() if other != key}
+        assert found["cosine", key] == brute_force.nearest_sets(vector, others, k)
+    (index,) = items.subset_indexes.values()
+    answer_queries(queries.where("k = 4"), items, ["cosine"])
+    assert list(items.subset_indexes.values()) == [index]
 
 
 @pytest.mark.parametrize("metric", SET_METRICS)
