@@ -12,7 +12,7 @@ from reelkin.llm.packing import plan_batches
 from reelkin.llm.quality import drop_low_quality
 from reelkin.llm.queries import word_lengths
 from reelkin.llm.secret_scan import SecretModel, bootstrap_samples, redact_secrets
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelkin.sources.tables import read_input
 
 
@@ -49,6 +49,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder. No documents give no rows."""
     docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), output)
     return docs
