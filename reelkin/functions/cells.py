@@ -63,11 +63,6 @@ def stable_id(key: Column | str, width: int = ID_WIDTH) -> Column:
     return F.substring(F.sha1(key), 1, width)
 
 
-def id_as_number(title_id: Column | str) -> Column:
-    """A number that orders hex ids as their text does. Of a wider id, the first 15 digits count."""
-    return F.conv(F.substring(title_id, 1, 15), 16, 10).cast("bigint")
-
-
 def _whole_cell(pattern: str) -> str:
     return rf"\A{_PADDING}{pattern}{_PADDING}\z"
 

@@ -4,6 +4,7 @@ One parsed expression reaches the JVM in one call, where the Column API needs se
 """
 
 import json
+import re
 from collections.abc import Collection
 from typing import Any
 
@@ -17,8 +18,8 @@ def sql_name(column: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A text literal given by its UTF-8 bytes, so that no quote, escape or variable in it is interpreted."""
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    """A text literal. Unless it is plain words it is given by its bytes, so that nothing in it is interpreted."""
+    return f"'{value}'" if re.fullmatch(r"[\w :]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
 def sql_one_of(expression: str, values: Collection[str]) -> str:

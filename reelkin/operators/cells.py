@@ -42,7 +42,7 @@ class Cells:
         """Pivots are k-means centres of a sample. The search must have at least one item."""
         n_cells = max(ceil(sqrt(search.n_items) / CELL_DIVISOR), MIN_CELLS)
         n_cells = min(n_cells, MAX_CELLS, ceil(search.n_items / MIN_ITEMS_PER_CELL))
-        n_drawn = min(max(SEED_SAMPLE, 16 * n_cells), search.space.block_rows)
+        n_drawn = max(n_cells, min(max(SEED_SAMPLE, 16 * n_cells), search.space.block_rows))
         sample = embed(seeded_sample(search.items, "id", n_drawn, seed).toArrow()["vector"])
         pivots = seed_centres(sample, np.ones(len(sample)), n_cells, seed, trials=1)
         home = _by_distances(embed, pivots, "int", lambda squares: pa.array(squares.argmin(axis=1), pa.int32()))

@@ -17,9 +17,6 @@ from reelkin.operators.vectors import VectorTable
 # Squared distances within this much of the least one tie, and the smallest cluster wins.
 TIE_MARGIN = 1e-12
 
-# Centres are a model that every task receives, so the numbers in them are limited.
-MAX_MODEL_VALUES = 1 << 24
-
 # So many tasks can each send the totals of so many values without a shuffle to add them up.
 DIRECT_TASKS = 32
 DIRECT_VALUES = 1 << 15
@@ -141,9 +138,5 @@ def keyed_sums(
 
     if is_small:
         return sums_by_key(*unpack(rows.coalesce(DIRECT_TASKS).mapInArrow(of_rows, schema).toArrow()))
-    most_keys = MAX_MODEL_VALUES // width
     by_key = rows.mapInArrow(of_rows, schema).repartition("key")
-    summed = by_key.mapInArrow(lambda batches: add_up(map(unpack, batches)), schema).limit(most_keys + 1).toArrow()
-    if summed.num_rows > most_keys:
-        raise ValueError(f"a model may hold at most {MAX_MODEL_VALUES:,} values; use fewer clusters or features")
-    return sums_by_key(*unpack(summed))
+    return sums_by_key(*unpack(by_key.mapInArrow(lambda batches: add_up(map(unpack, batches)), schema).toArrow()))

@@ -6,12 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.literals import constant
+from reelkin.functions.literals import constant, sql_name
 from reelkin.functions.vector_metrics import EUCLIDEAN, TIE_DECIMALS, VectorIndex
 from reelkin.operators.catalog import DISPLAY_COLUMNS
 from reelkin.operators.centres import Centres
 from reelkin.operators.neighbors import neighbors_of, with_neighbor_columns
 from reelkin.operators.ranking import number_rows, top_per_group
+from reelkin.operators.skew import dimension_join
 from reelkin.operators.vectors import VectorTable
 from reelkin.sources.scratch import materialize_measured
 from reelkin.sources.tables import local_table
@@ -61,6 +62,23 @@ def profiles(labelled: DataFrame, feature_names: Sequence[str], n: int = PROFILE
     return top.select("cluster", "rank", "feature", "mean")
 
 
+def numeric_profiles(labelled: DataFrame, names: Sequence[str] | None = None, n: int = PROFILE_FEATURES) -> DataFrame:
+    """Each cluster's ``n`` coordinates of ``vector`` with the highest signed mean, by position or by ``names``."""
+    cells = labelled.select("cluster", F.posexplode("vector").alias("feature", "value"))
+    means = cells.groupBy("cluster", "feature").agg(F.avg(F.col("value").cast("double")).alias("mean"))
+    if names is not None:
+        means = means.withColumn("feature", constant(names, "array<string>")[F.col("feature")])
+    top = top_per_group(means, ["cluster"], [F.round("mean", TIE_DECIMALS).desc(), "feature"], n)
+    return top.select("cluster", "rank", "feature", "mean")
+
+
+def with_profile(labels: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``profile``: the features that describe each row's cluster, by rank."""
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "feature")))["feature"]
+    joined = dimension_join(labels, profiles.groupBy("cluster").agg(by_rank.alias("profile")), ["cluster"], "left")
+    return joined.select(*map(sql_name, labels.columns), "profile")
+
+
 def distinctive_features(labelled: DataFrame, n: int = PROFILE_FEATURES) -> DataFrame:
     """Each cluster's ``n`` features whose share most exceeds their share among all labelled titles."""
     counts, measured = materialize_measured(feature_counts(labelled, "cluster"), total=F.sum("size"))

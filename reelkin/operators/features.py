@@ -18,6 +18,8 @@ from reelkin.operators.vectors import VectorTable
 from reelkin.settings import CAST_SIZE_EDGES, CastSettings, CoreSettings
 from reelkin.sources.scratch import materialize
 
+Settings = CoreSettings | CastSettings
+
 FEATURES_SCHEMA = "title_id string, features array<string>"
 
 # How features are named: the prefix of each list's tokens, the lists that have an overflow token, and other prefixes.
@@ -40,16 +42,16 @@ class Encoder(ABC):
 
     NAME: ClassVar[str]
     INPUT_COLUMNS: ClassVar[tuple[str, ...]]
-    DEFAULT_SETTINGS: ClassVar[CoreSettings | CastSettings]
+    DEFAULT_SETTINGS: ClassVar[Settings]
 
     @classmethod
-    def fit(cls, catalog: DataFrame, settings: CoreSettings | CastSettings | None = None) -> Self:
-        """Fit the vocabularies on a catalog."""
-        return cls.fit_each(catalog, [settings or cls.DEFAULT_SETTINGS])[0]
+    def fit(cls, catalog: DataFrame, settings: Settings | None = None, order: str | None = None) -> Self:
+        """Fit the vocabularies. Ties go to the token seen first, by title id or by the column ``order``."""
+        return cls.fit_each(catalog, [settings or cls.DEFAULT_SETTINGS], order)[0]
 
     @classmethod
     @abstractmethod
-    def fit_each(cls, catalog: DataFrame, settings: Sequence) -> list[Self]:
+    def fit_each(cls, catalog: DataFrame, settings: Sequence, order: str | None = None) -> list[Self]:
         """An encoder for each of the settings, from one count: a smaller vocabulary is the head of a larger one."""
 
     @classmethod
@@ -78,11 +80,24 @@ class Encoder(ABC):
     @property
     def feature_names(self) -> tuple[str, ...]:
         """The whole feature space in code point order, including features that no title has."""
-        names = set(self.vocabulary_ranks)
-        names.update(LIST_PREFIXES[name] + OVERFLOW_TOKENS[name] for name in self.vocabularies & OVERFLOW_TOKENS.keys())
+        return tuple(sorted(self.block_order))
+
+    @property
+    def block_order(self) -> tuple[str, ...]:
+        """The feature space block by block: each list's tokens by rank and its overflow, categories, then bins."""
+        names = []
+        for name, tokens in self.vocabularies.items():
+            overflow = [OVERFLOW_TOKENS[name]] if name in OVERFLOW_TOKENS else []
+            names += [LIST_PREFIXES[name] + token for token in (*tokens, *overflow)]
+        names += self.category_names
         for column, edges in self.bins.items():
-            names.update(flags.bin_names(edges, BIN_PREFIXES[column]))
-        return tuple(sorted(names))
+            names += flags.bin_names(edges, BIN_PREFIXES[column])
+        return tuple(dict.fromkeys(names))
+
+    @property
+    def category_names(self) -> list[str]:
+        """The features that stand for the values of a column that holds one per title."""
+        return []
 
     @property
     def vocabulary_ranks(self) -> dict[str, int]:
@@ -119,13 +134,13 @@ class CoreEncoder(Encoder):
     settings: CoreSettings
 
     @classmethod
-    def fit_each(cls, catalog: DataFrame, settings: Sequence[CoreSettings]) -> list[Self]:
+    def fit_each(cls, catalog: DataFrame, settings: Sequence[CoreSettings], order: str | None = None) -> list[Self]:
         sizes = {
             "genres": max((each.top_genres for each in settings), default=0),
             "countries": max((each.top_countries for each in settings), default=0),
             "types": None,
         }
-        fitted = fit_vocabularies(catalog.withColumn("types", F.array_compact(F.array("type"))), sizes)
+        fitted = fit_vocabularies(catalog.withColumn("types", F.array_compact(F.array("type"))), sizes, order)
         genres, countries, types = tuple(fitted["genres"]), tuple(fitted["countries"]), tuple(sorted(fitted["types"]))
         return [
             cls(genres[: max(each.top_genres, 0)], countries[: max(each.top_countries, 0)], types, each)
@@ -159,8 +174,8 @@ class CoreEncoder(Encoder):
         }
 
     @property
-    def feature_names(self) -> tuple[str, ...]:
-        return tuple(sorted([*super().feature_names, *(TYPE_PREFIX + kind for kind in self.types)]))
+    def category_names(self) -> list[str]:
+        return [TYPE_PREFIX + kind for kind in self.types]
 
     def type_flag(self) -> Column:
         """Null for a missing type, and for one that was not seen when fitting."""
@@ -192,9 +207,9 @@ class CastEncoder(Encoder):
     settings: CastSettings
 
     @classmethod
-    def fit_each(cls, catalog: DataFrame, settings: Sequence[CastSettings]) -> list[Self]:
+    def fit_each(cls, catalog: DataFrame, settings: Sequence[CastSettings], order: str | None = None) -> list[Self]:
         size = max((each.top_actors for each in settings), default=0)
-        actors = tuple(fit_vocabularies(catalog, {"cast_list": size})["cast_list"])
+        actors = tuple(fit_vocabularies(catalog, {"cast_list": size}, order)["cast_list"])
         return [cls(actors[: max(each.top_actors, 0)], each) for each in settings]
 
     @classmethod
@@ -231,7 +246,7 @@ class FeatureBundle:
         cls,
         catalog: DataFrame,
         kind: type[Encoder] = CoreEncoder,
-        settings: CoreSettings | CastSettings | None = None,
+        settings: Settings | None = None,
         keep: tuple[str, ...] = (),
     ) -> "FeatureBundle":
         """Fit and encode. The catalog is read twice, so it should be a saved table."""

@@ -57,9 +57,9 @@ class Points:
     def of(cls, vectors: VectorTable) -> "Points":
         return cls(Groups.of(vectors.rows, ["vector"]).on_all_cores(), vectors.space)
 
-    def sample(self, n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``n`` vectors, with weights that stand for the whole table."""
-        drawn = priority_sample(self.groups.table, min(n, self.space.block_rows), seed)
+    def sample(self, needed: int, wanted: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors with weights that stand for the whole table: ``needed``, and up to ``wanted`` that fit in a block."""
+        drawn = priority_sample(self.groups.table, max(needed, min(wanted, self.space.block_rows)), seed)
         return self.space.matrix(drawn["vector"]), drawn["weight"].to_numpy()
 
     def step(self, centres: Centres, earlier: Centres | None = None) -> Step:
@@ -83,6 +83,18 @@ class Points:
         outliers = centres.assign(self.groups.table).orderBy(F.desc("distance"), "vector").limit(n)
         return self.space.matrix(outliers.toArrow()["vector"])
 
+    def starting_centres(self, k: int, seed: int) -> Centres:
+        """``k`` different centres, or one per vector. Outliers make up for sampled vectors that scaling made equal."""
+        seeds = seed_centres(*self.sample(k, SEED_SAMPLE, seed), k, seed)
+        while len(seeds) < min(k, self.groups.count):
+            known = len(seeds)
+            for outlier in self.farthest(Centres(np.arange(known), seeds, self.space), k - known):
+                if nearest_points(outlier[None], seeds)[1][0] > 2 * TIE_MARGIN:
+                    seeds = np.vstack([seeds, outlier])
+            if len(seeds) == known:
+                break
+        return Centres(np.arange(len(seeds)), seeds, self.space)
+
 
 @dataclass(frozen=True)
 class KMeansFit:
@@ -96,8 +108,7 @@ def fit_kmeans(points: Points, k: int, seed: int) -> KMeansFit:
     """Fit clusters 0 to ``k - 1``, or one per vector if those are fewer. Needs at least ``k`` rows."""
     if not 1 <= k <= points.groups.total_weight:
         raise ValueError(f"cannot make {k} clusters of {points.groups.total_weight} rows")
-    seeds = seed_centres(*points.sample(max(SEED_SAMPLE, k), seed), k, seed)
-    centres = Centres(np.arange(len(seeds)), seeds, points.space)
+    centres = points.starting_centres(k, seed)
     step = points.step(centres)
     for _ in range(MAX_ITERATIONS - 1):
         proposal, empty = step.means, np.flatnonzero(step.weights == 0)

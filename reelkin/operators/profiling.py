@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.literals import sql_name, sql_text
 from reelkin.operators.catalog import LIST_COLUMNS, NUMERIC_COLUMNS
-from reelkin.operators.ranking import top_rows
+from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.operators.tokens import stack_lists, top_tokens
 from reelkin.sources.tables import local_table
 
@@ -30,6 +30,11 @@ def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
 
 
+def ranked_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_counts`` with each value's ``rank`` in its column: the commonest first, and ties by value."""
+    return number_rows(value_counts(table, columns), [F.desc("n_rows"), "value"], "rank", within="column_name")
+
+
 def null_rates(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each column is null or NaN, overall or per group. Empty lists and texts are values."""
 

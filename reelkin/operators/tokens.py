@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.cells import id_as_number
 from reelkin.functions.literals import sql_one_of
 from reelkin.operators.catalog import LIST_COLUMNS
 from reelkin.operators.ranking import Order, top_per_group, top_rows
@@ -15,9 +14,6 @@ from reelkin.settings import VOCABULARY_SIZES
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import local_table
 
-# A fitted vocabulary is part of a model and travels inside expressions, so its size is limited.
-MAX_VOCABULARY = 50_000
-
 COVERAGE_SIZES = (10, 25, 30, 100, 200, 1000)
 
 
@@ -39,11 +35,11 @@ def token_counts(
 ) -> DataFrame:
     """Per list and token: ``occurrences``, ``n_titles``, and ``first_seen``, which orders tokens by first appearance.
 
-    Titles appear by id, or by the whole numbers in the column ``order``. Both counts come from one aggregation: a
+    Titles appear by id, or by the values in the column ``order``. Both counts come from one aggregation: a
     list without repeats feeds both, and one with repeats is read a second time without them, for the titles.
     """
     readings = (
-        stack_lists(_with_place(catalog, order), lists, [*by, "place"])
+        stack_lists(catalog.withColumn("place", F.col(order or "title_id")), lists, [*by, "place"])
         .withColumn("once", F.array_distinct("tokens"))
         .selectExpr(
             *by,
@@ -61,7 +57,7 @@ def token_counts(
         .agg(
             F.expr("count_if(is_entry) AS occurrences"),
             F.expr("count_if(is_title) AS n_titles"),
-            F.expr("min(place + position) FILTER (WHERE is_entry) AS first_seen"),
+            F.expr("min((place, position)) FILTER (WHERE is_entry) AS first_seen"),
         )
     )
 
@@ -82,21 +78,19 @@ def fit_vocabularies(
     catalog: DataFrame, sizes: Mapping[str, int | None], order: str | None = None
 ) -> dict[str, dict[str, int]]:
     """Each list's top tokens, most frequent first, with their occurrences. A size of ``None`` takes all tokens."""
-    placed = _with_place(catalog, order)
-    tops = (
-        placed.selectExpr("place", f"posexplode({name}) AS (position, token)")
-        .groupBy(F.lit(name).alias("list_name"), "token")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("min(place + position) AS first_seen"))
-        .orderBy(*_most_frequent_first())
-        .limit(MAX_VOCABULARY + 1 if size is None else min(max(size, 0), MAX_VOCABULARY + 1))
-        for name, size in sizes.items()
-    )
+
+    def top(name: str, size: int | None) -> DataFrame:
+        counts = (
+            catalog.select(F.col(order or "title_id").alias("place"), F.posexplode(name).alias("position", "token"))
+            .groupBy(F.lit(name).alias("list_name"), "token")
+            .agg(F.expr("count(*) AS occurrences"), F.expr("min((place, position)) AS first_seen"))
+        )
+        return counts if size is None else counts.orderBy(*_most_frequent_first()).limit(max(size, 0))
+
     vocabularies = {name: {} for name in sizes}
-    rows = reduce(DataFrame.union, tops).collect()
+    rows = reduce(DataFrame.union, starmap(top, sizes.items())).collect()
     for row in sorted(rows, key=lambda row: (-row.occurrences, row.first_seen, row.token)):
         vocabularies[row.list_name][row.token] = row.occurrences
-    if too_large := [name for name, tokens in vocabularies.items() if len(tokens) > MAX_VOCABULARY]:
-        raise ValueError(f"a fitted vocabulary holds at most {MAX_VOCABULARY:,} tokens: {', '.join(too_large)}")
     return vocabularies
 
 
@@ -187,15 +181,6 @@ def estimate_top_tokens(catalog: DataFrame, column: str, k: int, tracked: int =
     return top_rows(top, [F.desc("occurrences"), "token"], k).select("rank", "token", "occurrences")
 
 
-def _with_place(catalog: DataFrame, order: str | None) -> DataFrame:
-    """Add a title's ``place``, spaced so that a list position can be added.
-
-    The least of one number is found by a hash aggregate, where the least of a struct would sort every entry.
-    """
-    number = F.col(order) if order else id_as_number("title_id")
-    return catalog.withColumn("place", number.cast("decimal(19, 0)") * F.expr("10000000000BD"))
-
-
 def _most_frequent_first() -> Order:
     return [F.desc("occurrences"), "first_seen", "token"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.audit import count_fractional_years
-from reelkin.operators.catalog import build_catalog, first_listings, with_details
+from reelkin.operators.catalog import build_catalog, first_listings, union_sources, with_details
 from reelkin.operators.delivery import SOURCE_ORDER, Delivery
 from reelkin.operators.ranking import number_rows
 from reelkin.session import side_by_side
@@ -75,6 +75,20 @@ class ListingTable:
         return read_parquet(spark, self.path, "the table of listings")
 
 
+@dataclass(frozen=True)
+class PlatformTables:
+    """One Parquet table of raw listings per platform, in source order. Each has its own ``row_id``."""
+
+    paths: Mapping[str, str]
+
+    def state(self, spark: SparkSession) -> Any:
+        return [(platform, files.list_entries(spark, path)) for platform, path in self.paths.items()]
+
+    def ingest(self, workspace: Workspace) -> None:
+        tables = {name: read_parquet(workspace.spark, path, f"table {name}") for name, path in self.paths.items()}
+        save_catalog_of(workspace, union_sources(tables), ("source_rank", "row_id"))
+
+
 @dataclass(frozen=True)
 class ExportFolder:
     """A folder of CSV exports and the expected ``platforms``. Strict mode fails on missing files or columns."""

@@ -18,9 +18,10 @@ class LiveCatalog:
     def __init__(self, spark: SparkSession, folder: str):
         self.journal = Journal(spark, folder, self.TABLES)
 
-    def create(self, catalog: DataFrame) -> None:
+    def create(self, catalog: DataFrame, **more_tables: DataFrame) -> None:
         """Start from a catalog, in place of any earlier contents."""
-        self.journal.replace(**self._contents(catalog.withColumns(dict.fromkeys(VERSION_COLUMNS, F.lit(None)))))
+        unversioned = catalog.withColumns(dict.fromkeys(VERSION_COLUMNS, F.lit(None)))
+        self.journal.replace(**self._contents(unversioned), **more_tables)
 
     def read(self) -> DataFrame:
         """The listed titles, with the ``update_id`` that supplied each; null for rows of the original catalog."""

@@ -1,24 +1,26 @@
 """Encoding and clustering one catalog under several parameter sets, each saved in a folder of its own."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.features import CastEncoder, CoreEncoder
-from reelkin.operators.ranking import collect_at_most
 from reelkin.plans.archetypes import labels_name, save_clustering
 from reelkin.session import side_by_side
 from reelkin.settings import CastSettings, ClusterSettings, CoreSettings
-from reelkin.sources.tables import local_table
+from reelkin.sources import files
+from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-MAX_CONFIGURATIONS = 1000
+# Results are appended to one table after so many configurations, so that no plan grows with their number.
+CONFIGURATIONS_PER_BATCH = 32
+
 REFUSED_CONFIGURATIONS = "refused_configurations.json"
 
 
@@ -48,7 +50,7 @@ class Configuration:
 
 
 def read_configurations(table: DataFrame) -> list[Configuration]:
-    return [Configuration.from_row(row) for row in collect_at_most(table, MAX_CONFIGURATIONS, "configurations")]
+    return [Configuration.from_row(row) for row in table.toLocalIterator()]
 
 
 def encode_all(workspace: Workspace, catalog: DataFrame, configurations: Sequence[Configuration]) -> DataFrame:
@@ -68,7 +70,7 @@ def encode_all(workspace: Workspace, catalog: DataFrame, configurations: Sequenc
     )
     jobs = [partial(save, *pair) for pair in zip([*configurations, *with_cast], [*core, *cast])]
     schema = "config_id bigint, bundle string, title_id string, features array<string>"
-    return reduce(DataFrame.union, side_by_side(workspace.spark, jobs), local_table(workspace.spark, [], schema))
+    return _in_one_table(workspace.spark, jobs, schema)
 
 
 def cluster_all(workspace: Workspace, catalog: DataFrame, configurations: Sequence[Configuration]) -> DataFrame:
@@ -96,4 +98,13 @@ def cluster_all(workspace: Workspace, catalog: DataFrame, configurations: Sequen
     encoders = CoreEncoder.fit_each(catalog, [each.core for each in accepted])
     jobs = [partial(cluster, *pair) for pair in zip(accepted, encoders)]
     schema = "config_id bigint, title_id string, cluster int, inertia double, silhouette double"
-    return reduce(DataFrame.union, side_by_side(workspace.spark, jobs), local_table(workspace.spark, [], schema))
+    return _in_one_table(workspace.spark, jobs, schema)
+
+
+def _in_one_table(spark: SparkSession, jobs: Sequence[Callable[[], DataFrame]], schema: str) -> DataFrame:
+    path = scratch_folder(spark, "sweep")
+    files.make_folder(spark, path)
+    for start in range(0, len(jobs), CONFIGURATIONS_PER_BATCH):
+        results = side_by_side(spark, jobs[start : start + CONFIGURATIONS_PER_BATCH])
+        reduce(DataFrame.union, results).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(files.verbatim(path))

@@ -7,8 +7,10 @@ from reelkin.operators.clustering import fit_clusters
 from reelkin.operators.exact import exact_answers
 from reelkin.operators.neighbors import Strategy, neighbors_of
 from reelkin.operators.silhouette import silhouette_by_cluster
+from reelkin.plans.archetypes import save_numeric_profiles
 from reelkin.queries import inputs
 from reelkin.settings import ClusterSettings
+from reelkin.sources.workspace import Workspace
 
 
 def dense_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,13 @@ def dense_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette_by_cluster(labelled).withColumnRenamed("cluster", "label")
 
 
+def dense_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve coordinates with the highest mean under each given label, as saved."""
+    vectors = inputs.embeddings(spark, data_dir)
+    labels = vectors.rows.selectExpr("vec_id", "int(label) AS cluster")
+    return save_numeric_profiles(Workspace.temporary(spark), vectors, labels)
+
+
 def _cosine_neighbors(spark: SparkSession, data_dir: str, strategy: Strategy) -> DataFrame:
     vectors = inputs.embeddings(spark, data_dir)
     found = neighbors_of(vectors.rows, vectors, strategy=strategy)

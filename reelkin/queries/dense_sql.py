@@ -39,3 +39,11 @@ SELECT cluster AS label, count(*) AS n_rows, avg(silhouette) AS silhouette,
        (SELECT avg(silhouette) FROM scores) AS overall_silhouette
 FROM scores GROUP BY cluster
 """
+
+DENSE_CLUSTER_PROFILES = f"""{VECTOR_TABLES}
+SELECT cluster, row_number() OVER (PARTITION BY cluster ORDER BY round(avg(value), 9) DESC, feature)::INT AS rank,
+       feature, avg(value) AS mean
+FROM (SELECT label::INT AS cluster, (generate_subscripts(vector, 1) - 1)::INT AS feature, unnest(vector) AS value
+      FROM usable WHERE label IS NOT NULL)
+GROUP BY cluster, feature QUALIFY rank <= 12
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators import feature_views, features, tokens
-from reelkin.operators.catalog import LIST_COLUMNS
+from reelkin.operators.catalog import LIST_COLUMNS, first_listings, with_details
 from reelkin.operators.features import CastEncoder, CoreEncoder
 from reelkin.operators.updates import apply_updates, latest_updates, new_titles
 from reelkin.plans import sweep
@@ -59,6 +59,20 @@ def build_feature_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, spaces)
 
 
+def source_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both bundles of a catalog kept in input order, which decides vocabulary ties, with features block by block."""
+    workspace = Workspace.temporary(spark)
+    in_order = first_listings(inputs.listings(spark, data_dir)).orderBy("row_id")
+    catalog = workspace.save_catalog(with_details(in_order, ["row_id"]))
+
+    def encode(kind: type[features.Encoder]) -> DataFrame:
+        encoder = kind.fit(catalog, order="row_id")
+        saved = workspace.save_bundle(features.FeatureBundle(encoder.encode(catalog), encoder))
+        return feature_views.in_block_order(saved).select(F.lit(kind.NAME).alias("bundle"), "*")
+
+    return DataFrame.union(*side_by_side(spark, [partial(encode, CoreEncoder), partial(encode, CastEncoder)]))
+
+
 def wide_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core features saved with one 0/1 column each, and read back as a text of cells per title."""
     wide = feature_views.to_wide(inputs.bundle(spark, data_dir))

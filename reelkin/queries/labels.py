@@ -9,6 +9,7 @@ from reelkin.operators import classification, cluster_reports, labels, silhouett
 from reelkin.operators.centres import Centres
 from reelkin.operators.features import CastEncoder, CoreEncoder
 from reelkin.plans import archetypes
+from reelkin.plans.live_clusters import ClusteredCatalog
 from reelkin.queries import inputs
 from reelkin.queries.inputs import GIVEN_LABELS
 from reelkin.sources.workspace import Workspace
@@ -95,6 +96,18 @@ def assign_nearest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return centres.assign(titles.rows.where("cluster IS NULL")).select("title_id", "cluster", "distance")
 
 
+def refresh_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's cluster and its profile after the updates, with new and changed titles given the nearest centre."""
+    run = inputs.with_saved_catalog(spark, data_dir, CoreEncoder)
+    vectors = run.load_bundle().vectors().scaled()
+    given = run.save_labels(GIVEN_LABELS, inputs.labels(spark, data_dir))
+    run.save_centres(GIVEN_LABELS, Centres.means_of(vectors.with_rows(labels.attach_labels(vectors.rows, given))))
+    live = ClusteredCatalog(spark, run.path("live"))
+    live.adopt(run, GIVEN_LABELS)
+    live.refresh(inputs.updates(spark, data_dir))
+    return cluster_reports.with_profile(live.labels(), live.profiles())
+
+
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned label for every title. The accuracy on held-out titles is logged and saved."""
     prediction = classification.predict_labels(inputs.bundle(spark, data_dir), inputs.labels(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on the editors' content groups."""
 
-from reelkin.queries.inputs_sql import CENTRE_DISTANCE, SHARED_TABLES, as_bits, nearest_centres
+from reelkin.queries.inputs_sql import CENTRE_DISTANCE, SHARED_TABLES, as_bits, encoded, nearest_centres
 
 
 def _feature_means(table: str, space: str) -> str:
@@ -106,3 +106,17 @@ points AS (
     SELECT title_id AS id, cluster, n, bits FROM ({as_bits("core", "core_space")}) JOIN labelled USING (title_id))
 SELECT id AS title_id, cluster, silhouette FROM ({silhouettes("points", _UNIT_DISTANCE)})
 """
+
+REFRESH_CLUSTERS = f"""{SHARED_TABLES},
+reencoded AS ({encoded("upserted")}),
+relabelled AS (
+    SELECT title_id, nearest.features, labelled.cluster AS old_cluster,
+           labelled.cluster IS NULL OR core.features <> nearest.features AS assigned,
+           IF(assigned, nearest.cluster, labelled.cluster) AS cluster
+    FROM ({nearest_centres("reencoded", "title_id")}) AS nearest
+    LEFT JOIN core USING (title_id) LEFT JOIN labelled USING (title_id)),
+shares AS (SELECT cluster, feature, count_if(feature IN features) AS n FROM relabelled, core_space GROUP BY ALL)
+SELECT title_id, old_cluster, cluster, assigned, profile
+FROM relabelled LEFT JOIN (
+    SELECT cluster, list(feature ORDER BY n DESC, feature)[:12] AS profile FROM shares GROUP BY cluster) USING (cluster)
+"""

@@ -52,7 +52,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of titles per platform and per type."""
-    return profiling.value_counts(inputs.catalog(spark, data_dir), ["platform", "type"])
+    return profiling.ranked_value_counts(inputs.catalog(spark, data_dir), ["platform", "type"])
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:

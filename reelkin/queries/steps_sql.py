@@ -34,8 +34,9 @@ STABLE_ID = f"{SHARED_TABLES} SELECT row_id, title_id FROM listings"
 DEDUP_KEEP_FIRST = f"{SHARED_TABLES} SELECT title_id, min(row_id) AS row_id FROM listings GROUP BY title_id"
 
 VALUE_COUNTS = f"""{SHARED_TABLES}
-SELECT 'platform' AS column_name, platform AS value, count(*) AS n_rows FROM catalog GROUP BY platform
-UNION ALL SELECT 'type', type, count(*) FROM catalog WHERE type IS NOT NULL GROUP BY type
+SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) AS rank
+FROM (SELECT 'platform' AS column_name, platform AS value, count(*) AS n_rows FROM catalog GROUP BY platform
+      UNION ALL SELECT 'type', type, count(*) FROM catalog WHERE type IS NOT NULL GROUP BY type)
 """
 
 NULL_RATES = f"""{PROFILE_TABLES}

@@ -120,7 +120,7 @@ class Workspace:
 
     def save_profiles(self, profiles: DataFrame) -> DataFrame:
         write_report(profiles.orderBy("cluster", "rank"), self.path(PROFILES))
-        return self.load_profiles()
+        return read_report(self.spark, self.path(PROFILES), profiles.schema)
 
     def load_profiles(self) -> DataFrame:
         return read_report(self.spark, self.path(PROFILES), _PROFILES_SCHEMA)

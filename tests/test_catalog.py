@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions import cells
 from reelkin.operators import audit
 from reelkin.operators.catalog import CATALOG_TYPES, ID_WIDTH_SETTING, build_catalog, union_sources
-from reelkin.plans.ingest import CATALOG_REPORT, save_catalog_of
+from reelkin.plans.ingest import CATALOG_REPORT, PlatformTables, save_catalog_of
 from reelkin.sources.tables import local_table
 from tests import builders
 from tests.builders import by_key, listings, session_settings
@@ -77,6 +77,12 @@ def test_sources_are_stacked_in_order_and_checked_by_name(spark):
         union_sources({"Y": export, "X": export.drop("cast", "duration")})
 
 
+def test_one_table_per_platform_makes_a_catalog(spark, workspace, tmp_path):
+    listings(spark).drop("platform").write.parquet(str(tmp_path / "table"))
+    PlatformTables(dict.fromkeys("XY", str(tmp_path / "table"))).ingest(workspace)
+    assert by_key(workspace.load_catalog().groupBy("platform").count(), "platform", "count") == {"X": 6, "Y": 6}
+
+
 def test_a_saved_catalog_is_ordered_and_replaces_the_last(spark, workspace):
     save_catalog_of(workspace, listings(spark))
     rows = [("A", f"Work {number}", "Movie", f"2019.{number % 2}", None, None, None, None) for number in range(50)]

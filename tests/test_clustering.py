@@ -1,5 +1,6 @@
 """k-means, Ward's method and silhouettes against brute force."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ from reelkin.functions import bitmaps, spaces
 from reelkin.operators import hierarchy, kmeans, silhouette, ward
 from reelkin.operators.clustering import fit_clusters, warm_start
 from reelkin.operators.labels import adjusted_rand_index, align_labels
+from reelkin.plans import ward_tree
 from reelkin.settings import ClusterSettings
 from reelkin.sources.tables import local_table
 from tests import brute_force
@@ -54,6 +56,29 @@ def test_kmeans_with_fewer_vectors_than_clusters(spark):
     assert sorted(set(labels)) == [0, 1, 2] and labels[0] == labels[1] and labels[2] == labels[3]
 
 
+def test_kmeans_uses_every_cluster_on_very_wide_vectors(spark):
+    names = tuple(f"f{place:05d}" for place in range(45_000))
+    table = flag_table(spark, {f"{row:03d}": list(names[row::260][:3]) for row in range(260)})
+    fit = fit_clusters(replace(table, space=spaces.FlagSpace(names)), ClusterSettings(k=200))
+    assert fit.labels.select("cluster").distinct().count() == 200
+
+
+def test_kmeans_finds_the_directions_that_its_sample_missed(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEED_SAMPLE", 3)
+    table = dense_table(spark, [[0, 1], [-1, 0], *([length, 0] for length in range(1, 200))])
+    assert fit_clusters(table, ClusterSettings(k=3)).labels.select("cluster").distinct().count() == 3
+
+
+def test_a_saved_hierarchy_is_cut_at_any_level(spark, workspace):
+    with pytest.raises(FileNotFoundError):
+        ward_tree.save_cuts(workspace, [2])
+    ward_tree.save_hierarchy(workspace, dense_table(spark, [*LINE, [0]]))
+    cuts = sorted(ward_tree.save_cuts(workspace, [2, 4, 5, 2, 0, 6]).collect())
+    assert [row.cluster for row in cuts] == [0, 0, 1, 1, 0] + [0, 1, 2, 3, 0] + [0, 1, 2, 3, 4]
+    assert [row.cluster_size for row in cuts[:5]] == [3, 3, 2, 2, 3]
+    assert workspace.load_json(ward_tree.REFUSED_CUTS)["k"] == [0, 6]
+
+
 def test_an_empty_cluster_is_given_an_outlier(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "seed_centres", lambda *_: np.array([[2.0], [100.0]]))
     fit = fit_clusters(dense_table(spark, LINE), ClusterSettings(k=2, use_cosine=False))

@@ -10,7 +10,7 @@ from reelkin.operators.catalog import build_catalog, first_listings, with_detail
 from reelkin.operators.features import CastEncoder, CoreEncoder, FeatureBundle
 from reelkin.operators.vectors import unit_length
 from reelkin.queries import features_sql
-from reelkin.queries.features import encode_pinned
+from reelkin.queries.features import encode_pinned, source_order_features
 from reelkin.settings import CastSettings, CoreSettings
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import local_table
@@ -52,10 +52,29 @@ def test_vocabulary_ties_go_to_the_token_seen_first(spark, catalog):
     assert list(fitted["cast_list"].items()) == [("Ann", 4), ("Bob", 3), ("Cy", 1)]
 
 
-def test_a_vocabulary_too_large_for_a_model_is_refused(catalog, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_VOCABULARY", 2)
-    with pytest.raises(ValueError, match="types"):
-        CoreEncoder.fit(catalog, CoreSettings(1, 1))
+def test_vocabularies_of_any_size_encode(spark):
+    rows = [("A", "Work", f"Kind {number}", None, None, None, None, f"Actor {number}") for number in range(60_000)]
+    catalog = materialize(build_catalog(listings(spark, rows)))
+    core = CoreEncoder.fit(catalog).encode(catalog, ("type",))
+    cast = CastEncoder.fit(catalog, CastSettings(60_000)).encode(catalog, ("cast_txt",))
+    assert sum(f"Type_{row['type']}" in row["features"] for row in core.toArrow().to_pylist()) == 60_000
+    assert sum(f"Actor:{row['cast_txt']}" in row["features"] for row in cast.toArrow().to_pylist()) == 60_000
+
+
+def test_vocabulary_ties_follow_the_whole_id(spark):
+    rows = [("0" * 39 + "2", ["a"]), ("0" * 39 + "1", ["b"])]
+    table = local_table(spark, rows, "title_id string, genres array<string>")
+    assert list(tokens.fit_vocabularies(table, {"genres": 1})["genres"]) == ["b"]
+    assert tokens.top_tokens(table, {"genres": 1}).first().token == "b"
+
+
+def test_input_order_decides_ties_and_features_go_block_by_block(spark, tmp_path):
+    listings(spark).write.parquet(str(tmp_path / "title_exports.parquet"))
+    found = source_order_features(spark, str(tmp_path)).where(f"title_id = '{builders.ALPHA_ON_B}'")
+    # Genres: Drama, Comedy, Kids, Horror, Other. Countries: US, IN, FR, Other. Three types. Actors: Ann, Bob, Cy, Ph.D.
+    assert by_key(found, "bundle", "positions") == {"X_core": [1, 6, 9, 16, 18, 32], "X_cast": [0, 1, 3, 6]}
+    expected = ["Genre:Comedy", "Country:IN", "Type_Movie", "Year:2010_2020", "MovieMins:0_60", "NCast:3_6"]
+    assert by_key(found, "bundle", "features")["X_core"] == expected
 
 
 def test_a_token_spelled_like_the_overflow_shares_its_flag(spark):

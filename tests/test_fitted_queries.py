@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators import tokens
 from reelkin.operators.classification import predict_labels
 from reelkin.queries import clustering, dense, exploration, exports, inputs, labels, similarity
 from reelkin.queries.dense_sql import DENSE_NEIGHBORS, VECTOR_TABLES
@@ -26,6 +27,8 @@ SLOW_QUERIES = [
     clustering.cluster_stability,
     clustering.ward_clusters,
     clustering.ward_merge_tree,
+    clustering.ward_tree_cut,
+    clustering.analyze_wide_table,
     clustering.ward_clusters_approx,
     dense.dense_neighbors_approx,
     similarity.title_neighbors_approx,
@@ -127,6 +130,23 @@ def test_ward_merge_tree(run, titles, matrix):
     assert run(clustering.ward_merge_tree).sort_values("absorbed_id").to_numpy().tolist() == expected
 
 
+def test_ward_tree_cut(run, matrix):
+    cuts = run(clustering.ward_tree_cut)
+    assert cuts.k.nunique() > 1
+    for k, cut in cuts.groupby("k"):
+        assert np.array_equal(cut.sort_values("title_id").cluster, brute_force.ward_labels(matrix, k))
+
+
+def test_analyze_wide_table(run, sql, titles):
+    numbers = sql(f"{SHARED_TABLES} SELECT title_id, release_year, duration_mins, n_cast FROM catalog")
+    numbers = numbers.drop(columns="title_id").astype(float)
+    scores = ((numbers - numbers.mean()) / numbers.std()).fillna(0)
+    matrix = brute_force.unit_length(np.hstack([brute_force.flag_matrix(titles.features, unit=False), scores]))
+    result = run(clustering.analyze_wide_table)
+    assert_good_kmeans(matrix, result.cluster, 12)
+    assert result.cosine_similarity.to_numpy() == pytest.approx(matrix @ matrix[0], abs=1e-9)
+
+
 def test_ward_clusters_approx(run, matrix):
     result = run(clustering.ward_clusters_approx)
     for k in (6, 12, 24):
@@ -161,7 +181,11 @@ def test_similar_by_custom_metric(run, titles):
         precision = np.linalg.pinv(covariance, 1e-10)
         squares = np.array([((matrix - row) @ precision * (matrix - row)).sum(axis=1) for row in matrix])
         expected = -np.sqrt(np.sort(squares)[:, 1:11]).ravel()
-        assert result[result.metric == metric].score.to_numpy() == pytest.approx(expected, abs=1e-6)
+        found = result[result.metric == metric]
+        assert found.score.to_numpy() == pytest.approx(expected, abs=1e-6)
+        own, named = (titles.title_id.searchsorted(found[name]) for name in ("title_id", "neighbor_title_id"))
+        assert (own != named).all() and len(set(zip(own, named))) == len(found)
+        assert -np.sqrt(squares[own, named]) == pytest.approx(expected, abs=1e-6)
 
 
 def test_small_tables_are_sampled_whole(spark, awkward_dir, run, titles):
@@ -181,6 +205,16 @@ def test_sketched_token_statistics(run, sql):
     assert top.occurrences.tolist() == counts[top.actor].tolist() == counts.tolist()[:200]
 
 
+def test_sketches_keep_their_error_bounds_on_a_long_tail(spark):
+    cast = "array(concat('extra ', id), concat('star ', int(log2(id + 1)))) AS cast_list"
+    catalog = spark.range(2**18 - 1).selectExpr("'A' AS platform", cast)
+    estimated = tokens.estimate_cardinality(catalog, ["platform"], ["cast_list"]).first()
+    assert estimated.n_distinct == pytest.approx(2**18 + 17, rel=0.02)
+    top = sorted(tokens.estimate_top_tokens(catalog, "cast_list", 5).collect())
+    assert [row.token for row in top] == [f"star {power}" for power in range(17, 12, -1)]
+    assert [row.occurrences for row in top] == pytest.approx([2**power for power in range(17, 12, -1)], abs=8)
+
+
 def test_predictions_beat_the_nearest_centre_on_held_out_titles(spark, sample_dir):
     result = ordered(labels.predict_labels(spark, sample_dir).toPandas())
     matrix = brute_force.flag_matrix(ordered(run_sql(f"{SHARED_TABLES} FROM core", sample_dir).to_pandas()).features)

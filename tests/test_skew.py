@@ -77,11 +77,10 @@ def test_oversized_tables_are_not_collected(facts):
         collect_at_most(facts, 10, "facts")
 
 
-@pytest.mark.parametrize("final_edges", [40, 10_000])
-def test_components_of_chains_and_stars(spark, monkeypatch, final_edges):
-    monkeypatch.setattr(components, "FINAL_EDGES", final_edges)
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_components_of_chains_and_stars(spark, partitions):
     nodes = random.Random(3).sample(range(1000), 400)
     edges = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:380])]
     edges += [*zip(nodes[380::2], nodes[381::2])] * 2
-    found = components.connected_components(local_table(spark, edges, "x int, y int"))
+    found = components.connected_components(local_table(spark, edges, "x int, y int").repartition(partitions))
     assert sorted(found.collect()) == sorted(brute_force.components(edges).items())
