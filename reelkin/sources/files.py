@@ -3,19 +3,15 @@
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_LISTING_HELPERS = (
-    "org.apache.commons.collections4.IteratorUtils",
-    "org.apache.commons.collections4.CollectionUtils",
-    "org.apache.commons.collections4.functors.InvokerTransformer",
-    "org.apache.commons.lang3.StringUtils",
-)
+_COLLECTIONS = "org.apache.commons.collections4"
 
 
 class FileEntry(NamedTuple):
@@ -147,12 +143,30 @@ def _listing(spark: SparkSession, path: str, *getters: str) -> Iterator[tuple[st
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return iter(())
-    iterators, collections, invoker, strings = (getattr(spark._jvm, name) for name in _LISTING_HELPERS)
+    iterators = _java_class(spark, f"{_COLLECTIONS}.IteratorUtils")
+    collections = _java_class(spark, f"{_COLLECTIONS}.CollectionUtils")
+    strings = _java_class(spark, "org.apache.commons.lang3.StringUtils")
     statuses = iterators.toList(iterators.getIterator(file_system.listStatus(location)))
-    columns = (strings.join(collections.collect(statuses, invoker.invokerTransformer(name)), "\0") for name in getters)
+    columns = (strings.join(collections.collect(statuses, _status_getter(spark, name)), "\0") for name in getters)
     return zip(*(column.split("\0") for column in columns if column))
 
 
+@lru_cache
+def _status_getter(spark: SparkSession, name: str) -> JavaObject:
+    """A getter as a function in the JVM. It is taken from the base class, as a file system's own may not be public."""
+    classes = _java_class(spark, "org.apache.commons.lang3.ClassUtils")
+    no_arguments = spark.sparkContext._gateway.new_array(_java_class(spark, "java.lang.Class"), 0)
+    getter = classes.getClass("org.apache.hadoop.fs.FileStatus").getMethod(name, no_arguments)
+    handle = _java_class(spark, "java.lang.invoke.MethodHandles").publicLookup().unreflect(getter)
+    proxies = _java_class(spark, "java.lang.invoke.MethodHandleProxies")
+    return proxies.asInterfaceInstance(classes.getClass(f"{_COLLECTIONS}.Transformer"), handle)
+
+
+@lru_cache
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
