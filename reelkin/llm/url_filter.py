@@ -93,7 +93,9 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     them. A rule is left out if some of its tokens already are one. ``token`` is its rarest, under which it is filed. A
     repeated row counts once, and a row with a null not at all.
     """
-    examples = labelled.select("url", "blocked").dropna().distinct().withColumn("tokens", tokens_of(F.col("url")))
+    # Examples are small in bytes but each meets many rules, so they are spread over all tasks and not coalesced.
+    examples = labelled.select("url", "blocked").dropna().repartition(shuffle_partitions(labelled.sparkSession), "url")
+    examples = examples.distinct().withColumn("tokens", tokens_of(F.col("url")))
     examples, measured = materialize_measured(examples, blocked=F.count_if("blocked"))
     least = max(ceil(settings.min_support * (measured["blocked"] or 0)), settings.min_urls, 1)
     evidence = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
