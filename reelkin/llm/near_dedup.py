@@ -160,8 +160,8 @@ def _link(docs: DataFrame, texts: DataFrame, settings: DedupSettings) -> DataFra
     pivots = top_per_group(crowded, ["cell"], [F.desc("company"), "node"], PIVOTS).drop("rank")
     blocks = blocks.unionByName(pivots.withColumn("block", F.explode(indices(F.col("n_blocks")))))
     components = materialize(connected_components(_verify(blocks, ["cell", "block"], "node", settings.threshold)))
-    further, n_further = materialize_counted(_links_across_blocks(crowded, components, hot_cells, settings))
-    return connected_components(components.union(further)) if n_further else components
+    further = _links_across_blocks(crowded, components, hot_cells, settings)
+    return components if further.isEmpty() else connected_components(components.union(further))
 
 
 def _links_across_blocks(
@@ -204,7 +204,9 @@ def _verify(members: DataFrame, block: list[str], label: str, threshold: float)
         roots = labels[smallest_linked(places[a], places[b], len(labels))]
         return pa.table({"a": labels[labels != roots], "b": roots[labels != roots]})
 
-    return members.select(*block, label, "bag").groupBy(*block).applyInArrow(spanning_forest, "a long, b long")
+    # Written here, so that a task does not hold the Python workers of this step and the next at once.
+    blocks = members.select(*block, label, "bag").groupBy(*block)
+    return materialize(blocks.applyInArrow(spanning_forest, "a long, b long"))
 
 
 def _similarities(bags: pa.ListArray) -> np.ndarray:
