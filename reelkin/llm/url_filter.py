@@ -4,8 +4,9 @@ FP-growth finds the combinations of tokens that are frequent among blocked URLs.
 confidence over all labelled URLs become rules. A URL meets only the rules filed under one of its own tokens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.columns import matches, or_empty
-from reelkin.operators.ranking import top_per_group
 from reelkin.operators.skew import dimension_join, salted_join
 from reelkin.session import shuffle_partitions
 from reelkin.sources.scratch import materialize, materialize_measured
@@ -38,15 +38,15 @@ class ListedRule(NamedTuple):
 class MiningSettings:
     """A rule must fit ``min_support`` of the blocked URLs and at least ``min_urls`` of them.
 
-    FP-growth lists every subset of a frequent combination. So that many URLs with the same long path cannot make that
-    list explode, each proposes combinations of its ``tokens_per_url`` most telling tokens. Counting and matching always
-    use all tokens.
+    FP-growth lists every subset of a frequent combination, which many URLs with the same long path would make explode.
+    The combinations of a URL with more than ``basket_tokens`` frequent tokens are therefore grown a token at a time.
+    The rules are the same for any value.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.95
-    tokens_per_url: int = 10
+    basket_tokens: int = 10
 
 
 def host_of(url: Column) -> Column:
@@ -98,16 +98,25 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     examples = examples.distinct().withColumn("tokens", tokens_of(F.col("url")))
     examples, measured = materialize_measured(examples, blocked=F.count_if("blocked"))
     least = max(ceil(settings.min_support * (measured["blocked"] or 0)), settings.min_urls, 1)
-    evidence = F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
-
-    singles = _by_token(examples).groupBy("token").agg(F.count("*").alias("n_urls"), *evidence)
-    singles = materialize(singles.where(F.col("support") >= least))
-    proposed = _frequent_combinations(examples.where("blocked"), singles, least, settings.tokens_per_url)
+    is_sound = F.col("confidence") >= settings.min_confidence
+
+    singles = materialize(_evidence(_by_token(examples), "token").where(F.col("support") >= least))
+    alone = singles.withColumn("needed", F.array("token"))
+    # A token that is a rule by itself is part of no other.
+    held = dimension_join(_by_token(examples.where("blocked")).drop("tokens"), singles.where(~is_sound), ["token"])
+    baskets = held.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("tokens")).select("tokens")
+    is_wide = F.size("tokens") > settings.basket_tokens
+    baskets, sizes = materialize_measured(baskets, narrow=F.count_if(~is_wide), wide=F.count_if(is_wide))
+    proposals = [alone.where(is_sound)]
+    if sizes["narrow"] >= least:
+        proposals.append(_frequent_combinations(baskets.where(~is_wide), (least - 0.5) / sizes["narrow"]))
+    if sizes["wide"]:
+        proposals += _grown_rules(baskets.where(is_wide).distinct(), alone.where(~is_sound), examples, least, is_sound)
+    proposed = reduce(DataFrame.union, (proposal.select("needed") for proposal in proposals))
     members = dimension_join(proposed.withColumn("token", F.explode("needed")), singles, ["token"])
     index = materialize(members.groupBy("needed").agg(F.min(F.struct("n_urls", "token"))["token"].alias("token")))
 
-    counted = _matches(examples, index).groupBy("token", "needed").agg(*evidence)
-    rules = materialize(counted.where(F.col("confidence") >= settings.min_confidence))
+    rules = materialize(_evidence(_matches(examples, index), "token", "needed").where(is_sound).drop("n_urls"))
     implied = _matches(rules.select(F.col("needed").alias("tokens")), rules).where("needed <> tokens")
     return materialize(rules.join(implied.select(F.col("tokens").alias("needed")), "needed", "left_anti"))
 
@@ -129,14 +138,41 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
-def _frequent_combinations(blocked: DataFrame, singles: DataFrame, least: int, tokens_per_url: int) -> DataFrame:
-    telling = dimension_join(_by_token(blocked).select("url", "token"), singles, ["token"])
-    telling = top_per_group(telling, ["url"], [F.desc("confidence"), "token"], tokens_per_url)
-    baskets = telling.groupBy("url").agg(F.collect_list("token").alias("items")).select("items")
-    baskets, measured = materialize_measured(baskets, baskets=F.count("*"))
-    share = min((least - 0.5) / max(measured["baskets"], 1), 1.0)
-    found = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(blocked.sparkSession)).fit(baskets)
-    return materialize(found.freqItemsets.select(F.sort_array("items").alias("needed")))
+def _frequent_combinations(baskets: DataFrame, share: float) -> DataFrame:
+    miner = FPGrowth(itemsCol="tokens", minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession))
+    return materialize(miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("needed")))
+
+
+def _grown_rules(
+    baskets: DataFrame, stems: DataFrame, examples: DataFrame, least: int, is_sound: Column
+) -> Iterator[DataFrame]:
+    """The rules that fit any of the baskets, one table per length. ``stems`` are the tokens that are no rule alone.
+
+    Every token of a rule shuts out some example that the others let through, or the others would be a rule already.
+    The same then holds for each part of the rule, so tokens that always come together are never combined further.
+    """
+    while True:
+        longer = _matches(baskets, stems).select("needed", F.explode("tokens").alias("next"))
+        longer = longer.where("next > array_max(needed)").selectExpr("array_append(needed, next) AS grown").distinct()
+        parts = longer.selectExpr("grown", "explode(transform(grown, own -> array_remove(grown, own))) AS needed")
+        index = dimension_join(parts, stems, ["needed"]).groupBy("grown")
+        index = index.agg(F.min(F.struct("n_urls", "token")).alias("rarest"), F.count("*").alias("n_parts"))
+        index = index.where("n_parts = size(grown)").selectExpr("grown needed", "rarest.token", "rarest.n_urls fewest")
+        counted = _evidence(_matches(examples, materialize(index)), "token", "needed", "fewest")
+        narrower = counted.where((F.col("support") >= least) & (F.col("n_urls") < F.col("fewest"))).drop("fewest")
+        narrower, measured = materialize_measured(narrower, stems=F.count_if(~is_sound))
+        yield narrower.where(is_sound)
+        if not measured["stems"]:
+            return
+        stems = narrower.where(~is_sound)
+
+
+def _evidence(examples: DataFrame, *keys: str) -> DataFrame:
+    return examples.groupBy(*keys).agg(
+        F.count("*").alias("n_urls"),
+        F.count_if("blocked").alias("support"),
+        F.avg(F.col("blocked").cast("int")).alias("confidence"),
+    )
 
 
 def _by_token(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm.queries import URL_LIST
@@ -46,7 +47,8 @@ def test_the_longest_listed_rule_decides(spark):
     assert judge_urls(pages.limit(0), URL_LIST, no_rules).isEmpty()
 
 
-def test_mined_rules_are_the_minimal_ones_among_all_combinations(spark):
+@pytest.mark.parametrize("basket_tokens", [10, 3, 0])
+def test_mined_rules_are_the_minimal_ones_among_all_combinations(spark, basket_tokens):
     labelled = local_table(spark, [*examples(0, 400), *examples(0, 9), (None, True), ("http://a/", None)], LABELLED)
     total, blocked = Counter(), Counter()
     usable = labelled.dropna(subset=["url", "blocked"]).distinct()
@@ -56,7 +58,7 @@ def test_mined_rules_are_the_minimal_ones_among_all_combinations(spark):
         blocked.update(subsets if row.blocked else [])
     sound = {subset for subset, n in blocked.items() if n >= 5 and n / total[subset] >= 0.6}
     minimal = {subset for subset in sound if not any(set(other) < set(subset) for other in sound)}
-    mined = mine_rules(labelled, MiningSettings(min_confidence=0.6)).collect()
+    mined = mine_rules(labelled, MiningSettings(min_confidence=0.6, basket_tokens=basket_tokens)).collect()
     assert len(minimal) > 2
     assert {tuple(r.needed): (r.support, r.confidence) for r in mined} == {
         subset: (blocked[subset], blocked[subset] / total[subset]) for subset in minimal
@@ -77,3 +79,12 @@ def test_a_long_path_that_many_urls_share_does_not_blow_up(spark):
     labelled = local_table(spark, [(f"http://a.example/{path}/{n}", True) for n in range(30)], LABELLED)
     pages = local_table(spark, [(1, f"http://b.test/{'filler/' * 5000}{path}"), (2, "http://b.test/")], PAGES)
     assert [row.verdict for row in sorted(judge_urls(pages, [], mine_rules(labelled)).collect())] == [BLOCK, ALLOW]
+
+
+def test_a_rule_is_found_behind_any_number_of_more_telling_tokens(spark):
+    path = "/".join(f"step{n}" for n in range(40))
+    kinds = [(f"free/pills/{path}", True, 10), (f"free/{path}", False, 3), (f"pills/{path}", False, 3)]
+    kinds += [("free", False, 40), ("pills", False, 40)]
+    urls = [(f"http://a.example/{start}/{len(start)}x{n}", bad) for start, bad, count in kinds for n in range(count)]
+    mined = mine_rules(local_table(spark, urls, LABELLED)).collect()
+    assert [(rule.needed, rule.support, rule.confidence) for rule in mined] == [(["path:free", "path:pills"], 10, 1)]
