@@ -9,6 +9,7 @@ them ``part-*.txt``.
 import gzip
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from io import BytesIO
 
 import pyarrow as pa
@@ -27,7 +28,9 @@ RESPONSE, REVISIT = "response", "revisit"
 # For a smaller payload, a revisit record saves too little to be worth the lookup.
 MIN_REVISIT_BYTES = 1000
 
-RECORDS_PER_ARCHIVE = 20_000
+# A reader holds a whole archive, so archives are cut by size. Records reach the writer in so many runs per archive.
+ARCHIVE_BYTES = 32 << 20
+RUNS_PER_ARCHIVE = 8
 COMPRESSION_LEVEL = 3
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,13 +56,16 @@ def captures_of(pages: DataFrame, captured_at: datetime) -> DataFrame:
     )
 
 
-def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_archives(
+    captures: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archive_bytes: int = ARCHIVE_BYTES
+) -> None:
     """Write one record per row of ``page_id``, ``url``, ``date``, ``http_head`` and ``payload`` into a new folder.
 
     Of the captures of one payload of at least ``min_revisit_bytes``, that with the largest id is the response and the
     others revisit it. A null id is the smallest, and ties go to the later date, then the larger URL. Rows that agree in
     all of these are the same capture, written as often as it is given. A null id or URL leaves its header out, and line
-    breaks in a URL are percent-encoded. No rows give a folder without records.
+    breaks in a URL are percent-encoded. No rows give a folder without records. An archive has at most
+    ``archive_bytes``, unless it holds a record that alone takes more than an eighth of that when compressed.
     """
     payload = F.coalesce("payload", F.lit(b""))
     captures = captures.select("page_id", "url", "date", "http_head", payload.alias("payload"))
@@ -74,8 +80,9 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
     revisits = materialize(revisits.select("record_id", "original").distinct())
 
     records = captures.join(revisits, "record_id", "left").select(_record().alias("record"))
-    members = records.mapInArrow(_compress, "member binary").select(F.col("member").cast("string"))
-    members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=RECORDS_PER_ARCHIVE).text(folder)
+    runs = records.mapInArrow(partial(_compress, archive_bytes // RUNS_PER_ARCHIVE), "run binary")
+    writer = runs.select(F.col("run").cast("string")).write
+    writer.options(lineSep="\0", compression="none", maxRecordsPerFile=RUNS_PER_ARCHIVE).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,15 +180,22 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), _CONV_DIGITS, _BASE32_DIGITS)
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gzip members without their last byte, a zero, which the text writer puts back as its line separator.
+def _compress(run_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of gzip members without their last byte, a zero, which the text writer puts back as its line separator.
 
     That byte is the highest of the record's size. From 16 MiB on it is not zero, and an empty member follows.
     """
-    for batch in batches:
-        members = (gzip.compress(record.as_py(), COMPRESSION_LEVEL, mtime=0) for record in batch["record"])
-        ending_in_zero = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
-        yield pa.record_batch({"member": pa.array([member[:-1] for member in ending_in_zero], pa.binary())})
+    run = bytearray()
+    for record in (record for batch in batches for record in batch["record"]):
+        member = gzip.compress(record.as_py(), COMPRESSION_LEVEL, mtime=0)
+        if member[-1]:
+            member += gzip.compress(b"", mtime=0)
+        if run and len(run) + len(member) > run_bytes:
+            yield pa.record_batch({"run": [bytes(run[:-1])]})
+            run.clear()
+        run += member
+    if run:
+        yield pa.record_batch({"run": [bytes(run[:-1])]})
 
 
 def _frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from reelkin.llm.warc import captures_of, read_archives, resolve_revisits, restore_captures, write_archives
 from reelkin.sources.tables import local_table
-from tests.llm.corpus import rows_of
+from tests.llm.corpus import prose, rows_of
 
 LARGE, SMALL = "é" * 500, "é" * 499 + "e"
 LOOKALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00" * 40
@@ -26,9 +26,9 @@ PAGES = [
 ]
 
 
-def archive(spark, folder, pages):
+def archive(spark, folder, pages, **options):
     table = local_table(spark, pages, "page_id long, url string, html string, payload string, digest string")
-    write_archives(captures_of(table, datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC)), str(folder))
+    write_archives(captures_of(table, datetime(2020, 1, 2, 3, 4, 5, tzinfo=UTC)), str(folder), **options)
     return read_archives(spark, str(folder))
 
 
@@ -48,6 +48,13 @@ def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path):
     assert rows_of(resolve_revisits(archive(spark, tmp_path / "out", PAGES)).drop("url")) == expected
 
 
+def test_archives_are_cut_by_size_between_records(spark, tmp_path):
+    pages = [(page_id, f"http://a.example/{page_id}", prose(page_id, page_id % 200)) for page_id in range(600)]
+    restored = restore_captures(archive(spark, tmp_path / "out", pages, archive_bytes=16_000))
+    assert rows_of(restored, "page_id", "payload") == Counter((page_id, html.encode()) for page_id, _, html in pages)
+    assert 8000 < max(part.stat().st_size for part in (tmp_path / "out").glob("part-*")) <= 16_000
+
+
 def test_each_record_is_a_gzip_member_in_the_standard_form(spark, tmp_path):
     archive(spark, tmp_path / "out", PAGES[:2])
     records = {}
