@@ -6,7 +6,8 @@
 3. Tasks verify the exact multiset overlap within blocks of bounded size, and emit a spanning forest, never pairs.
 4. A crowded cell has many blocks, tied together by its most central texts. Texts that this leaves outside the cell's
    largest class are then verified against the whole cell, block by block, unless too much of them occurs nowhere else
-   in it. No bucket is capped and no candidate is skipped.
+   in it. Large classes are spared each other where a bound on their overlap rules out a link. No bucket is capped and
+   no candidate is skipped.
 5. Classes are the connected components of the verified links.
 """
 
@@ -177,14 +178,12 @@ def _links_across_blocks(
     hopeful = hopeful.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hopeful = materialize(hopeful.select("cell", "node", "component", "size", "bag"))
 
-    loads = hopeful.groupBy("cell", "component").agg(_load(settings).alias("load"))
-    layout = loads.groupBy("cell").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / settings.block_shingles).alias("n_outside"),
-        F.ceil(F.max("load") / settings.block_shingles).alias("n_inside"),
+    hopeful = _with_insiders(hopeful, hot_cells, settings)
+    inside = F.col("inside")
+    layout = hopeful.groupBy("cell").agg(
+        _blocks_needed(settings, ~inside).alias("n_outside"), _blocks_needed(settings, inside).alias("n_inside")
     )
-    # Blocks outside the largest class are numbered first. They meet every block; the others meet only them.
-    inside = F.col("component") == F.col("largest")
+    # The blocks of outsiders are numbered first. They meet every block; the others meet only them.
     block = F.when(inside, F.col("n_outside") + _block_among("n_inside")).otherwise(_block_among("n_outside"))
     partners = indices(F.col("n_outside") + F.when(inside, 0).otherwise(F.col("n_inside")))
     meetings = (
@@ -195,6 +194,47 @@ def _links_across_blocks(
     return _verify(meetings, ["cell", "low", "high"], "component", settings.threshold)
 
 
+def _with_insiders(texts: DataFrame, hot_cells: dict[int, int], settings: DedupSettings) -> DataFrame:
+    """Mark texts as ``inside`` such that no two of a cell can give a new link.
+
+    Those are its largest class, and the texts of any family, a class of more than a block, that reach no other family.
+    """
+    loads = texts.groupBy("cell", "component").agg(_load(settings).alias("load"))
+    is_family = F.col("load") > settings.block_shingles
+    cells = loads.groupBy("cell").agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"), F.count_if(is_family).alias("n_families")
+    )
+    cells, measured = materialize_measured(cells, contested=F.count_if(F.col("n_families") > 1))
+    marked = salted_join(texts, cells, ["cell"], hot_keys=hot_cells).withColumn("inside", F.expr("component = largest"))
+    if not measured["contested"]:
+        return marked
+    families = loads.where(is_family).join(cells.where("n_families > 1"), "cell", "left_semi")
+    apart = _out_of_reach(materialize(salted_join(texts, families, ["cell", "component"])), settings.threshold)
+    marked = marked.join(apart.withColumn("apart", F.lit(True)), ["cell", "node"], "left")
+    return marked.withColumn("inside", F.expr("inside OR apart IS NOT NULL"))
+
+
+def _out_of_reach(texts: DataFrame, threshold: float) -> DataFrame:
+    """``cell`` and ``node`` of the texts that cannot be similar to one of another component, found by counting alone.
+
+    The overlap of such a pair is at most the text's shingles that cross components. Their union is at least the text
+    plus the other's shingles that do not.
+    """
+    keys = ["cell", "shingle"]
+    entries = texts.select("cell", "node", "component", "size", F.explode("bag").alias("shingle"))
+    crossing = entries.groupBy(*keys).agg(F.expr("min(component) < max(component) crosses"), F.count("*").alias("n"))
+    crossing = materialize(crossing.where("crosses"))
+    held = salted_join(entries, crossing, keys, hot_keys=find_hot_keys(crossing, keys, weight="n"))
+    counts = texts.drop("bag").join(held.groupBy("cell", "node").count(), ["cell", "node"], "left")
+    counts = materialize(counts.withColumn("n_crossing", F.coalesce("count", F.lit(0))))
+
+    fewest = counts.groupBy("cell", "component").agg(F.expr("min(size - n_crossing) AS n_own"))
+    closest = top_per_group(fewest, ["cell"], ["n_own", "component"], 2).groupBy("cell")
+    closest = closest.agg(F.min(F.struct("n_own", "component")).alias("best"), F.max("n_own").alias("runner_up"))
+    bound = F.expr("n_crossing / (size + IF(component = best.component, runner_up, best.n_own))")
+    return materialize(salted_join(counts, closest, ["cell"]).where(bound < threshold).select("cell", "node"))
+
+
 def _verify(members: DataFrame, block: list[str], label: str, threshold: float) -> DataFrame:
     """Edges that connect the labels of all similar bags within each block; fewer than the block has labels."""
 
@@ -225,13 +265,14 @@ def _similarities(bags: pa.ListArray) -> np.ndarray:
     return overlaps / (sizes[:, None] + sizes - overlaps)
 
 
-def _load(settings: DedupSettings) -> Column:
+def _load(settings: DedupSettings, counted: Column | bool = True) -> Column:
     """The room that texts take in blocks. A short one is charged enough to bound the number of texts too."""
-    return F.sum(F.greatest("size", F.lit(settings.block_shingles // settings.block_texts)))
+    room = F.greatest("size", F.lit(settings.block_shingles // settings.block_texts))
+    return F.sum(F.when(F.lit(counted), room).otherwise(0))
 
 
-def _blocks_needed(settings: DedupSettings) -> Column:
-    return F.ceil(_load(settings) / settings.block_shingles)
+def _blocks_needed(settings: DedupSettings, counted: Column | bool = True) -> Column:
+    return F.ceil(_load(settings, counted) / settings.block_shingles)
 
 
 def _block_among(n_blocks: str) -> Column:

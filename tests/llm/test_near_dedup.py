@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelkin.llm import near_dedup
 from reelkin.llm.bag_minhash import Bags, signatures
 from reelkin.llm.batches import mix
 from reelkin.llm.near_dedup import DedupSettings, drop_near_duplicates, duplicate_classes
+from reelkin.sources.tables import local_table
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, edited, folded_words, prose, rows_of
 
 
@@ -88,6 +90,27 @@ def test_classes_equal_those_of_all_pairs_whatever_the_size_of_blocks(spark, set
     assert rows_of(duplicate_classes(documents(spark, rows), settings)) == classes_by_all_pairs(rows)
 
 
+def test_large_families_meet_only_through_the_texts_that_could_link_them(spark, monkeypatch):
+    def member(family: int, node: int, n_own: int):
+        return 0, node, 100 + n_own, [*range(100), *range(1000 * family, 1000 * family + n_own)]
+
+    # Bags of different families have a similarity of 100 / 140, but for one pair that has exactly 100 / 125.
+    rows = [member(family, 100 * family + place, 20) for family in (1, 2, 3) for place in range(40)]
+    rows += [member(1, 199, 12), member(2, 299, 13)]
+    crowded = local_table(spark, rows, "cell long, node long, size long, bag array<long>")
+    components = crowded.selectExpr("node", "node div 100 AS component")
+    verify, shipped = near_dedup._verify, []
+
+    def counting(members, *arguments):
+        shipped.append(members.count())
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    links = near_dedup._links_across_blocks(crowded, components, {}, DedupSettings(block_shingles=700, block_texts=6))
+    assert set(map(tuple, links.collect())) == {(2, 1)}
+    assert sum(shipped) < 2 * len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = documents(spark, [*ODD_ROWS, (30, edited(prose(4), 1, 0)), (-1, prose(2))])
     kept = drop_near_duplicates(docs)
