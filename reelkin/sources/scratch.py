@@ -43,11 +43,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.verbatim(path))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, path: str | None = None, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and evaluate named aggregates over them in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return table, observation.get
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return materialize(observed, path), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
