@@ -99,6 +99,13 @@ def test_ward_on_a_line(spark):
     assert by_key(hierarchy.cut_tree(tree, table.rows, "vec_id", 3), "vec_id", "cluster") == {0: 0, 1: 0, 2: 1, 3: 2}
 
 
+def test_ward_frees_the_groups_of_earlier_passes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ward, "scratch_folder", lambda *_: str(tmp_path))
+    tree = ward.merge_tree(dense_table(spark, np.random.default_rng(7).normal(size=(24, 2))))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert sorted(row.absorbed_id for row in tree.collect()) == list(range(1, 24))
+
+
 @pytest.mark.parametrize("data", ["flags", "grid"])
 def test_ward_over_many_cells_and_tiles_breaks_ties_by_name(spark, monkeypatch, data):
     monkeypatch.setattr(ward, "CELL_GROUPS", 40)
@@ -135,15 +142,14 @@ def test_approximate_ward_nests_and_stays_close(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("unit", [True, False])
-@pytest.mark.parametrize("method", ["tiles", "subsets"])
+@pytest.mark.parametrize("method", ["tiles", "subsets", "both"])
 def test_silhouettes_of_flag_sets(spark, monkeypatch, method, unit):
     monkeypatch.setattr(bitmaps, "_MAX_BLOCK_ROWS", 70)
-    if method == "subsets":
-        monkeypatch.setattr(silhouette, "MAX_SETS_IN_TILES", 0)
+    if method == "both":
         monkeypatch.setattr(silhouette, "MAX_COUNTED_SIZE", 5)
     sets = sorted_sets(200, seed=5)
     labels = [99, *(len(flags) % 3 - (number % 7 == 0) for number, flags in enumerate(list(sets.values())[1:]))]
-    scores = silhouette.silhouettes(flag_table(spark, sets, cluster=labels).scaled(unit))
+    scores = silhouette.silhouettes(flag_table(spark, sets, cluster=labels).scaled(unit), pairwise=method == "tiles")
     expected = brute_force.silhouettes(brute_force.flag_matrix(sets.values(), unit), labels)
     assert in_key_order(scores, "silhouette") == pytest.approx(expected, abs=1e-10)
 
