@@ -48,8 +48,10 @@ class SearchableItems(VectorTable):
         if isinstance(items, cls) and items.depth >= depth and by_owner == ("owner" in items.listed.columns):
             return items
         candidates = items.rows.select(F.col(items.key).alias("id"), "vector", *(["owner"] if by_owner else []))
+        # The hash comes first, so that sorting rarely has to compare whole arrays.
+        first = shortlist(candidates.withColumn("hash", F.xxhash64("vector")), ["hash", "vector"], ["id"], depth)
         listed, measured = materialize_measured(
-            shortlist(candidates, "vector", ["id"], depth), count=F.count("*"), sizes=F.collect_set(F.size("vector"))
+            first.drop("hash"), count=F.count("*"), sizes=F.collect_set(F.size("vector"))
         )
         folder = scratch_folder(listed.sparkSession, "subsets")
         return cls(items.rows, items.key, items.space, depth, listed, index_folder=folder, **measured)
@@ -113,14 +115,12 @@ class Search:
         return merge_lists(found, lists, lambda hits: F.slice(F.sort_array(hits), 1, F.col("need")))
 
 
-def shortlist(items: DataFrame, group: str, order: Order, need: int) -> DataFrame:
+def shortlist(items: DataFrame, keys: Sequence[str], order: Order, need: int) -> DataFrame:
     """Enough of each group's first items that ``need`` remain whichever owner is left out."""
-    # The hash comes first, so that sorting rarely has to compare whole arrays.
-    items, keys = items.withColumn("hash", F.xxhash64(group)), ["hash", group]
     if "owner" in items.columns:
         items = top_per_group(items, [*keys, "owner"], order, need).drop("rank")
         need *= 2
-    return top_per_group(items, keys, order, need).drop("rank", "hash")
+    return top_per_group(items, keys, order, need).drop("rank")
 
 
 def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table, items: pa.Table) -> pa.Table:

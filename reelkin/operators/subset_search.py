@@ -11,7 +11,7 @@ from math import inf
 from uuid import uuid4
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import constant
@@ -69,39 +69,44 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     def saved_index() -> DataFrame:
         if budget not in search.prepared.subset_indexes:
             entries = with_subsets(search.items).selectExpr("subset", "length(text) AS size", "id", *owner)
-            first = shortlist(entries, "subset", ["size", "id"], listed).groupBy("subset")
+            first = shortlist(entries, ["subset"], ["size", "id"], listed).groupBy("subset")
             lists = first.agg(F.sort_array(F.collect_list(F.struct("size", "id", *owner))).alias("entries"))
             path = files.child(search.prepared.index_folder, uuid4().hex)
             search.prepared.subset_indexes[budget] = materialize(lists, path)
         return search.prepared.subset_indexes[budget]
 
+    def score(shared: Column) -> Column:
+        counts = [count.cast("double") for count in (shared, F.length("text"), F.col("size"))]
+        scores = {name: metric.score(*counts, search.space.width) for name, metric in search.metrics.items()}
+        return F.coalesce(*(F.when(F.col("metric") == name, value) for name, value in scores.items()))
+
+    ceilings = {
+        name: {size: _best_unseen(search, metric, size, droppable) for size in probe_sizes}
+        for name, metric in search.metrics.items()
+    }
+    ceiling = constant(ceilings, "map<string, map<string, double>>")[F.col("metric")][F.size("vector").cast("string")]
+
     listed, probe = min(search.prepared.depth, MAX_INDEXED_NEED), ["text", "metric", *owner, "need"]
-    wanted = with_subsets(probes.where(f"need <= {listed}")).select(*probe, "subset")
+    wanted = with_subsets(probes.where(f"need <= {listed}").withColumn("ceiling", ceiling))
+    wanted = wanted.select(*probe, "ceiling", "subset")
     index, lookups = side_by_side(spark, [saved_index, partial(materialize, wanted)])
     usable = "filter(entries, entry -> entry.owner <> owner)" if owner else "entries"
     pairs = (
         salted_join(lookups, index.hint("merge"), ["subset"])
-        .withColumn("entry", F.expr(f"explode(slice({usable}, 1, need))"))
-        .groupBy(*probe, "entry.id", "entry.size")
-        .agg(F.max(F.length("subset")).alias("shared"))
+        .select(*probe, "ceiling", "subset", F.expr(f"explode(slice({usable}, 1, need)) AS entry"))
+        .select(*probe, "ceiling", "entry.id", "entry.size", F.length("subset").alias("shared"))
+        # A hit that does not beat every unseen item is in no proven list, so it need not be shuffled.
+        .where(score(F.col("shared")) > F.col("ceiling"))
+        .groupBy(*probe, "id", "size")
+        .agg(F.max("shared").alias("shared"))
     )
-    counts = [count.cast("double") for count in (F.col("shared"), F.length("text"), F.col("size"))]
-    scores = {name: metric.score(*counts, search.space.width) for name, metric in search.metrics.items()}
-    score = F.coalesce(*(F.when(F.col("metric") == name, value) for name, value in scores.items()))
     found = (
-        pairs.withColumn("score", score)
-        .where("score IS NOT NULL")
+        pairs.withColumn("score", score(F.col("shared")))
         .groupBy(*probe)
         .agg(F.expr("slice(sort_array(collect_list(struct(0 - score AS level, id, score))), 1, need) AS hits"))
     )
-
-    ceilings = {
-        name: {size: _best_unseen(search, metric, size, droppable) for size in probe_sizes}
-        for name, metric in search.metrics.items()
-    }
-    ceiling = constant(ceilings, "map<string, map<string, double>>")[F.col("metric")][F.size("vector").cast("string")]
     answered = probes.withColumn("text", spelling("vector", search.space)).join(found, probe, "left").drop("text")
-    return answered.withColumn("proven", F.coalesce(F.expr("get(hits, need - 1).score") > ceiling, F.lit(False)))
+    return answered.withColumn("proven", F.expr("size(hits) <=> need"))
 
 
 def _best_unseen(search: Search, metric: SetMetric, size: int, droppable: list[int]) -> float:
