@@ -10,6 +10,7 @@ from reelkin.functions.literals import sql_name, sql_text
 from reelkin.operators.catalog import LIST_COLUMNS, NUMERIC_COLUMNS
 from reelkin.operators.ranking import number_rows, top_rows
 from reelkin.operators.tokens import stack_lists, top_tokens
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import local_table
 
 PREVIEW_ROWS = 3
@@ -55,7 +56,8 @@ def most_missing(table: DataFrame, n: int = MOST_MISSING) -> DataFrame:
 def describe(table: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact interpolated quartiles of each column, overall or per group.
 
-    All of them are read off a histogram, so only distinct values are sorted, however many rows a group has.
+    All of them are read off a histogram, so only distinct values are sorted, however many rows a group has. No task
+    takes all values of a group.
     """
     keys = [*by, "measure"]
     values = table.unpivot(list(by), list(columns), "measure", "value")
@@ -64,14 +66,7 @@ def describe(table: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, by: Seq
     if not by:
         every_measure = local_table(table.sparkSession, [(name, 0) for name in columns], "measure string, n bigint")
         histogram = histogram.unionByName(every_measure, allowMissingColumns=True)
-    group = Window.partitionBy(*keys)
-    placed = histogram.withColumns(
-        {
-            "reached": F.sum("n").over(group.orderBy("value")),
-            "n_values": F.sum("n").over(group),
-            "mean": F.try_divide(F.expr("sum(n * CAST(value AS DOUBLE))").over(group), F.sum("n").over(group)),
-        }
-    )
+    placed = _with_running_counts(histogram, keys)
     return placed.groupBy(*keys, "n_values", "mean").agg(
         F.expr("sqrt(try_divide(sum(n * pow(value - mean, 2)), n_values - 1)) AS std"),
         F.min("value").alias("min_value"),
@@ -111,6 +106,27 @@ def catalog_report(catalog: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sections).toDF("section", "item", "stat", "value")
 
 
+def _with_running_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the count ``reached`` at each value of a group, and the group's ``n_values`` and ``mean``.
+
+    The sorted histogram is cut into stretches. Each counts for itself, and only their totals meet in one task.
+    """
+    ordered = histogram.orderBy(*keys, "value").withColumn("stretch", F.spark_partition_id())
+    ordered = materialize(ordered.select(F.struct(*keys).alias("key"), "stretch", "value", "n"))
+    totals = ordered.groupBy("key", "stretch").agg(F.sum("n").alias("n"), F.expr("sum(n * double(value)) AS total"))
+    group = Window.partitionBy("key")
+    totals = totals.select(
+        "key",
+        "stretch",
+        (F.sum("n").over(group.orderBy("stretch")) - F.col("n")).alias("before"),
+        F.sum("n").over(group).alias("n_values"),
+        F.try_divide(F.sum("total").over(group), F.sum("n").over(group)).alias("mean"),
+    )
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("key", "stretch").orderBy("value"))
+    joined = ordered.join(totals, ["key", "stretch"])
+    return joined.select("key.*", "value", "n", "n_values", "mean", reached.alias("reached"))
+
+
 def _quantile(share: float) -> Column:
     """The value at zero-based position ``share * (n - 1)``, interpolated between the two values beside it."""
     position = f"{share} * (n_values - 1)"

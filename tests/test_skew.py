@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelkin.operators import components, skew
+from reelkin.operators import components, profiling, skew
 from reelkin.operators.ranking import collect_at_most, number_rows, seeded_sample, top_per_group
 from reelkin.queries import inputs
 from reelkin.sources.tables import local_table
@@ -64,6 +65,17 @@ def test_rows_are_numbered_across_ranges(facts, plain_shuffles):
     assert number_rows(thirds, ["id"], within="key").where("position = id DIV 3 + 1").count() == 30_000
 
 
+def test_quartiles_are_exact_across_stretches(facts, plain_shuffles):
+    table = facts.selectExpr("IF(key = 0, NULL, id % 2) AS source", "id * id % 9973 AS x")
+    values = table.toPandas().fillna(-1)
+    summary = profiling.describe(table, ["x"], ["source"]).fillna(-1, "source").collect()
+    assert sorted(row.source for row in summary) == [-1, 0, 1]
+    for row in summary:
+        own = values.x[values.source == row.source]
+        expected = [len(own), own.mean(), own.std(), *np.percentile(own, [0, 25, 50, 75, 100])]
+        assert list(row)[2:] == pytest.approx(expected)
+
+
 def test_a_sample_is_exact_uniform_and_repeatable(facts):
     drawn = seeded_sample(facts, "id").collect()
     assert len(set(drawn)) == 5000
