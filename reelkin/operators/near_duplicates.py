@@ -88,8 +88,7 @@ def _join_on_subsets(groups: DataFrame, space: FlagSpace, least: Fraction) -> Da
         "subset", "a AS b", "b AS a", "name AS other", "weight AS other_weight", "text AS other_text"
     )
     return (
-        offers.where("a <= b")
-        .join(larger.hint("merge"), ["subset", "a", "b"])
+        salted_join(offers.where("a <= b"), larger.hint("merge"), ["subset", "a", "b"])
         # A pair is kept once, at the subset that is all they share.
         .where("(a < b OR name < other) AND a - length(translate(text, other_text, '')) = shared")
         .select("name", "weight", "other", "other_weight", "shared", "a", "b")
