@@ -16,9 +16,12 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
     return labels.where("cluster IS NOT NULL").groupBy("title_id").agg(F.min("cluster").alias("cluster"))
 
 
-def attach_labels(titles: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``cluster`` to titles without ever multiplying one. ``how="inner"`` drops the unlabelled ones."""
-    return titles.join(resolve_labels(labels), "title_id", how)
+def attach_labels(titles: DataFrame, labels: DataFrame, how: str = "left", resolved: bool = False) -> DataFrame:
+    """Add ``cluster`` to titles without ever multiplying one. ``how="inner"`` drops the unlabelled ones.
+
+    ``resolved`` promises one non-null label per title, as a fit gives, and spares grouping them.
+    """
+    return titles.join(labels if resolved else resolve_labels(labels), "title_id", how)
 
 
 def with_cluster_size(labels: DataFrame, k: int) -> DataFrame:
@@ -28,9 +31,9 @@ def with_cluster_size(labels: DataFrame, k: int) -> DataFrame:
     return labels.withColumn("cluster_size", sizes[F.col("cluster")])
 
 
-def require_labels(titles: DataFrame, labels: DataFrame) -> None:
+def require_labels(titles: DataFrame, labels: DataFrame, resolved: bool = False) -> None:
     """Raise ``ValueError`` if any title lacks a label."""
-    unlabelled = titles.join(resolve_labels(labels), "title_id", "left_anti")
+    unlabelled = attach_labels(titles, labels, "left_anti", resolved)
     count, example = unlabelled.agg(F.count("*"), F.min("title_id")).first()
     if count:
         raise ValueError(f"{count} titles lack a label, such as {example}")
