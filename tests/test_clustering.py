@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reelkin.functions import bitmaps, spaces
-from reelkin.operators import hierarchy, kmeans, silhouette, ward
+from reelkin.operators import hierarchy, kmeans, silhouette, skew, ward
 from reelkin.operators.clustering import fit_clusters, warm_start
 from reelkin.operators.labels import adjusted_rand_index, align_labels
 from reelkin.plans import ward_tree
@@ -122,6 +122,14 @@ def test_ward_over_many_cells_and_tiles_breaks_ties_by_name(spark, monkeypatch,
     assert {row.absorbed_id: tuple(row)[1:] for row in ward.merge_tree(table).collect()} == expected
 
 
+def test_ward_spreads_the_followers_of_one_partner(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    matrix = np.vstack([np.zeros(6), np.diag(np.arange(10.0, 16))])
+    merges = brute_force.ward_merges(matrix)
+    expected = {absorbed: (kept, size, pytest.approx(cost)) for absorbed, kept, size, cost in merges}
+    assert {row[0]: tuple(row)[1:] for row in ward.merge_tree(dense_table(spark, matrix)).collect()} == expected
+
+
 def test_ward_splits_equal_vectors_only_when_it_must(spark):
     matrix = np.array([[1.0], [0], [1], [0], [0], [1], [1]])
     labels = hierarchy.ward_labels(dense_table(spark, matrix), 5)
@@ -154,6 +162,14 @@ def test_silhouettes_of_flag_sets(spark, monkeypatch, method, unit):
     assert in_key_order(scores, "silhouette") == pytest.approx(expected, abs=1e-10)
 
 
+def test_silhouettes_with_many_scattered_cluster_numbers(spark):
+    sets = sorted_sets(200, seed=8)
+    labels = [-(2**31), 2**31 - 1, *(number % 60 * 5 - 100 for number in range(len(sets) - 2))]
+    scores = silhouette.silhouettes(flag_table(spark, sets, cluster=labels).scaled())
+    expected = brute_force.silhouettes(brute_force.flag_matrix(sets.values()), labels)
+    assert in_key_order(scores, "silhouette") == pytest.approx(expected, abs=1e-10)
+
+
 @pytest.mark.parametrize(
     "points, labels, mean",
     [
