@@ -42,10 +42,10 @@ Arrays = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """N-grams of two or more words are stored from ``min_count`` occurrences on; single words always."""
+    """By default every n-gram is stored. A higher ``min_count`` leaves out rarer ones of two or more words."""
 
     order: int = 2
-    min_count: int = 2
+    min_count: int = 1
     code: LogFrequencyCode = LogFrequencyCode()
 
     def __post_init__(self):

@@ -95,6 +95,15 @@ def test_a_fine_filter_gives_the_scores_of_exact_counts(spark, order, min_count)
     assert scored == [pytest.approx(row, abs=0.003 * row[1]) for row in expected]
 
 
+def test_by_default_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    model = NgramModel.fit(documents(spark, [(1, "a b"), (2, "c d")]))
+    seen, unseen = sorted(model.score(documents(spark, [(1, "a b"), (2, "a d")])).collect())
+    probability = witten_bell(["a b", "c d"], 2, 1)
+    assert seen.score > unseen.score
+    exact_gain = log10(probability(["a"], "b") / probability(["a"], "d"))
+    assert seen.score - unseen.score == pytest.approx(exact_gain)
+
+
 def test_the_smoothed_probabilities_sum_to_one():
     texts = [text for _, text in TRAINING]
     vocabulary = {token for text in texts for token in tokens(text)} | {"unseen"}
