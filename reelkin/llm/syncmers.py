@@ -19,9 +19,9 @@ _WIDTH = 4
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The defaults choose 6% of the k-mers and detect every shared passage of 71 code points."""
+    """The defaults choose 22% of the k-mers and detect every shared passage of 23 code points."""
 
-    k: int = 40
+    k: int = 16
     s: int = 8
 
     def __post_init__(self):

@@ -33,7 +33,7 @@ def compare(spark, text: str, other: str):
     )
 
 
-@pytest.mark.parametrize(("k", "s"), [(40, 8), (12, 3), (2, 1)])
+@pytest.mark.parametrize(("k", "s"), [(40, 8), (16, 8), (12, 3), (2, 1)])
 def test_anchors_are_exactly_the_closed_syncmers(spark, k, s):
     rows = [*ODD_ROWS, *((100 + n, ("😀é" + prose(n))[:n]) for n in range(90))]
     found = fingerprint_documents(documents(spark, rows), Syncmers(k, s))
@@ -42,14 +42,15 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, k, s):
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
 
 
-def test_splicing_fingerprints_equals_fingerprinting_the_spliced_text(spark):
-    lengths = (0, 1, 39, 40, 41, 55, 70, 80, 81, 82, 300)
+@pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(40, 8)])
+def test_splicing_fingerprints_equals_fingerprinting_the_spliced_text(spark, syncmers):
+    lengths = (0, 1, 15, 16, 17, 22, 32, 33, 34, 39, 40, 41, 55, 70, 80, 81, 82, 300)
     rows = [
         (head, tail, head[:kept] + tail[:taken], min(kept, len(head)))
         for seed, (kept, taken) in enumerate(product(lengths, repeat=2))
         for head, tail in [(prose(seed), "😀" + prose(999)), (prose(seed)[:kept], prose(998)[:taken]), ("a" * 99,) * 2]
     ]
-    table, syncmers = local_table(spark, rows, "head string, tail string, text string, seam int"), Syncmers()
+    table = local_table(spark, rows, "head string, tail string, text string, seam int")
     spliced = syncmers.spliced(F.col("text"), F.col("seam"), syncmers.anchors("head"), syncmers.anchors("tail"))
     assert all(row[0] == row[1] for row in table.select(spliced, syncmers.anchors("text")).collect())
 
