@@ -84,15 +84,16 @@ class SecretModel:
         return F.transform(F.sort_array(ranked), lambda span: span.dropFields("rank"))
 
 
-def bootstrap_samples(docs: DataFrame, max_documents: int = 1000, per_document: int = 24) -> DataFrame:
+def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most ``max_documents`` ids drawn by their hashes.
 
-    Ordinary identifiers are runs of the corpus's own words, joined in the usual styles of programs and paths. Random
-    strings are digests of the same words, written in the usual alphabets of keys.
+    Each drawn text is used whole, in runs of three words; its last run may be shorter. Ordinary identifiers are these
+    runs, joined in the usual styles of programs and paths. Random strings are digests of the same words, written in the
+    usual alphabets of keys.
     """
     chosen = first_rows(docs.select("doc_id").distinct(), [F.xxhash64("doc_id"), "doc_id"], max_documents)
     words = matches(F.lower("text"), "[a-z]+")
-    phrases = let(words, lambda own: F.transform(_phrase_starts(own, per_document), lambda at: F.slice(own, at, 3)))
+    phrases = let(words, lambda own: F.transform(_phrase_starts(own), lambda at: F.slice(own, at, 3)))
     texts = texts_of(docs).join(F.broadcast(chosen), "doc_id", "left_semi")
     seeded = texts.select("doc_id", F.explode(phrases).alias("words"))
     seeded = seeded.withColumn("digest", F.sha2(F.concat_ws(" ", "doc_id", "words"), 256))
@@ -162,8 +163,8 @@ def _ranked(spans: Column, rank: int) -> Column:
     return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), *marks, span["end"].alias("end")))
 
 
-def _phrase_starts(words: Column, limit: int) -> Column:
-    return F.transform(indices(F.least(F.size(words) / 3, F.lit(limit)).cast("int")), lambda index: 3 * index + 1)
+def _phrase_starts(words: Column) -> Column:
+    return F.transform(indices(F.ceil(F.size(words) / 3).cast("int")), lambda index: 3 * index + 1)
 
 
 def _steps(token: Column) -> Column:

@@ -83,6 +83,13 @@ def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark, model
     assert rows_of(redacted, "doc_id", "text") == Counter(expected)
 
 
+@pytest.mark.parametrize("n_words", [1, 74, 600])
+def test_samples_cover_every_word_of_a_drawn_document(spark, n_words):
+    text = prose(5, n_words)
+    samples = {row.sample for row in bootstrap_samples(documents(spark, [(1, text)])).where("NOT is_secret").collect()}
+    assert {"_".join(text.split()[at : at + 3]) for at in range(0, n_words, 3)} <= samples
+
+
 def test_without_samples_only_the_patterns_apply(spark):
     rows = [(None, True), ("abc", None), ("", False), ("é", True)]
     useless = local_table(spark, rows, "sample string, is_secret boolean")
