@@ -96,6 +96,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     phrases = let(words, lambda own: F.transform(_phrase_starts(own), lambda at: F.slice(own, at, 3)))
     texts = texts_of(docs).join(F.broadcast(chosen), "doc_id", "left_semi")
     seeded = texts.select("doc_id", F.explode(phrases).alias("words"))
+    # The drawn texts may all lie in one split, and each phrase becomes many samples.
+    seeded = seeded.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     seeded = seeded.withColumn("digest", F.sha2(F.concat_ws(" ", "doc_id", "words"), 256))
 
     snake, number = F.array_join("words", "_"), F.pmod(F.hash("digest"), 2100).cast("string")
