@@ -120,9 +120,21 @@ def likeness(anchors: Column, others: Column) -> Column:
 
 
 def fingerprint_text(anchors: Column) -> Column:
-    """A fingerprint written out as ``position:hash`` in hexadecimal, separated by spaces."""
-    spelled = F.transform(anchors, lambda anchor: F.concat_ws(":", F.hex(anchor["position"]), F.hex(anchor["hash"])))
-    return F.array_join(spelled, " ")
+    """A whole fingerprint written out as ``steps:hashes``, in under twelve characters for each anchor by default.
+
+    A step leads from one position to the next, starting at 0; it is one digit, or several in brackets. The hashes
+    follow as eight big-endian bytes each, in Base64.
+    """
+
+    def steps_to(positions: Column) -> Column:
+        return F.transform(positions, lambda position, at: position - F.coalesce(F.get(positions, at - 1), F.lit(0)))
+
+    def spelled(step: Column) -> Column:
+        return F.when(step < 10, step.cast("string")).otherwise(F.concat(F.lit("("), step.cast("string"), F.lit(")")))
+
+    steps = F.array_join(F.transform(let(anchors["position"], steps_to), spelled), "")
+    hashes = F.unhex(F.array_join(F.transform(anchors["hash"], lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    return F.concat(steps, F.lit(":"), F.replace(F.base64(hashes), F.lit("\r\n")))
 
 
 def _widened(text: Column) -> Column:

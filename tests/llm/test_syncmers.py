@@ -1,6 +1,8 @@
 import re
+import struct
+from base64 import b64decode
 from collections import Counter
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 import xxhash
@@ -55,6 +57,18 @@ def test_splicing_fingerprints_equals_fingerprinting_the_spliced_text(spark, syn
     assert all(row[0] == row[1] for row in table.select(spliced, syncmers.anchors("text")).collect())
 
 
+@pytest.mark.parametrize(("k", "characters"), [(16, 12), (40, 15)])
+def test_a_written_fingerprint_is_compact_and_keeps_every_anchor(spark, k, characters):
+    written = documents(spark, ODD_ROWS).select("text", fingerprint_text(Syncmers(k, 8).anchors("text")))
+    for text, fingerprint in written.collect():
+        expected = anchors_by_definition(text or "", k, 8)
+        assert len(fingerprint) <= characters * len(expected) + 3
+        steps, packed = fingerprint.split(":")
+        positions = accumulate(int(step.strip("()")) for step in re.findall(r"\(\d+\)|\d", steps))
+        hashes = struct.unpack(f">{len(expected)}q", b64decode(packed, validate=True))
+        assert tuple(zip(hashes, positions, strict=True)) == expected
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     text = prose(1, 900)
     assert compare(spark, text, text)[::2] == compare(spark, None, "")[::2] == (1, True)
