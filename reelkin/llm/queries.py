@@ -72,7 +72,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     docs = read_input(spark, data_dir, "documents")
-    return find_secrets(docs, SecretModel.fit(bootstrap_samples(docs))).select(
+    return find_secrets(docs, SecretModel.fit(bootstrap_samples(docs)), whole_matches=True).select(
         "doc_id",
         *(number_of(kind) for kind, *_ in PATTERNS),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),

@@ -75,9 +75,12 @@ class SecretModel:
         needed = F.greatest(F.lit(self.min_bits), self.min_bits_per_character * F.length(token))
         return token.rlike("[A-Za-z]") & (self.log_ratio(token) >= needed)
 
-    def spans(self, text: Column) -> Column:
-        """``kind``, ``start`` and ``end`` of every secret, by start and then kind. Spans of two kinds may overlap."""
-        found = [_pattern_spans(text, *rule) for _, *rule in PATTERNS]
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
+        """``kind``, ``start`` and ``end`` of every secret, by start and then kind. Spans of two kinds may overlap.
+
+        The span of an assignment is its value. With ``whole_matches`` it begins at the name that is assigned to.
+        """
+        found = [_pattern_spans(text, *rule, whole_matches) for _, *rule in PATTERNS]
         tokens = located_matches(text, f"(?<![{TOKEN_CHARACTERS}])[{TOKEN_CHARACTERS}]{{{self.min_length},}}")
         found.append(F.filter(tokens, lambda token: self.is_secret(token["value"])))
         ranked = F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found)))
@@ -125,12 +128,13 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     return seeded.select(F.inline(F.array(*labelled)))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """``doc_id`` and ``spans`` for every row, in code points with the end exclusive.
 
-    A null or empty text has no spans. Null and repeated ids are passed through.
+    A null or empty text has no spans. Null and repeated ids are passed through. With ``whole_matches``, the span of an
+    assignment covers its name as well as its value.
     """
-    return docs.select("doc_id", model.spans(or_empty("text")).alias("spans"))
+    return docs.select("doc_id", model.spans(or_empty("text"), whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, replacement: str = REDACTED) -> DataFrame:
@@ -156,8 +160,12 @@ def _redacted(spans: Column, replacement: str) -> Column:
     return F.when(F.size(spans) > 0, let(wide_text, without_spans)).otherwise(F.col("text"))
 
 
-def _pattern_spans(text: Column, pattern: str, group: int, min_length: int) -> Column:
-    return F.filter(located_matches(text, pattern, group), lambda span: span["end"] - span["start"] >= min_length)
+def _pattern_spans(text: Column, pattern: str, group: int, min_length: int, whole_matches: bool) -> Column:
+    def is_long_enough(span: Column) -> Column:
+        secret = F.regexp_extract(span["value"], pattern, group) if whole_matches and group else span["value"]
+        return F.length(secret) >= min_length
+
+    return F.filter(located_matches(text, pattern, 0 if whole_matches else group), is_long_enough)
 
 
 def _ranked(spans: Column, rank: int) -> Column:

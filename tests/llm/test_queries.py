@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on the generated tables."""
 
+from hashlib import sha256
 from zlib import crc32
 
 import pyarrow as pa
@@ -54,11 +55,20 @@ def test_near_duplicates_equal_those_of_all_pairs(spark, sample_dir):
 def test_secret_spans_keep_those_of_the_patterns(spark, sample_dir):
     found = {row.doc_id: row for row in queries.secret_spans(spark, sample_dir).collect()}
     for doc_id, text in texts_in(sample_dir):
-        expected = [":".join(map(str, span)) for span in pattern_spans(text)]
+        expected = [":".join(map(str, span)) for span in pattern_spans(text, group=0)]
         assert [span for span in found[doc_id].spans.split(",") if span and "random" not in span] == expected
         assert found[doc_id].n_assign + found[doc_id].n_access + found[doc_id].n_hex == len(expected)
 
 
+def test_secret_spans_cover_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'😀 Token = "{"ab12" * 6}" secret=short AKIA{"Z" * 16} passwd:abcdef'
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    (found,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (found.n_assign, found.n_access, found.n_hex) == (2, 1, 1)
+    assert found.base_sha256 == sha256(b"assign:2:35,hex:11:35,access:50:70,assign:71:84").hexdigest()
+
+
 def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
     judged = queries.quality_verdicts(spark, sample_dir).join(read_input(spark, sample_dir, "labels"), "doc_id")
     assert judged.where("n_words >= 50").agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] >= 0.97

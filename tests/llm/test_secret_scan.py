@@ -25,9 +25,9 @@ TRICKY = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span(group)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return tuple(sorted(found, key=lambda span: span[1]))
