@@ -162,6 +162,23 @@ def test_silhouettes_of_flag_sets(spark, monkeypatch, method, unit):
     assert in_key_order(scores, "silhouette") == pytest.approx(expected, abs=1e-10)
 
 
+def test_silhouettes_save_a_row_per_flag_and_not_per_subset(spark, monkeypatch):
+    saved, save = [], silhouette.materialize
+
+    def recorded_save(rows):
+        saved.append(save(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(silhouette, "materialize", recorded_save)
+    monkeypatch.setattr(silhouette, "ENDINGS_PER_BLOCK", 70)
+    sets = dict(sorted(random_sets(240, seed=3, largest=12).items()))
+    labels = [number % 3 for number in range(len(sets))]
+    scores = silhouette.silhouettes(flag_table(spark, sets, cluster=labels).scaled())
+    expected = brute_force.silhouettes(brute_force.flag_matrix(sets.values()), labels)
+    assert in_key_order(scores, "silhouette") == pytest.approx(expected, abs=1e-10)
+    assert max(table.count() for table in saved) <= sum(len(flags) + 1 for flags in sets.values())
+
+
 def test_silhouettes_with_many_scattered_cluster_numbers(spark):
     sets = sorted_sets(200, seed=8)
     labels = [-(2**31), 2**31 - 1, *(number % 60 * 5 - 100 for number in range(len(sets) - 2))]
