@@ -92,6 +92,21 @@ def test_a_large_request_is_served_apart_and_the_index_is_shared(spark, many_til
     assert list(items.subset_indexes.values()) == [index]
 
 
+def test_a_single_search_indexes_only_subsets_that_it_looks_up(spark, monkeypatch):
+    indexed, shortlist = [], subset_search.shortlist
+
+    def recorded_shortlist(entries, *arguments):
+        indexed.append(entries.select("subset").distinct().count())
+        return shortlist(entries, *arguments)
+
+    monkeypatch.setattr(subset_search, "shortlist", recorded_shortlist)
+    sets = random_sets(240, seed=2, width=10)
+    table, key = flag_table(spark, sets), next(key for key, flags in sets.items() if len(flags) == 4)
+    found = lists_of(neighbors_of(table.rows.where(f"title_id = '{key}'"), table, 4, include_self=True), "title_id")
+    assert found["cosine", key] == brute_force.nearest_sets(sets[key], sets, 4)
+    assert 0 < indexed[0] < 2**4
+
+
 @pytest.mark.parametrize("metric", SET_METRICS)
 @pytest.mark.parametrize("need", [1, 5, 500])
 def test_searching_rare_flags_first_loses_nothing(monkeypatch, metric, need):
