@@ -16,6 +16,7 @@ from reelkin.functions.hits import equal_runs
 from reelkin.functions.set_index import SetIndex
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace, Space, lists_of
+from reelkin.functions.subsets import flag_positions
 from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_costs
 from reelkin.operators.ranking import Order, top_per_group
 from reelkin.operators.tiles import Tiling, merge_lists
@@ -109,6 +110,8 @@ class Search:
         """The probes' columns, ``tile`` and the ``hits`` found in that tile."""
         hits = f"hits array<struct<level: double, id: {items.schema['id'].dataType.simpleString()}, score: double>>"
         schema = StructType([*probes.schema, *StructType.fromDDL(f"tile bigint, {hits}")])
+        if isinstance(self.space, FlagSpace):
+            items = items.withColumn("vector", flag_positions("vector", self.space))
         return tiling.scan(probes, items, partial(_search_tile, self.space, self.metrics), schema)
 
     def merge(self, partial_answers: DataFrame, lists: int) -> DataFrame:

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from reelkin.operators import hierarchy, tiles
-from tests.builders import dense_table
+from reelkin.operators import hierarchy, neighbors, tiles
+from tests.builders import dense_table, flag_table, random_sets
 
 
 class ScanReached(Exception):
@@ -33,3 +33,11 @@ def vectors(spark):
 def test_no_task_of_ward_holds_all_groups(first_scan, vectors):
     tiling, _ = first_scan(hierarchy.ward_labels, vectors, 2)
     assert tiling.item_blocks == tiling.probe_blocks == (2,)
+
+
+def test_flags_reach_a_search_tile_as_small_numbers(spark, first_scan):
+    sets = random_sets(20, seed=1)
+    table = flag_table(spark, sets)
+    _, items = first_scan(neighbors.neighbors_of, table.rows, table)
+    assert dict(items.dtypes)["vector"] == "array<smallint>"
+    assert {row.id: [table.space.names[place] for place in row.vector] for row in items.collect()} == sets
