@@ -19,7 +19,7 @@ from reelkin.functions.spaces import FlagSpace, Space, lists_of
 from reelkin.functions.subsets import flag_positions
 from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_costs
 from reelkin.operators.ranking import Order, top_per_group
-from reelkin.operators.tiles import Tiling, merge_lists
+from reelkin.operators.tiles import Tiling, merge_lists, square_block_rows
 from reelkin.operators.vectors import Groups, VectorTable
 from reelkin.sources.scratch import materialize_measured, scratch_folder
 
@@ -98,8 +98,10 @@ class Search:
         return isinstance(self.space, FlagSpace) and all(isinstance(each, SetMetric) for each in self.metrics.values())
 
     def tiling(self, cells: Sequence[tuple[int, int]]) -> Tiling:
-        block_rows = bitmap_block_rows(self.space) if self.is_on_sets else self.space.block_rows
-        return Tiling.plan(self.items.sparkSession, cells, block_rows)
+        spark = self.items.sparkSession
+        if self.is_on_sets:
+            return Tiling.plan(spark, cells, bitmap_block_rows(self.space))
+        return Tiling.plan(spark, cells, square_block_rows(spark, self.n_items, self.space.block_rows))
 
     def scan(self, probes: DataFrame, n_probes: int) -> DataFrame:
         """Exact answers for some of the probes, against all items."""

@@ -41,3 +41,8 @@ def test_flags_reach_a_search_tile_as_small_numbers(spark, first_scan):
     _, items = first_scan(neighbors.neighbors_of, table.rows, table)
     assert dict(items.dtypes)["vector"] == "array<smallint>"
     assert {row.id: [table.space.names[place] for place in row.vector] for row in items.collect()} == sets
+
+
+def test_no_task_of_a_dense_search_holds_all_items(first_scan, vectors):
+    tiling, _ = first_scan(neighbors.neighbors_of, vectors.rows, vectors)
+    assert tiling.item_blocks == tiling.probe_blocks == (2,)
