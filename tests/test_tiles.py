@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelkin.operators import hierarchy, neighbors, tiles
+from reelkin.operators import hierarchy, neighbors, silhouette, tiles
 from tests.builders import dense_table, flag_table, random_sets
 
 
@@ -46,3 +46,8 @@ def test_flags_reach_a_search_tile_as_small_numbers(spark, first_scan):
 def test_no_task_of_a_dense_search_holds_all_items(first_scan, vectors):
     tiling, _ = first_scan(neighbors.neighbors_of, vectors.rows, vectors)
     assert tiling.item_blocks == tiling.probe_blocks == (2,)
+
+
+def test_no_task_of_dense_silhouettes_holds_all_points(first_scan, vectors):
+    tiling, _ = first_scan(silhouette.silhouettes, vectors)
+    assert tiling.item_blocks == tiling.probe_blocks == (2,)
