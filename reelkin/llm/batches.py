@@ -76,6 +76,21 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
 
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive whole numbers as byte strings of so many numbers each: all first bytes, then all second ones, ...
+
+    The bytes that small numbers do not use become long runs of zeros, which a compressed shuffle hardly stores.
+    """
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.array([planes[:, a:b].tobytes() for a, b in pairwise([0, *np.cumsum(lengths)])], pa.binary())
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of one or more ``packed`` byte strings, in a row."""
+    planes = [np.frombuffer(own, np.uint8).reshape(np.dtype(dtype).itemsize, -1) for own in column.to_pylist()]
+    return np.concatenate(planes, axis=1).T.copy().view(dtype).ravel()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of the SplitMix64 generator."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -62,6 +62,10 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray, field: int) -> np.ndarray:
         """The estimated count of each key in a field; 0 for a key that is absent."""
+        return self._estimates[self.levels(keys, field)]
+
+    def levels(self, keys: np.ndarray, field: int) -> np.ndarray:
+        """The level of each key in a field, which is its place among the code's ``estimates``."""
         segments = segment_of(keys, len(self._sizes))
         levels = np.zeros(len(keys), np.intp)
         found = np.flatnonzero(self._sizes[segments])
@@ -73,7 +77,7 @@ class LogFrequencyFilter:
             present = np.flatnonzero(self._words[self._starts[segments] + places] & masks == masks)
             found, tags, segments = found[present], tags[present], segments[present]
             levels[found] = level
-        return self._estimates[levels]
+        return levels
 
 
 def segment_of(keys: np.ndarray, n_segments: int) -> np.ndarray:

@@ -7,20 +7,22 @@ Probabilities are smoothed by Witten-Bell interpolation, from the uniform distri
 ``mass`` adds up the counts of the stored n-grams that continue a context. ``escapes`` has one for each of them, plus
 the occurrences of those too rare to be stored, so the probabilities still sum to one before counts are quantised.
 
-N-grams travel as hashes, in one row of arrays per chunk of text and filter segment. They are added up before every
-shuffle and dealt by their own hash, so neither a frequent word nor a frequent context weighs on one task.
+N-grams travel as hashes, in one row of packed numbers per chunk of text and filter segment. They are added up before
+every shuffle and dealt by their own hash, so neither a frequent word nor a frequent context weighs on one task.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.batches import NO_CONTEXT, Tokens, as_lists, chunks, run_starts
+from reelkin.llm.batches import NO_CONTEXT, ROW_BYTES, Tokens, chunks, packed, run_starts, unpacked
 from reelkin.llm.bloom import LogFrequencyCode, LogFrequencyFilter, segment_of, tag_of
 from reelkin.llm.columns import texts_of
 from reelkin.sources.scratch import materialize, materialize_measured
@@ -34,7 +36,7 @@ TEXT_BYTES_PER_SEGMENT = 8 << 20
 
 # A larger filter stays a table, and the keys to be probed are sent to its segments in blocks of rows.
 MAX_BROADCAST_BYTES = 128 << 20
-ROWS_PER_BLOCK = 1024
+TEXT_BYTES_PER_BLOCK = 4 << 20
 
 Lookup = Callable[[np.ndarray, int], np.ndarray]
 Arrays = dict[str, np.ndarray]
@@ -146,40 +148,54 @@ class NgramModel:
         return texts.mapInArrow(score, schema)
 
     def _score_by_shuffle(self, texts: DataFrame, schema: str) -> DataFrame:
+        """A block sends out the tags of its keys in ascending order, so only their levels have to come back."""
         smoothing, settings, n_segments = self.smoothing, self.smoothing.settings, self.n_segments
+        estimates = settings.code.estimates()
+        level_type = np.min_scalar_type(len(estimates))
 
-        def ask(block: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                keys = np.unique(list(Tokens.of(chunk["text"]).ngrams(settings.order)))
-                rows = _by_segment(segment_of(keys, n_segments), keys=keys.view(np.int64))
-                yield rows.append_column("block", pa.repeat(block[0], len(rows)))
+        def ask(block: pa.Table) -> pa.Table:
+            keys = _distinct_keys(block, settings.order)
+            rows = pa.table(_by_segment(segment_of(keys, n_segments), tag=tag_of(keys)))
+            return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = None
             for batch in batches:
                 for start, stop in pairwise([*run_starts(batch["segment"].to_numpy()), len(batch)]):
                     asked = batch.slice(start, stop - start)
-                    if asked["bits"][0].is_valid:
-                        words = np.frombuffer(asked["bits"][0].as_py(), np.uint64)
-                        segment, asked = LogFrequencyFilter(settings.code, words, np.array([len(words)])), asked[1:]
-                    keys, lengths = _unsigned(asked["keys"].flatten()), asked["keys"].value_lengths().to_numpy()
-                    counts = {name: as_lists(segment.counts(keys, field), lengths) for field, name in enumerate(FIELDS)}
-                    yield pa.record_batch({"block": asked["block"], "keys": asked["keys"], **counts})
+                    if asked["segment"][0].as_py() != number:
+                        # A segment's bits come before its questions, unless it holds no n-gram.
+                        number, bits = asked["segment"][0].as_py(), asked["bits"][0].as_py()
+                        words = np.frombuffer(bits or b"", np.uint64)
+                        segment = LogFrequencyFilter(settings.code, words, np.array([len(words)]))
+                        asked = asked if bits is None else asked[1:]
+                    if not len(asked):
+                        continue
+                    keys = unpacked(asked["tag"], np.uint32).astype(np.uint64)
+                    ends = np.cumsum(pc.binary_length(asked["tag"]).to_numpy() // np.uint32().itemsize)
+                    levels = np.array([segment.levels(keys, field) for field in range(len(FIELDS))], level_type)
+                    found = [zlib.compress(levels[:, a:b].tobytes(), 1) for a, b in pairwise([0, *ends])]
+                    yield pa.record_batch({"block": asked["block"], "segment": asked["segment"], "levels": found})
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys, first = np.unique(_unsigned(answers["keys"].combine_chunks().flatten()), return_index=True)
-            counts = [answers[name].combine_chunks().flatten().to_numpy()[first] for name in FIELDS]
-            scored = smoothing.score(block.to_batches(), lambda own, field: counts[field][np.searchsorted(keys, own)])
-            return pa.Table.from_batches(scored)
-
-        blocks = materialize(texts.withColumn("block", F.expr(f"monotonically_increasing_id() div {ROWS_PER_BLOCK}")))
-        questions = blocks.groupBy("block").applyInArrow(ask, "segment long, keys array<long>, block long")
-        every_segment = texts.sparkSession.range(n_segments).toDF("segment").join(self.segments, "segment", "left")
+            keys, found = _distinct_keys(block, settings.order), answers.sort_by("segment")["levels"].to_pylist()
+            parts = [np.frombuffer(zlib.decompress(own), level_type).reshape(len(FIELDS), -1) for own in found]
+            levels = np.concatenate(parts, axis=1)
+
+            def lookup(own: np.ndarray, field: int) -> np.ndarray:
+                return estimates[levels[field][np.searchsorted(keys, own)]]
+
+            return pa.Table.from_batches(smoothing.score(block.to_batches(), lookup))
+
+        # A block follows from the row itself, so asking and scoring agree on it without a saved copy of the texts.
+        n_blocks = (texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // TEXT_BYTES_PER_BLOCK + 1
+        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
+        questions = blocks.groupBy("block").applyInArrow(ask, "segment long, tag binary, block long")
         answers = (
-            every_segment.withColumn("bits", F.coalesce("bits", F.lit(b"")))
-            .unionByName(questions, allowMissingColumns=True)
+            self.segments.unionByName(questions, allowMissingColumns=True)
             .repartition("segment")
             .sortWithinPartitions("segment", F.isnull("bits"))
-            .mapInArrow(answer, "block long, keys array<long>, " + ", ".join(f"{n} array<double>" for n in FIELDS))
+            .mapInArrow(answer, "block long, segment long, levels binary")
         )
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
@@ -190,8 +206,10 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             for contexts, keys in Tokens.of(chunk["text"]).ngrams(settings.order):
-                own = _added_up({"tag": keys, "context": contexts.view(np.int64), "n": np.ones(len(keys), np.int64)})
-                yield _by_segment(segment_of(own["tag"], n_segments), **own | {"tag": tag_of(own["tag"])})
+                keys, contexts, n = _added_up({"tag": keys, "context": contexts, "n": np.ones(len(keys), int)}).values()
+                # Of a context, only its segment and its tag are needed from here on.
+                addresses = segment_of(contexts, n_segments) << 32 | contexts.astype(np.uint32)
+                yield _by_segment(segment_of(keys, n_segments), tag=tag_of(keys), context=addresses, n=n)
 
     def credit_contexts(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, contexts, counts = _totals(batches).values()
@@ -201,10 +219,9 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
         nothing = np.zeros(stored.sum(), np.int64)
         here = nothing + segment[0].as_py()
         yield _by_segment(here, tag=tags[stored], count=surplus[stored], mass=nothing, escapes=nothing)
-        shares = {"tag": contexts.view(np.uint64), "mass": counts * stored, "escapes": np.where(stored, 1, counts)}
-        keys, mass, escapes = _added_up(shares).values()
-        there = segment_of(keys, n_segments)
-        yield _by_segment(there, tag=tag_of(keys), count=np.zeros_like(mass), mass=mass, escapes=escapes)
+        shares = {"tag": contexts, "mass": counts * stored, "escapes": np.where(stored, 1, counts)}
+        addresses, mass, escapes = _added_up(shares).values()
+        yield _by_segment(addresses >> 32, tag=tag_of(addresses), count=np.zeros_like(mass), mass=mass, escapes=escapes)
 
     def fill(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, counts, mass, escapes = _totals(batches).values()
@@ -213,9 +230,9 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
         totals = {"n_tokens": [mass[root].sum()], "n_words": [escapes[root].sum()]}
         yield pa.record_batch({"segment": [segment[0]], "bits": [words.tobytes()], **totals})
 
-    credits = "segment long, tag array<int>, " + ", ".join(f"{name} array<long>" for name in FIELDS)
+    credits = "segment long, tag binary, " + ", ".join(f"{name} binary" for name in FIELDS)
     return (
-        texts.mapInArrow(count_ngrams, "segment long, tag array<int>, context array<long>, n array<long>")
+        texts.mapInArrow(count_ngrams, "segment long, tag binary, context binary, n binary")
         .groupBy("segment")
         .applyInArrow(credit_contexts, credits)
         .groupBy("segment")
@@ -223,11 +240,19 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
     )
 
 
+def _distinct_keys(block: pa.Table, order: int) -> np.ndarray:
+    """The keys of all n-grams and contexts in a block of texts, ascending."""
+    ngrams = (Tokens.of(chunk["text"]).ngrams(order) for chunk in chunks(block.to_batches()))
+    keys = np.concatenate([np.ravel(list(own)) for own in ngrams])
+    keys.sort()
+    return keys[run_starts(keys)]
+
+
 def _by_segment(segments: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Entries that are sorted by segment, as one row of arrays per segment."""
+    """Entries that are sorted by segment, as one row of packed numbers per segment."""
     starts = run_starts(segments)
     lengths = np.diff(starts, append=len(segments))
-    return pa.record_batch({"segment": segments[starts]} | {n: as_lists(own, lengths) for n, own in columns.items()})
+    return pa.record_batch({"segment": segments[starts]} | {n: packed(own, lengths) for n, own in columns.items()})
 
 
 def _added_up(*parts: Arrays) -> Arrays:
@@ -245,11 +270,8 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Arrays:
     """The rows of a segment added up as they arrive, so that memory follows the number of different tags."""
     parts = []
     for batch in batches:
-        parts.append({name: batch[name].flatten().to_numpy() for name in batch.schema.names if name != "segment"})
+        names = [name for name in batch.schema.names if name != "segment"]
+        parts.append({name: unpacked(batch[name], np.int32 if name == "tag" else np.int64) for name in names})
         if sum(len(part["tag"]) for part in parts) > 2 * len(parts[0]["tag"]):
             parts = [_added_up(*parts)]
     return _added_up(*parts)
-
-
-def _unsigned(keys: pa.Array) -> np.ndarray:
-    return keys.to_numpy().view(np.uint64)

@@ -15,7 +15,7 @@ from reelkin.llm.quality import judge_quality
 from reelkin.llm.secret_scan import PATTERNS, RANDOM, SecretModel, bootstrap_samples, find_secrets
 from reelkin.llm.unigram_model import UnigramModel
 from reelkin.llm.url_filter import ALLOW, BLOCK, ListedRule, apply_list, judge_urls, mine_rules
-from reelkin.sources.scratch import scratch_folder
+from reelkin.sources.scratch import materialize, scratch_folder
 from reelkin.sources.tables import read_input
 
 # One document in seven is held out from training.
@@ -42,7 +42,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     unigrams, ngrams = UnigramModel.fit(docs.where(~held_out)), NgramModel.fit(docs.where(~held_out))
     # With the hash of the text, the key also tells apart rows whose ids are null or repeated.
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
-    base = unigrams.score(keyed).withColumnRenamed("score", "base_score")
+    # Saved, so that Spark can free its shuffles before the other model's are written.
+    base = materialize(unigrams.score(keyed)).withColumnRenamed("score", "base_score")
     scored = base.join(ngrams.score(keyed).groupBy("doc_id").agg(F.max("score").alias("score")), "doc_id")
     return scored.withColumn("doc_id", F.col("doc_id.doc_id")).select(
         "doc_id",

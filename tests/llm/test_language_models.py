@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.llm.batches import Tokens, chunks
+from reelkin.llm import ngram_model
+from reelkin.llm.batches import Tokens, chunks, packed, unpacked
 from reelkin.llm.bloom import LogFrequencyCode, LogFrequencyFilter, tag_of
 from reelkin.llm.ngram_model import NgramModel, NgramSettings
 from reelkin.llm.unigram_model import UnigramModel
@@ -118,6 +119,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert shuffled == broadcast
 
 
+def test_scoring_in_many_blocks_saves_no_copy_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_BLOCK", 30_000)
+    model, docs = NgramModel.fit(documents(spark, TRAINING)), documents(spark, ODD_ROWS)
+    shuffled = model.score(docs, 0)
+    assert set(shuffled.inputFiles()) == set(model.segments.inputFiles())
+    assert by_id_and_length(shuffled.collect()) == by_id_and_length(model.score(docs).collect())
+
+
+def test_packed_numbers_come_back_whole_and_small_ones_compress_to_a_byte():
+    numbers = np.append(np.random.default_rng(0).integers(0, 256, 5000), [-1, 2**62])
+    strings = packed(numbers, np.array([5000, 2]))
+    assert unpacked(strings, np.int64).tolist() == numbers.tolist()
+    assert len(pa.compress(strings[0].as_py(), "lz4")) < 1.1 * 5000
+
+
 def test_word_order_matters_on_held_out_text(spark):
     unseen = edited(prose(3), 5, 999)
     rows = documents(spark, [(1, unseen), (2, " ".join(sorted(unseen.split())))])
