@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.llm.batches import NO_CONTEXT, ROW_BYTES, Tokens, chunks, packed, run_starts, unpacked
 from reelkin.llm.bloom import LogFrequencyCode, LogFrequencyFilter, segment_of, tag_of
@@ -128,12 +129,14 @@ class NgramModel:
         A null or empty text has one token, its end. Null and repeated ids are passed through. Scores are the same
         whether the filter is broadcast or, being too large for that, probed where its segments lie.
         """
-        schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, score double"
+        # The id's type is kept as an object, because its name does not say which of its parts are never null.
+        schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
+        schema = schema.add("n_tokens", "long").add("score", "double")
         if self.n_bytes <= max_broadcast_bytes:
             return self._score_by_broadcast(texts_of(docs), schema)
         return self._score_by_shuffle(texts_of(docs), schema)
 
-    def _score_by_broadcast(self, texts: DataFrame, schema: str) -> DataFrame:
+    def _score_by_broadcast(self, texts: DataFrame, schema: StructType) -> DataFrame:
         sizes = np.zeros(self.n_segments, np.int64)
         for segment, n_bytes in self.segments.select("segment", F.length("bits")).collect():
             sizes[segment] = n_bytes // 8
@@ -147,7 +150,7 @@ class NgramModel:
 
         return texts.mapInArrow(score, schema)
 
-    def _score_by_shuffle(self, texts: DataFrame, schema: str) -> DataFrame:
+    def _score_by_shuffle(self, texts: DataFrame, schema: StructType) -> DataFrame:
         """A block sends out the tags of its keys in ascending order, so only their levels have to come back."""
         smoothing, settings, n_segments = self.smoothing, self.smoothing.settings, self.n_segments
         estimates = settings.code.estimates()

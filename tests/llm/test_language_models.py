@@ -119,6 +119,14 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark):
     assert shuffled == broadcast
 
 
+@pytest.mark.parametrize("key", ["struct(doc_id, xxhash64(text) AS hash)", "array(xxhash64(text))"])
+def test_a_filter_too_large_to_broadcast_takes_ids_with_parts_that_are_never_null(spark, key):
+    model = NgramModel.fit(documents(spark, TRAINING))
+    docs = documents(spark, [(1, "a b"), (None, prose(3)), (2, None)]).selectExpr(f"{key} AS doc_id", "text")
+    shuffled, broadcast = (model.score(docs, limit).orderBy("n_tokens").collect() for limit in (0, model.n_bytes))
+    assert len(shuffled) == 3 and shuffled == broadcast
+
+
 def test_scoring_in_many_blocks_saves_no_copy_of_the_texts(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_BLOCK", 30_000)
     model, docs = NgramModel.fit(documents(spark, TRAINING)), documents(spark, ODD_ROWS)
