@@ -19,7 +19,7 @@ from reelkin.functions.spaces import FlagSpace, Space, lists_of
 from reelkin.functions.subsets import flag_positions
 from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_costs
 from reelkin.operators.ranking import Order, top_per_group
-from reelkin.operators.tiles import Tiling, merge_lists, square_block_rows
+from reelkin.operators.tiles import Tiling, balanced_block_rows, merge_lists, square_block_rows
 from reelkin.operators.vectors import Groups, VectorTable
 from reelkin.sources.scratch import materialize_measured, scratch_folder
 
@@ -100,7 +100,8 @@ class Search:
     def tiling(self, cells: Sequence[tuple[int, int]]) -> Tiling:
         spark = self.items.sparkSession
         if self.is_on_sets:
-            return Tiling.plan(spark, cells, bitmap_block_rows(self.space))
+            n_probes, most_rows = sum(count for count, _ in cells), bitmap_block_rows(self.space)
+            return Tiling.plan(spark, cells, balanced_block_rows(spark, n_probes, self.n_items, most_rows))
         return Tiling.plan(spark, cells, square_block_rows(spark, self.n_items, self.space.block_rows))
 
     def scan(self, probes: DataFrame, n_probes: int) -> DataFrame:

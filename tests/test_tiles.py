@@ -1,9 +1,13 @@
 """What a single task is given of a large table."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
-from reelkin.operators import hierarchy, neighbors, silhouette, tiles
+from reelkin.functions.spaces import FlagSpace
+from reelkin.operators import hierarchy, neighbors, silhouette, subset_search, tiles
+from reelkin.operators.vectors import VectorTable
 from tests.builders import dense_table, flag_table, random_sets
 
 
@@ -51,3 +55,11 @@ def test_no_task_of_a_dense_search_holds_all_items(first_scan, vectors):
 def test_no_task_of_dense_silhouettes_holds_all_points(first_scan, vectors):
     tiling, _ = first_scan(silhouette.silhouettes, vectors)
     assert tiling.item_blocks == tiling.probe_blocks == (2,)
+
+
+def test_a_scan_for_few_probes_divides_the_flag_sets_instead_of_copying_them(spark, first_scan, monkeypatch):
+    monkeypatch.setattr(subset_search, "SUBSET_BUDGETS", ())
+    names = tuple(f"flag {number:02d}" for number in range(52))
+    rows = spark.createDataFrame(enumerate(map(list, combinations(names, 3))), "key long, vector array<string>")
+    tiling, _ = first_scan(neighbors.neighbors_of, rows.where("key < 300"), VectorTable(rows, "key", FlagSpace(names)))
+    assert tiling.item_blocks == tiling.probe_blocks == (2,)
