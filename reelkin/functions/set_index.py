@@ -8,12 +8,15 @@ import pyarrow as pa
 from reelkin.functions.bitmaps import Bitmaps
 from reelkin.functions.hits import Hits, equal_runs
 from reelkin.functions.set_metrics import SetMetric
-from reelkin.functions.spaces import FlagSpace
+from reelkin.functions.spaces import BLOCK_BYTES, FlagSpace
 
 # A flag gets bitmaps of its own if at most this share of the items have it, and they spare at least this many pairs.
 RARE_SHARE = 0.25
 MIN_SPARED_PAIRS = 20_000_000
 
+# The bitmaps of flags are kept for later probes up to this many bytes. Further ones are built each time.
+KEPT_BYTES = BLOCK_BYTES // 2
+
 _EVERY_ITEM = -1
 
 
@@ -25,29 +28,35 @@ class SetIndex:
 
     def __init__(self, space: FlagSpace, vectors: pa.ChunkedArray, owners: np.ndarray):
         self.space, self.vectors, self.owners = space, vectors, owners
-        sizes, self.flags = space.active(vectors)
-        self.flag_items = np.repeat(np.arange(len(sizes)), sizes)
+        self.postings = {_EVERY_ITEM: (np.arange(len(vectors), dtype=np.int32), Bitmaps(space, vectors))}
+        self.kept_bytes = 0
+        sizes, self.flags = space.active(vectors, np.min_scalar_type(space.width))
         self.frequencies = np.bincount(self.flags, minlength=space.width)
-        self.postings = {_EVERY_ITEM: (np.arange(len(sizes)), Bitmaps(space, vectors))}
+        self.flag_items = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
 
     def closest(self, probes: pa.ChunkedArray, metric: SetMetric, need: int, owner: int) -> Hits:
         """Each probe's ``need`` closest items that do not belong to ``owner``, ties by item."""
         sizes, flags = self.space.active(probes)
         rarest_first = flags[np.lexsort((flags, self.frequencies[flags], np.repeat(np.arange(len(sizes)), sizes)))]
         starts, waiting, best, tried = np.cumsum(sizes) - sizes, np.arange(len(sizes)), Hits.joined([]), 0
+        last_costs = np.full(len(sizes), np.inf)
         while len(waiting):
             chosen = np.full(len(waiting), _EVERY_ITEM)
             has_more = sizes[waiting] > tried
             chosen[has_more] = self._worthwhile(rarest_first[starts[waiting[has_more]] + tried])
-            found = [best]
+            # Lists are merged flag by flag, so that the hits of all probes are never sorted at once.
+            lists = [best.take(~np.isin(best.probes, waiting))]
             for run in equal_runs(chosen):
-                found.extend(self._search(chosen[run[0]], probes, waiting[run], metric, need, owner))
-            best = Hits.joined(found)
-            best = best.take(np.unique(best.probes * len(self.owners) + best.items, return_index=True)[1])
-            best, waiting, tried = best.best(need, best.costs), waiting[chosen != _EVERY_ITEM], tried + 1
-            last_costs = np.full(len(sizes), np.inf)
-            last = best.at_place(need - 1)
-            last_costs[last.probes] = last.costs
+                offered = self._search(int(chosen[run[0]]), probes, waiting[run], metric, need, owner)
+                found = Hits.joined([best.of_probes(waiting[run]), *offered])
+                found = found.take(np.unique(found.probes * len(self.owners) + found.items, return_index=True)[1])
+                lists.append(found.best(need, found.costs))
+                last = lists[-1].at_place(need - 1)
+                last_costs[last.probes] = last.costs
+            best = Hits.joined(lists)
+            lists.clear()
+            best = best.take(np.argsort(best.probes, kind="stable"))
+            waiting, tried = waiting[chosen != _EVERY_ITEM], tried + 1
             waiting = waiting[last_costs[waiting] >= self._least_costs(metric, sizes[waiting], lacking=tried)]
         return best
 
@@ -65,15 +74,21 @@ class SetIndex:
     def _search(
         self, flag: int, probes: pa.ChunkedArray, rows: np.ndarray, metric: SetMetric, need: int, owner: int
     ) -> Iterator[Hits]:
-        if flag not in self.postings:
-            if not self.frequencies[flag]:
-                return
-            members = self.flag_items[self.flags == flag]
-            self.postings[flag] = members, Bitmaps(self.space, self.vectors.take(members))
-        members, bitmaps = self.postings[flag]
+        if flag != _EVERY_ITEM and not self.frequencies[flag]:
+            return
+        members, bitmaps = self.postings.get(flag) or self._build_posting(flag)
         allowed, tables = bitmaps.everyone ^ bitmaps.bitmap_of(np.flatnonzero(self.owners[members] == owner)), {}
         for patch, size, digits in bitmaps.shared_counts(probes.take(rows)):
             if size not in tables:
                 tables[size] = bitmaps.cost_table(metric, size)
             hits = bitmaps.closest(digits, np.tile(allowed, (len(patch), 1)), tables[size], need)
             yield Hits(rows[patch][hits.probes], members[hits.items], hits.costs)
+
+    def _build_posting(self, flag: int) -> tuple[np.ndarray, Bitmaps]:
+        members = self.flag_items[self.flags == flag]
+        bitmaps = Bitmaps(self.space, self.vectors.take(members))
+        n_bytes = sum(part.nbytes for part in (members, bitmaps.features, bitmaps.slots, bitmaps.slot_items))
+        if self.kept_bytes + n_bytes <= KEPT_BYTES:
+            self.postings[flag] = members, bitmaps
+            self.kept_bytes += n_bytes
+        return members, bitmaps
