@@ -6,7 +6,7 @@ looks up its own subsets, and its list is *proven* when the last hit beats anyth
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import inf
 from uuid import uuid4
 
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.literals import constant
 from reelkin.functions.set_metrics import SetMetric
-from reelkin.functions.subsets import droppable_within, spelling, subsets
+from reelkin.functions.spaces import FlagSpace
+from reelkin.functions.subsets import droppable_within, droppings, spelling, without_places
 from reelkin.operators.search import Search, shortlist
 from reelkin.operators.skew import possible_matches, salted_join
 from reelkin.session import shuffle_partitions
 from reelkin.sources import files
 from reelkin.sources.scratch import materialize, materialize_measured
+from reelkin.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,24 +57,17 @@ def answers_by_subsets(search: Search) -> DataFrame:
 
 def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     """The probes with the ``hits`` that their subsets lead to, and whether those are ``proven`` to be the best."""
-    spark = probes.sparkSession
     owner = [name for name in search.probes.keys if name == "owner"]
     probe_sizes = search.probes.measured["sizes"]
     droppable = [droppable_within(size, budget) for size in range(max(*probe_sizes, *search.item_sizes) + 1)]
 
-    def with_subsets(rows: DataFrame, most: Column) -> DataFrame:
-        spelled = rows.repartition(shuffle_partitions(spark), "vector").withColumns(
-            {"text": spelling("vector", search.space), "most": most}
-        )
-        return spelled.withColumn("subset", F.explode(subsets("text", "most"))).where("length(subset) > 0")
-
     def as_index(entries: DataFrame) -> DataFrame:
         first = shortlist(entries, ["subset"], ["size", "id"], listed).groupBy("subset")
         return first.agg(F.sort_array(F.collect_list(F.struct("size", "id", *owner))).alias("entries"))
 
     def index_for(lookups: DataFrame) -> DataFrame:
         """Only the subsets that may be looked up. The whole index is built just for items that searches share."""
-        entries = with_subsets(search.items, constant(droppable, "array<int>")[F.size("vector")])
+        entries = _with_subsets(search.items, search.space, {size: droppable[size] for size in search.item_sizes})
         entries = entries.selectExpr("subset", "length(text) AS size", "id", *owner)
         if not search.shares_items:
             return as_index(possible_matches(entries, lookups, "subset"))
@@ -96,7 +91,12 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
 
     listed, probe = min(search.prepared.depth, MAX_INDEXED_NEED), ["text", "metric", *owner, "need"]
     asking = probes.where(f"need <= {listed}").withColumn("ceiling", per_probe(_best_unseen, "double"))
-    lookups = materialize(with_subsets(asking, per_probe(_worth_dropping, "int")).select(*probe, "ceiling", "subset"))
+    deepest = {
+        size: max(_worth_dropping(search, metric, size, droppable) for metric in search.metrics.values())
+        for size in probe_sizes
+    }
+    lookups = _with_subsets(asking.withColumn("most", per_probe(_worth_dropping, "int")), search.space, deepest)
+    lookups = materialize(lookups.where("dropped <= most").select(*probe, "ceiling", "subset"))
     usable = "filter(entries, entry -> entry.owner <> owner)" if owner else "entries"
     pairs = (
         salted_join(lookups, index_for(lookups).hint("merge"), ["subset"])
@@ -117,6 +117,23 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     return answered.withColumn("proven", F.expr("size(hits) <=> need"))
 
 
+def _with_subsets(rows: DataFrame, space: FlagSpace, droppable: Mapping[int, int]) -> DataFrame:
+    """Each ``vector`` as ``text``, once per ``subset`` with as many flags ``dropped`` as its size allows, or fewer.
+
+    The ways to drop flags depend on the size alone, so they are a small table to join, and no lambda runs per set.
+    """
+    places = [f"place_{number}" for number in range(max(droppable.values(), default=0))]
+    ways = [
+        (size, sum(place <= size for place in way), *way)
+        for size, most in droppable.items()
+        for way in droppings(size, most, len(places))
+    ]
+    table = local_table(rows.sparkSession, ways, ", ".join(f"{name} int" for name in ["n_flags", "dropped", *places]))
+    spelled = rows.withColumns({"text": spelling("vector", space), "n_flags": F.size("vector")}).drop("vector")
+    joined = spelled.repartition(shuffle_partitions(rows.sparkSession), "text").join(F.broadcast(table), "n_flags")
+    return joined.withColumn("subset", without_places("text", places)).drop("n_flags", *places)
+
+
 def _worth_dropping(search: Search, metric: SetMetric, size: int, droppable: list[int]) -> int:
     """The most flags that a probe of this size can drop and still find an item that beats all unseen ones."""
     item_sizes, dropped = np.meshgrid(np.array(search.item_sizes, np.float64), np.arange(droppable[size] + 1))
