@@ -61,20 +61,29 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
     probe_sizes = search.probes.measured["sizes"]
     droppable = [droppable_within(size, budget) for size in range(max(*probe_sizes, *search.item_sizes) + 1)]
 
-    def as_index(entries: DataFrame) -> DataFrame:
-        first = shortlist(entries, ["subset"], ["size", "id"], listed).groupBy("subset")
-        return first.agg(F.sort_array(F.collect_list(F.struct("size", "id", *owner))).alias("entries"))
+    def first_entries(entries: DataFrame) -> DataFrame:
+        return shortlist(entries, ["subset"], ["size", "id"], listed)
 
-    def index_for(lookups: DataFrame) -> DataFrame:
-        """Only the subsets that may be looked up. The whole index is built just for items that searches share."""
+    def usable_entries(lookups: DataFrame) -> DataFrame:
+        """Of the subsets that are looked up, the items small enough to beat the ceiling of a probe that asks.
+
+        The whole index is built just for items that searches share.
+        """
+        shared = F.length("subset")
+        sized = lookups.withColumn("size", F.explode(F.sequence(shared, shared + max(droppable))))
+        wanted = sized.where(score(shared) > F.col("ceiling"))
         entries = _with_subsets(search.items, search.space, {size: droppable[size] for size in search.item_sizes})
         entries = entries.selectExpr("subset", "length(text) AS size", "id", *owner)
         if not search.shares_items:
-            return as_index(possible_matches(entries, lookups, "subset"))
+            return first_entries(possible_matches(entries, wanted, "subset", "size"))
         if budget not in search.prepared.subset_indexes:
             path = files.child(search.prepared.index_folder, uuid4().hex)
-            search.prepared.subset_indexes[budget] = materialize(as_index(entries), path)
-        return possible_matches(search.prepared.subset_indexes[budget], lookups, "subset")
+            search.prepared.subset_indexes[budget] = materialize(first_entries(entries), path)
+        return possible_matches(search.prepared.subset_indexes[budget], wanted, "subset", "size")
+
+    def index_for(lookups: DataFrame) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("size", "id", *owner)))
+        return usable_entries(lookups).groupBy("subset").agg(entries.alias("entries"))
 
     def per_probe(value_of: Callable[[Search, SetMetric, int, list[int]], float], data_type: str) -> Column:
         values = {
@@ -113,7 +122,7 @@ def _attempt(search: Search, probes: DataFrame, budget: int) -> DataFrame:
         .groupBy(*probe)
         .agg(F.expr("slice(sort_array(collect_list(struct(0 - score AS level, id, score))), 1, need) AS hits"))
     )
-    answered = probes.withColumn("text", spelling("vector", search.space)).join(found, probe, "left").drop("text")
+    answered = probes.withColumn("text", _text_of(probes, search.space)).join(found, probe, "left").drop("text")
     return answered.withColumn("proven", F.expr("size(hits) <=> need"))
 
 
@@ -129,11 +138,15 @@ def _with_subsets(rows: DataFrame, space: FlagSpace, droppable: Mapping[int, int
         for way in droppings(size, most, len(places))
     ]
     table = local_table(rows.sparkSession, ways, ", ".join(f"{name} int" for name in ["n_flags", "dropped", *places]))
-    spelled = rows.withColumns({"text": spelling("vector", space), "n_flags": F.size("vector")}).drop("vector")
+    spelled = rows.withColumns({"text": _text_of(rows, space), "n_flags": F.size("vector")}).drop("vector")
     joined = spelled.repartition(shuffle_partitions(rows.sparkSession), "text").join(F.broadcast(table), "n_flags")
     return joined.withColumn("subset", without_places("text", places)).drop("n_flags", *places)
 
 
+def _text_of(rows: DataFrame, space: FlagSpace) -> Column:
+    return spelling("vector", space, by_position=dict(rows.dtypes)["vector"] != "array<string>")
+
+
 def _worth_dropping(search: Search, metric: SetMetric, size: int, droppable: list[int]) -> int:
     """The most flags that a probe of this size can drop and still find an item that beats all unseen ones."""
     item_sizes, dropped = np.meshgrid(np.array(search.item_sizes, np.float64), np.arange(droppable[size] + 1))

@@ -3,7 +3,8 @@
 from itertools import combinations
 
 from reelkin.functions.spaces import FlagSpace
-from reelkin.operators import subset_search
+from reelkin.operators import neighbors, subset_search
+from reelkin.operators.vectors import VectorTable
 
 SPACE = FlagSpace(tuple("abcdefghijklmnop"))
 
@@ -20,3 +21,18 @@ def test_subsets_are_made_once_each_without_building_a_list_per_set(spark):
         if kept
     ]
     assert sorted(map(tuple, made.select("id", "dropped", "subset").collect())) == sorted(expected)
+
+
+def test_items_too_large_to_prove_a_list_are_not_indexed(spark, monkeypatch):
+    indexed, shortlist = set(), subset_search.shortlist
+
+    def recorded_shortlist(entries, *arguments):
+        indexed.update(row.id for row in entries.collect())
+        return shortlist(entries, *arguments)
+
+    monkeypatch.setattr(subset_search, "shortlist", recorded_shortlist)
+    sets = ["abcdefg", "abcde", "abcdeop", "ghijklmnop"]
+    rows = spark.createDataFrame([(own, list(own)) for own in sets], "key string, vector array<string>")
+    found = neighbors.neighbors_of(rows.where("key = 'abcdefg'"), VectorTable(rows, "key", SPACE), k=2)
+    assert [row.neighbor_id for row in found.orderBy("rank").collect()] == ["abcde", "abcdeop"]
+    assert indexed == {"abcdefg", "abcde"}
