@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.literals import sql_one_of
-from reelkin.operators.skew import lookup_join
+from reelkin.operators.skew import lookup_join, possible_matches
 from reelkin.settings import DEFAULT_NEIGHBORS
 
 REQUESTS_SCHEMA = (
@@ -45,4 +45,5 @@ def as_queries(requests: DataFrame, features: DataFrame, metrics: Collection[str
 
 def requested(titles: DataFrame, requests: DataFrame) -> DataFrame:
     """The titles that at least one request names."""
-    return titles.join(requests.select("title_id").distinct(), "title_id", "left_semi")
+    named = requests.select("title_id")
+    return possible_matches(titles, named, "title_id").join(named.distinct(), "title_id", "left_semi")

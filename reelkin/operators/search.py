@@ -16,7 +16,7 @@ from reelkin.functions.hits import equal_runs
 from reelkin.functions.set_index import SetIndex
 from reelkin.functions.set_metrics import SetMetric
 from reelkin.functions.spaces import FlagSpace, Space, lists_of
-from reelkin.functions.subsets import flag_positions
+from reelkin.functions.subsets import flag_names, flag_positions
 from reelkin.functions.vector_metrics import VectorIndex, VectorMetric, rounded_costs
 from reelkin.operators.ranking import Order, top_per_group
 from reelkin.operators.tiles import Tiling, balanced_block_rows, merge_lists, square_block_rows
@@ -49,8 +49,13 @@ class SearchableItems(VectorTable):
         if isinstance(items, cls) and items.depth >= depth and by_owner == ("owner" in items.listed.columns):
             return items
         candidates = items.rows.select(F.col(items.key).alias("id"), "vector", *(["owner"] if by_owner else []))
+        is_named = isinstance(items.space, FlagSpace) and dict(candidates.dtypes)["vector"] == "array<string>"
+        if is_named:
+            candidates = candidates.withColumn("vector", flag_positions("vector", items.space))
         # The hash comes first, so that sorting rarely has to compare whole arrays.
-        first = shortlist(candidates.withColumn("hash", F.xxhash64("vector")), ["hash", "vector"], ["id"], depth)
+        first = shortlist(candidates.withColumn("hash", F.hash("vector")), ["hash", "vector"], ["id"], depth)
+        if is_named:
+            first = first.withColumn("vector", flag_names("vector", items.space))
         listed, measured = materialize_measured(
             first.drop("hash"), count=F.count("*"), sizes=F.collect_set(F.size("vector"))
         )

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from reelkin.functions.spaces import FlagSpace
-from reelkin.operators import neighbors, subset_search
+from reelkin.operators import neighbors, search, subset_search
 from reelkin.operators.vectors import VectorTable
 
 SPACE = FlagSpace(tuple("abcdefghijklmnop"))
@@ -36,3 +36,17 @@ def test_items_too_large_to_prove_a_list_are_not_indexed(spark, monkeypatch):
     found = neighbors.neighbors_of(rows.where("key = 'abcdefg'"), VectorTable(rows, "key", SPACE), k=2)
     assert [row.neighbor_id for row in found.orderBy("rank").collect()] == ["abcde", "abcdeop"]
     assert indexed == {"abcdefg", "abcde"}
+
+
+def test_equal_sets_are_shortlisted_as_small_numbers_and_saved_by_name(spark, monkeypatch):
+    shuffled, shortlist = [], search.shortlist
+
+    def recorded_shortlist(items, *arguments):
+        shuffled.append(dict(items.dtypes)["vector"])
+        return shortlist(items, *arguments)
+
+    monkeypatch.setattr(search, "shortlist", recorded_shortlist)
+    rows = spark.createDataFrame(enumerate(map(list, ["ap", "ap", "ap", "", "cb"])), "key long, vector array<string>")
+    listed = search.SearchableItems.of(VectorTable(rows, "key", SPACE), depth=2).listed
+    assert {row.id: "".join(row.vector) for row in listed.collect()} == {0: "ap", 1: "ap", 3: "", 4: "cb"}
+    assert shuffled == ["array<smallint>"]
