@@ -5,9 +5,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.spaces import FlagSpace
+from reelkin.functions.subsets import flag_names, flag_positions
 from reelkin.operators import cluster_reports
 from reelkin.operators.features import FEATURES_SCHEMA
 from reelkin.operators.labels import attach_labels
+from reelkin.operators.skew import possible_matches
 from reelkin.operators.updates import IS_LISTED
 from reelkin.plans.live_catalog import LiveCatalog
 from reelkin.sources.journal import Keyed
@@ -36,7 +39,7 @@ class ClusteredCatalog(LiveCatalog):
         bundle = run.load_bundle()
         self.workspace.save_encoder(bundle.encoder)
         self.workspace.save_centres(_CENTRES, run.load_centres(labels))
-        titles = attach_labels(bundle.table, run.load_labels(labels)).withColumnRenamed("cluster", "old_cluster")
+        titles = self._labelled(bundle.table, run.load_labels(labels)).withColumnRenamed("cluster", "old_cluster")
         kept = titles.where("old_cluster IS NOT NULL").selectExpr("*", "old_cluster AS cluster", "false AS assigned")
         assigned = self._assign(titles.where("old_cluster IS NULL"))
         self.create(run.load_catalog(), features=bundle.table, labels=kept.unionByName(assigned))
@@ -60,14 +63,20 @@ class ClusteredCatalog(LiveCatalog):
 
     def _changes(self, rows: DataFrame) -> dict[str, DataFrame]:
         features = F.when(F.expr(IS_LISTED), self.workspace.load_encoder().features())
-        before = self.features().withColumnRenamed("features", "before")
+        before = possible_matches(self.features(), rows, "title_id").withColumnRenamed("features", "before")
         compared = rows.select("title_id", features.alias("features")).join(before, "title_id", "left")
-        old_clusters = self.journal.read("labels").select("title_id", "old_cluster")
+        old_clusters = possible_matches(self.journal.read("labels"), rows, "title_id").select("title_id", "old_cluster")
         changed = materialize(compared.where("NOT features <=> before").join(old_clusters, "title_id", "left"))
         listed, withdrawn = changed.where("features IS NOT NULL"), changed.where("features IS NULL")
         labels = self._assign(listed).unionByName(withdrawn, allowMissingColumns=True)
         return {"catalog": rows, "features": changed, "labels": labels}
 
+    def _labelled(self, titles: DataFrame, labels: DataFrame, how: str = "left", resolved: bool = False) -> DataFrame:
+        """``attach_labels``, with the features sent through the join as positions."""
+        space = FlagSpace(tuple(self.workspace.load_encoder().feature_names))
+        joined = attach_labels(titles.withColumn("features", flag_positions("features", space)), labels, how, resolved)
+        return joined.withColumn("features", flag_names("features", space))
+
     def _assign(self, titles: DataFrame) -> DataFrame:
         nearest = self.workspace.load_centres(_CENTRES).assign(titles, "features")
         return nearest.drop("distance").withColumn("assigned", F.lit(True))
@@ -78,7 +87,7 @@ class ClusteredCatalog(LiveCatalog):
             raise ValueError(f"catalog, features and labels disagree on titles such as {stray.title_id}")
 
     def _publish_profiles(self) -> None:
-        labelled = self.features().join(self.labels().where("cluster IS NOT NULL"), "title_id")
+        labelled = self._labelled(self.features(), self.labels().where("cluster IS NOT NULL"), "inner", resolved=True)
         profiles = cluster_reports.profiles(labelled, self.workspace.load_encoder().feature_names)
         folder = f"reports/{uuid4().hex}"
         self.workspace.within(folder).save_profiles(profiles)

@@ -6,6 +6,9 @@ import pytest
 
 from reelkin.operators import skew
 from reelkin.operators.catalog import RAW_COLUMNS, build_catalog
+from reelkin.operators.centres import Centres
+from reelkin.operators.features import CoreEncoder
+from reelkin.plans import live_clusters
 
 
 def plan_of(rows, capsys) -> str:
@@ -32,3 +35,25 @@ def test_a_lookup_finds_its_rows_whatever_the_type_of_the_key(spark, key_type):
     facts = spark.createDataFrame([(3,), (3,), (None,), (-1,)], f"key {key_type}")
     found = skew.lookup_join(facts, spark.range(100).selectExpr("id AS key", "2 * id AS value"), "key")
     assert list(map(tuple, found.orderBy("key").collect())) == [(None, None), (-1, None), (3, 6), (3, 6)]
+
+
+def test_a_refresh_joins_only_the_saved_rows_of_updated_titles(spark, workspace, monkeypatch):
+    joined = []
+
+    def recorded_matches(*arguments):
+        matches = skew.possible_matches(*arguments)
+        joined.append(matches.count())
+        return matches
+
+    raw = raw_listings(spark, 50, "id")
+    catalog = workspace.save_catalog(build_catalog(raw))
+    vectors = workspace.save_encoded(catalog, CoreEncoder.fit(catalog)).vectors().scaled()
+    labelled = vectors.rows.selectExpr("*", "0 AS cluster")
+    workspace.save_labels("given", labelled)
+    workspace.save_centres("given", Centres.means_of(vectors.with_rows(labelled)))
+    live = live_clusters.ClusteredCatalog(spark, workspace.path("live"))
+    live.adopt(workspace, "given")
+    monkeypatch.setattr(live_clusters, "possible_matches", recorded_matches)
+    versions = "row_id AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS removed"
+    live.upsert(raw.where("row_id < 2").selectExpr("*", *versions))
+    assert joined == [2, 2] and live.labels().count() == live.features().count() == 48
