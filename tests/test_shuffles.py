@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelkin.operators import skew
+from reelkin.operators import skew, tokens
 from reelkin.operators.catalog import RAW_COLUMNS, build_catalog
 from reelkin.operators.centres import Centres
 from reelkin.operators.features import CoreEncoder
@@ -57,3 +57,20 @@ def test_a_refresh_joins_only_the_saved_rows_of_updated_titles(spark, workspace,
     versions = "row_id AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at", "true AS removed"
     live.upsert(raw.where("row_id < 2").selectExpr("*", *versions))
     assert joined == [2, 2] and live.labels().count() == live.features().count() == 48
+
+
+def test_top_tokens_sort_only_the_entries_of_leaders_that_tie(spark, monkeypatch):
+    sorted_tokens = set()
+
+    def recorded_matches(rows, *arguments):
+        matches = skew.possible_matches(rows, *arguments)
+        if "position" in rows.columns:
+            sorted_tokens.update(row.token for row in matches.collect())
+        return matches
+
+    monkeypatch.setattr(tokens, "possible_matches", recorded_matches)
+    titles = [("t2", None, list("aaxyzb")), ("t1", None, list("zayx")), ("t3", "north", ["c"])]
+    catalog = spark.createDataFrame(titles, "title_id string, platform string, genres array<string>")
+    top = tokens.top_tokens(catalog, {"genres": 2}, ["platform"]).drop("list_name").orderBy("platform", "rank")
+    assert list(map(tuple, top.collect())) == [(None, 1, "a", 3, 2), (None, 2, "z", 2, 2), ("north", 1, "c", 1, 1)]
+    assert sorted_tokens == set("xyz")
