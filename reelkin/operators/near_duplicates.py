@@ -1,20 +1,22 @@
 """Pairs of nearly identical flag sets, and the families that chains of such pairs form."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.bitmaps import Bitmaps, bitmap_block_rows
-from reelkin.functions.hits import Hits
+from reelkin.functions.hits import Hits, spans
 from reelkin.functions.set_metrics import COSINE
 from reelkin.functions.spaces import FlagSpace
 from reelkin.functions.subsets import droppable_within, spelling, subsets
-from reelkin.operators.components import connected_components
+from reelkin.operators.components import connected_components, joining_edges
 from reelkin.operators.skew import salted_join
 from reelkin.operators.tiles import Tiling
 from reelkin.operators.vectors import Groups, VectorTable, named_vectors
@@ -25,6 +27,9 @@ NEAR_DUPLICATE_COSINE = 0.9
 # A set that would need more subsets than this is compared in tiles instead.
 MAX_SUBSETS = 2048
 
+# A tile hands on its matches after comparing about so many pairs.
+PAIRS_PER_BATCH = 1 << 17
+
 
 def near_duplicate_pairs(vectors: VectorTable, threshold: float = NEAR_DUPLICATE_COSINE) -> DataFrame:
     """Every pair of different flag sets with a cosine of at least ``threshold``. A set is named by its smallest key."""
@@ -34,7 +39,7 @@ def near_duplicate_pairs(vectors: VectorTable, threshold: float = NEAR_DUPLICATE
 def similarity_families(vectors: VectorTable, threshold: float = NEAR_DUPLICATE_COSINE) -> DataFrame:
     """Each key's ``family_id``, the smallest key linked to it by a chain of near duplicates, and ``family_size``."""
     distinct = named_vectors(vectors)
-    links = _similar_groups(distinct, vectors.space, threshold).select("group_a", "group_b")
+    links = _similar_groups(distinct, vectors.space, threshold, spanning=True).select("group_a", "group_b")
     members = materialize(
         distinct.table.where("size(vector) > 0")
         .join(connected_components(links).toDF("name", "component"), "name", "left")
@@ -47,7 +52,8 @@ def similarity_families(vectors: VectorTable, threshold: float = NEAR_DUPLICATE_
     )
 
 
-def _similar_groups(distinct: Groups, space: FlagSpace, threshold: float) -> DataFrame:
+def _similar_groups(distinct: Groups, space: FlagSpace, threshold: float, spanning: bool = False) -> DataFrame:
+    """With ``spanning``, a pair may be left out if a chain of the other pairs connects it."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     # A pair qualifies if shared^2 >= least * a * b, which is decided in whole numbers.
@@ -61,9 +67,9 @@ def _similar_groups(distinct: Groups, space: FlagSpace, threshold: float) -> Dat
     n_long, n_partners = distinct.table.selectExpr(f"count_if({is_long})", f"count_if({could_match})").first()
     if n_long:
         tiling = Tiling.plan(pairs.sparkSession, [(n_long, n_partners)], bitmap_block_rows(space))
-        kernel = partial(_similar_in_tile, space, threshold)
-        scanned = tiling.scan(distinct.table.where(is_long), distinct.table.where(could_match), kernel, pairs.schema)
-        pairs = pairs.union(scanned.where(f"b <= {longest} OR name < other"))
+        kernel = partial(_similar_in_tile, space, least, longest, spanning)
+        sides = distinct.table.where(is_long), distinct.table.where(could_match)
+        pairs = pairs.union(tiling.stream(*sides, kernel, pairs.schema))
 
     shared, a, b = (F.col(count).cast("double") for count in ("shared", "a", "b"))
     return pairs.where(f"{least.denominator}L * shared * shared >= {least.numerator}L * a * b").select(
@@ -95,15 +101,29 @@ def _join_on_subsets(groups: DataFrame, space: FlagSpace, least: Fraction) -> Da
     )
 
 
-def _similar_in_tile(space: FlagSpace, threshold: float, probes: pa.Table, items: pa.Table) -> pa.Table:
-    bitmaps, parts = Bitmaps(space, items["vector"]), []
+def _similar_in_tile(
+    space: FlagSpace, least: Fraction, longest: int, spanning: bool, probes: pa.Table, items: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """The tile's pairs in batches, as many alike sets make quadratically many. Two long sets pair up in name order."""
+    names = pa.concat_arrays([side["name"].combine_chunks() for side in (probes, items)])
+    weights = np.concatenate([side["weight"] for side in (probes, items)])
+    sizes = np.concatenate([pc.list_value_length(side["vector"]) for side in (probes, items)], dtype=np.int64)
+    nodes = pc.rank(names, tiebreaker="dense").to_numpy().astype(np.int64)
+    bitmaps, roots = Bitmaps(space, items["vector"]), np.arange(nodes.max() + 1)
     for rows, size, digits in bitmaps.shared_counts(probes["vector"]):
         everyone = np.tile(bitmaps.everyone, (len(rows), 1))
-        hits = bitmaps.within(digits, everyone, bitmaps.cost_table(COSINE, size), 1e-9 - threshold)
-        parts.append(hits._replace(probes=rows[hits.probes]))
-    hits = Hits.joined(parts)
-    first, second = probes.take(hits.probes), items.take(hits.items)
-    a, b = space.active(first["vector"])[0], space.active(second["vector"])[0]
-    shared = np.rint(-hits.costs * np.sqrt(a * b)).astype(np.int64)
-    columns = [first["name"], first["weight"], second["name"], second["weight"], shared, a, b]
-    return pa.table(columns, ["name", "weight", "other", "other_weight", "shared", "a", "b"])
+        # The cost is minus the shared count, and infinite where that is too low for the two sizes.
+        counts = np.arange(size + 1)
+        enough = counts**2 >= np.array([[ceil(least * size * other)] for other in bitmaps.segment_sizes.tolist()])
+        costs = np.where(enough, -counts, np.inf)
+        for part in spans(len(rows), max(PAIRS_PER_BATCH // items.num_rows, 1)):
+            hits = bitmaps.within([digit[part] for digit in digits], everyone[part], costs, 0)
+            hits = Hits(rows[part][hits.probes], hits.items + probes.num_rows, hits.costs)
+            hits = hits.take((sizes[hits.items] <= longest) | (nodes[hits.probes] < nodes[hits.items]))
+            if spanning:
+                hits = hits.take(joining_edges(nodes[hits.probes], nodes[hits.items], roots))
+            if len(hits.costs):
+                first = {"name": names.take(hits.probes), "weight": weights[hits.probes]}
+                second = {"other": names.take(hits.items), "other_weight": weights[hits.items]}
+                overlap = {"shared": -hits.costs.astype(np.int64), "a": sizes[hits.probes], "b": sizes[hits.items]}
+                yield pa.record_batch(first | second | overlap)
