@@ -1,6 +1,7 @@
 """Exact search. A small one is scanned whole; a large one first rules out most items for each probe."""
 
 from functools import reduce
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ def exact_answers(search: Search) -> DataFrame:
 def _answers_by_cells(search: Search, name: str) -> DataFrame:
     """A probe's own cell gives it a full list, and so a radius; only cells that reach into it can improve the list.
 
-    Data without any grouping leaves most cells in reach, and is then scanned.
+    Data without any grouping leaves most cells in reach, and is then scanned. Either way, every tile starts from the
+    cost of that list.
     """
     space, metric = search.space, search.metrics[name]
     cells = Cells.of(search, lambda vectors: metric.transform(space.matrix(vectors)))
@@ -38,7 +40,7 @@ def _answers_by_cells(search: Search, name: str) -> DataFrame:
     worst = F.expr(f"get(hits, need - 1).level + 2e-{TIE_DECIMALS}")
     radius = F.coalesce(metric.radius(worst, space.width), F.lit(1e150))
     routed, measured = materialize_measured(
-        first.withColumn("cells", cells.within(radius)).drop("hits"),
+        first.withColumns({"cells": cells.within(radius), "bound": F.coalesce(worst, F.lit(inf))}).drop("hits"),
         count=F.count("*"),
         mean_visits=F.avg(F.size("cells")),
         most_visits=F.max(F.size("cells")),

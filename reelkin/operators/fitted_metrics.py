@@ -35,7 +35,8 @@ def fit_metrics(vectors: VectorTable) -> dict[str, VectorMetric]:
     """
     spread = covariance(vectors)
     variances, directions = np.linalg.eigh(spread)
-    scale, whitening = _inverse_roots(np.diag(spread)), directions * _inverse_roots(variances)
+    # Turning back to the original axes changes no distance, and lets a search tell items apart by single coordinates.
+    scale, whitening = _inverse_roots(np.diag(spread)), (directions * _inverse_roots(variances)) @ directions.T
     return {
         "seuclidean": EUCLIDEAN.after(lambda matrix: matrix * scale),
         "mahalanobis": EUCLIDEAN.after(lambda matrix: matrix @ whitening),

@@ -115,7 +115,10 @@ class Search:
         return self.merge(self.scan_tiles(probes, self.items, tiling), sum(tiling.item_blocks))
 
     def scan_tiles(self, probes: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
-        """The probes' columns, ``tile`` and the ``hits`` found in that tile."""
+        """The probes' columns, ``tile`` and the ``hits`` found in that tile.
+
+        Probes may have a ``bound``: a cost within which they are known to have enough hits among all items.
+        """
         hits = f"hits array<struct<level: double, id: {items.schema['id'].dataType.simpleString()}, score: double>>"
         schema = StructType([*probes.schema, *StructType.fromDDL(f"tile bigint, {hits}")])
         if isinstance(self.space, FlagSpace):
@@ -153,7 +156,8 @@ def _search_tile(space: Space, metrics: Mapping[str, Metric], probes: pa.Table,
                 hits = set_index.closest(alike["vector"], metric, need, owner)
                 levels = hits.costs
             else:
-                hits = vector_index.closest(space.matrix(alike["vector"]), need, owner)
+                bounds = alike["bound"].to_numpy() if "bound" in alike.column_names else np.inf
+                hits = vector_index.closest(space.matrix(alike["vector"]), need, owner, bounds)
                 levels = rounded_costs(hits)
             entries = pa.StructArray.from_arrays([levels, ids.take(hits.items), 0 - hits.costs], _HIT_FIELDS)
             lists = lists_of(entries, np.bincount(hits.probes, minlength=alike.num_rows))
