@@ -91,6 +91,19 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.concatenate(planes, axis=1).T.copy().view(dtype).ravel()
 
 
+def compressed(table: pa.Table) -> bytes:
+    """A table as one byte string, far smaller than a shuffle makes it where some values are commoner than others."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def decompressed(data: bytes) -> pa.Table:
+    """The table that ``compressed`` was given."""
+    return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one. The constants are those of the SplitMix64 generator."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

@@ -8,11 +8,13 @@ picks the segment and the lower half, the tag, identifies the key there. All bit
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 
-from reelkin.llm.batches import mix
+from reelkin.llm.batches import mix, run_starts
 
 _LARGEST_COUNT = 2**62
 
@@ -40,6 +42,10 @@ class LogFrequencyCode:
         steps = self.steps()
         return np.append(0, np.sqrt(steps[:-1] * (steps[1:] - 1)))
 
+    def level_type(self) -> np.dtype:
+        """The smallest type of number that holds every level."""
+        return np.min_scalar_type(len(self.steps()))
+
     def build_segment(self, tags: np.ndarray, fields: list[np.ndarray]) -> np.ndarray:
         """The words of a segment that holds, for every tag, one count per field."""
         levels = [np.searchsorted(self.steps(), counts, "right") for counts in fields]
@@ -57,7 +63,7 @@ class LogFrequencyFilter:
     """Segments laid end to end in ``words``; ``sizes`` has the number of words of each."""
 
     def __init__(self, code: LogFrequencyCode, words: np.ndarray, sizes: np.ndarray):
-        self._estimates, self._patterns = code.estimates(), _patterns()
+        self._estimates, self._level_type, self._patterns = code.estimates(), code.level_type(), _patterns()
         self._words, self._sizes, self._starts = words, sizes.astype(np.uint64), np.cumsum(sizes) - sizes
 
     def counts(self, keys: np.ndarray, field: int) -> np.ndarray:
@@ -67,7 +73,7 @@ class LogFrequencyFilter:
     def levels(self, keys: np.ndarray, field: int) -> np.ndarray:
         """The level of each key in a field, which is its place among the code's ``estimates``."""
         segments = segment_of(keys, len(self._sizes))
-        levels = np.zeros(len(keys), np.intp)
+        levels = np.zeros(len(keys), self._level_type)
         found = np.flatnonzero(self._sizes[segments])
         tags, segments = tag_of(keys[found]), segments[found]
         for level in range(1, len(self._estimates)):
@@ -80,6 +86,24 @@ class LogFrequencyFilter:
         return levels
 
 
+class KnownLevels(NamedTuple):
+    """What a filter answers for some keys. Each segment's ``tags`` ascend, from its entry in ``starts`` to the next."""
+
+    tags: np.ndarray
+    levels: np.ndarray
+    starts: np.ndarray
+
+    def find(self, addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ascending addresses are known, and the levels of those."""
+        segments, tags, places = addresses >> 32, addresses.astype(np.uint32), np.empty_like(addresses)
+        for a, b in pairwise([*run_starts(segments), len(segments)]):
+            start, stop = self.starts[segments[a] : segments[a] + 2]
+            places[a:b] = start + self.tags[start:stop].searchsorted(tags[a:b])
+        is_known = places < self.starts[segments + 1]
+        is_known[np.flatnonzero(is_known)] = self.tags[places[is_known]] == tags[is_known]
+        return is_known, self.levels[places[is_known]]
+
+
 def segment_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
     """The segment of each key. Sorted keys have sorted segments."""
     return ((keys >> 32) * np.uint64(n_segments) >> 32).view(np.int64)
@@ -90,6 +114,11 @@ def tag_of(keys: np.ndarray) -> np.ndarray:
     return keys.astype(np.uint32).view(np.int32)
 
 
+def address_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
+    """Each key's segment and tag, as the upper and lower half of one number."""
+    return segment_of(keys, n_segments) << 32 | keys.astype(np.uint32)
+
+
 def _events(tags: np.ndarray, field: int, level: int, n_words, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(tags.view(np.uint32) | np.uint64(level << 40 | field << 32))
     signed, last = hashes.view(np.int64), len(patterns) - 1

@@ -12,21 +12,23 @@ every shuffle and dealt by their own hash, so neither a frequent word nor a freq
 """
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelkin.llm.batches import NO_CONTEXT, ROW_BYTES, Tokens, chunks, packed, run_starts, unpacked
-from reelkin.llm.bloom import LogFrequencyCode, LogFrequencyFilter, segment_of, tag_of
+from reelkin.llm.batches import NO_CONTEXT, Tokens, chunks, compressed, decompressed, packed, run_starts, unpacked
+from reelkin.llm.bloom import KnownLevels, LogFrequencyCode, LogFrequencyFilter, address_of, segment_of, tag_of
 from reelkin.llm.columns import texts_of
-from reelkin.sources.scratch import materialize, materialize_measured
+from reelkin.sources.scratch import materialize_measured
 
 # The counts that the filter holds for a key, as an n-gram and as a context.
 FIELDS = ("count", "mass", "escapes")
@@ -35,11 +37,13 @@ COUNT, MASS, ESCAPES = range(len(FIELDS))
 # One segment per order of n-grams and so many bytes of text; it then counts under a million different n-grams.
 TEXT_BYTES_PER_SEGMENT = 8 << 20
 
-# A larger filter stays a table, and the keys to be probed are sent to its segments in blocks of rows.
+# A larger filter stays a table. Only its answers for the most frequent keys are broadcast, and each block of texts
+# sends its other keys to their segments.
 MAX_BROADCAST_BYTES = 128 << 20
 TEXT_BYTES_PER_BLOCK = 4 << 20
 
-Lookup = Callable[[np.ndarray, int], np.ndarray]
+TAG_BYTES = np.uint32().itemsize
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -64,41 +68,37 @@ class Smoothing:
     n_tokens: int
     n_words: int
 
-    def log_probabilities(self, tokens: Tokens, lookup: Lookup) -> np.ndarray:
-        """The log10 probability of each token after those before it.
+    def log_probabilities(self, levels: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token, from one row of levels for each field that ``_needs`` lists.
 
-        An n-gram is probed only if its context and its shorter ending are both stored, and its count is held to
+        An n-gram counts only if its context and its shorter ending are both stored, and its count is held to
         theirs. That removes most of the filter's false positives.
         """
-
-        def counts_of(keys: np.ndarray, *fields: int) -> list[np.ndarray]:
-            distinct, places = np.unique(keys, return_inverse=True)
-            return [lookup(distinct, field)[places] for field in fields]
-
-        ngrams = tokens.ngrams(self.settings.order)
-        (shorter,) = counts_of(next(ngrams)[1], COUNT)
+        shorter, *longer = self.settings.code.estimates()[levels]
         probabilities = (np.minimum(shorter, self.n_tokens) + 1) / (self.n_tokens + self.n_words + 1)
-        for contexts, keys in ngrams:
-            mass, escapes = counts_of(contexts, MASS, ESCAPES)
-            possible = (mass > 0) & (shorter > 0)
-            (surplus,) = counts_of(keys[possible], COUNT)
-            counts = np.zeros(len(keys))
-            counts[possible] = np.where(surplus > 0, surplus + self.settings.min_count - 1, 0)
+        for mass, escapes, surplus in zip(longer[::3], longer[1::3], longer[2::3]):
+            counts = np.where(surplus > 0, surplus + self.settings.min_count - 1, 0)
             shorter, escapes = np.minimum(counts, np.minimum(mass, shorter)), np.maximum(escapes, 1)
             probabilities = (shorter + escapes * probabilities) / (mass + escapes)
         return np.log10(probabilities)
 
-    def score(self, batches: Iterable[pa.RecordBatch], lookup: Lookup) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens = Tokens.of(chunk["text"])
-            scores = tokens.sum_by_text(self.log_probabilities(tokens, lookup))
-            lengths = np.diff(tokens.offsets).astype(np.int64)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "score": scores})
+    def score_parts(self, levels: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+        """What some tokens add to the scores of their ``owners``, as a coarse and a fine row.
+
+        Both have so few digits that they add up exactly, so a score does not depend on which tokens are taken first.
+        """
+        values = self.log_probabilities(levels)
+        coarse = np.round(values * 2.0**20) / 2.0**20
+        fine = np.round((values - coarse) * 2.0**46) / 2.0**46
+        return np.array([np.bincount(owners, part, n_texts) for part in (coarse, fine)], float)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``segments`` is the filter as a table of ``segment`` and ``bits``; it grows with the corpus."""
+    """``segments`` is the filter as a table of ``segment`` and ``bits``; it grows with the corpus.
+
+    Its column ``frequent`` lists the tags of a segment's commonest keys, commonest first; their total is bounded.
+    """
 
     segments: DataFrame
     n_segments: int
@@ -121,7 +121,7 @@ class NgramModel:
             words=F.sum("n_words"),
         )
         smoothing = Smoothing(settings, totals["tokens"] or 0, totals["words"] or 0)
-        return cls(segments.select("segment", "bits"), n_segments, totals["bytes"] or 0, smoothing)
+        return cls(segments.select("segment", "bits", "frequent"), n_segments, totals["bytes"] or 0, smoothing)
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``score``, the log10 probability of the whole text, for every row.
@@ -134,84 +134,182 @@ class NgramModel:
         schema = schema.add("n_tokens", "long").add("score", "double")
         if self.n_bytes <= max_broadcast_bytes:
             return self._score_by_broadcast(texts_of(docs), schema)
-        return self._score_by_shuffle(texts_of(docs), schema)
+        return self._score_by_shuffle(texts_of(docs), schema, max_broadcast_bytes)
 
     def _score_by_broadcast(self, texts: DataFrame, schema: StructType) -> DataFrame:
         sizes = np.zeros(self.n_segments, np.int64)
         for segment, n_bytes in self.segments.select("segment", F.length("bits")).collect():
             sizes[segment] = n_bytes // 8
         words, ends = np.empty(sizes.sum(), np.uint64), np.cumsum(sizes)
-        for segment, bits in self.segments.toLocalIterator():
+        for segment, bits in self.segments.select("segment", "bits").toLocalIterator():
             words[ends[segment] - sizes[segment] : ends[segment]] = np.frombuffer(bits, np.uint64)
         shared, smoothing = texts.sparkSession.sparkContext.broadcast((words, sizes)), self.smoothing
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return smoothing.score(batches, LogFrequencyFilter(smoothing.settings.code, *shared.value).counts)
+            stored = LogFrequencyFilter(smoothing.settings.code, *shared.value)
+            for chunk in chunks(batches):
+                tokens, levels = Tokens.of(chunk["text"]), []
+                for keys, fields in _needs(tokens, smoothing.settings.order):
+                    distinct, places = _distinct(keys)
+                    levels += [stored.levels(distinct, field)[places] for field in fields]
+                lengths = np.diff(tokens.offsets).astype(np.int64)
+                parts = smoothing.score_parts(np.array(levels), np.repeat(np.arange(len(chunk)), lengths), len(chunk))
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "score": parts.sum(axis=0)})
 
         return texts.mapInArrow(score, schema)
 
-    def _score_by_shuffle(self, texts: DataFrame, schema: StructType) -> DataFrame:
-        """A block sends out the tags of its keys in ascending order, so only their levels have to come back."""
-        smoothing, settings, n_segments = self.smoothing, self.smoothing.settings, self.n_segments
-        estimates = settings.code.estimates()
-        level_type = np.min_scalar_type(len(estimates))
+    def _score_by_shuffle(self, texts: DataFrame, schema: StructType, max_broadcast_bytes: int) -> DataFrame:
+        """Texts are read once and never shuffled. Only their tokens with a rare key wait for an answer.
+
+        A row's ``place`` is the segment that it goes to, or the negative number of a block.
+        """
+        smoothing, n_segments, block_bytes = self.smoothing, self.n_segments, TEXT_BYTES_PER_BLOCK
+        known = texts.sparkSession.sparkContext.broadcast(self._known_levels(max_broadcast_bytes))
 
-        def ask(block: pa.Table) -> pa.Table:
-            keys = _distinct_keys(block, settings.order)
-            rows = pa.table(_by_segment(segment_of(keys, n_segments), tag=tag_of(keys)))
-            return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+        def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in enumerate(chunks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+                yield from _begin_block(block, number, smoothing, known.value, n_segments).to_batches()
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = None
-            for batch in batches:
-                for start, stop in pairwise([*run_starts(batch["segment"].to_numpy()), len(batch)]):
-                    asked = batch.slice(start, stop - start)
-                    if asked["segment"][0].as_py() != number:
-                        # A segment's bits come before its questions, unless it holds no n-gram.
-                        number, bits = asked["segment"][0].as_py(), asked["bits"][0].as_py()
-                        words = np.frombuffer(bits or b"", np.uint64)
-                        segment = LogFrequencyFilter(settings.code, words, np.array([len(words)]))
-                        asked = asked if bits is None else asked[1:]
-                    if not len(asked):
-                        continue
-                    keys = unpacked(asked["tag"], np.uint32).astype(np.uint64)
-                    ends = np.cumsum(pc.binary_length(asked["tag"]).to_numpy() // np.uint32().itemsize)
-                    levels = np.array([segment.levels(keys, field) for field in range(len(FIELDS))], level_type)
-                    found = [zlib.compress(levels[:, a:b].tobytes(), 1) for a, b in pairwise([0, *ends])]
-                    yield pa.record_batch({"block": asked["block"], "segment": asked["segment"], "levels": found})
-
-        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            keys, found = _distinct_keys(block, settings.order), answers.sort_by("segment")["levels"].to_pylist()
-            parts = [np.frombuffer(zlib.decompress(own), level_type).reshape(len(FIELDS), -1) for own in found]
-            levels = np.concatenate(parts, axis=1)
-
-            def lookup(own: np.ndarray, field: int) -> np.ndarray:
-                return estimates[levels[field][np.searchsorted(keys, own)]]
-
-            return pa.Table.from_batches(smoothing.score(block.to_batches(), lookup))
-
-        # A block follows from the row itself, so asking and scoring agree on it without a saved copy of the texts.
-        n_blocks = (texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // TEXT_BYTES_PER_BLOCK + 1
-        blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
-        questions = blocks.groupBy("block").applyInArrow(ask, "segment long, tag binary, block long")
-        answers = (
-            self.segments.unionByName(questions, allowMissingColumns=True)
-            .repartition("segment")
-            .sortWithinPartitions("segment", F.isnull("bits"))
-            .mapInArrow(answer, "block long, segment long, levels binary")
-        )
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+            return _answer(batches, smoothing.settings.code)
+
+        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+            return _finish_block(block, answers, smoothing)
+
+        begun = texts.mapInArrow(begin, "place long, block long, gaps binary, begun binary, waiting binary")
+        segments = self.segments.selectExpr("segment AS place", "bits")
+        dealt = begun.unionByName(segments, allowMissingColumns=True).repartition("place")
+        in_order = dealt.sortWithinPartitions("place", F.isnull("bits"))
+        answers = in_order.mapInArrow(answer, "asker long, segment long, levels binary")
+        # No place is null. The random fallback keeps this filter after the shuffle, so that both readers share it.
+        blocks = dealt.where(F.coalesce("place", F.rand(0)) < 0)
+        return blocks.groupBy("place").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+
+    def _known_levels(self, max_bytes: int) -> KnownLevels:
+        """The filter's answers for as many of each segment's commonest keys as fit."""
+        code = self.smoothing.settings.code
+        share = _keys_per_segment(max_bytes, code, self.n_segments)
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment, bits, frequent in (row for batch in batches for row in zip(*batch.columns)):
+                tags = np.sort(np.frombuffer(frequent.as_py(), np.uint32)[:share])
+                levels = _all_levels(_segment_filter(code, bits.as_py()), tags)
+                yield pa.record_batch({"segment": [segment], "tags": [tags.tobytes()], "levels": [levels.T.tobytes()]})
+
+        found = self.segments.mapInArrow(probe, "segment long, tags binary, levels binary").toArrow().sort_by("segment")
+        tags, levels = (b"".join(own.as_buffer() for own in found[name]) for name in ("tags", "levels"))
+        sizes = np.zeros(self.n_segments, np.int64)
+        sizes[found["segment"].to_numpy()] = pc.binary_length(found["tags"]).to_numpy() // TAG_BYTES
+        levels = np.frombuffer(levels, code.level_type()).reshape(-1, len(FIELDS))
+        return KnownLevels(np.frombuffer(tags, np.uint32), levels, np.append(0, np.cumsum(sizes)))
+
+
+def _needs(tokens: Tokens, order: int) -> list[tuple[np.ndarray, list[int]]]:
+    """The keys and fields behind each token's probability: its own, then those of each longer context and n-gram."""
+    pairs = (((contexts, [MASS, ESCAPES]), (keys, [COUNT])) for contexts, keys in tokens.ngrams(order))
+    return [need for pair in pairs for need in pair][1:]
+
+
+def _begin_block(
+    block: pa.RecordBatch, number: int, smoothing: Smoothing, known: KnownLevels, n_segments: int
+) -> pa.Table:
+    """Score the tokens whose levels are all known. Gives a row of questions per segment, and one row that waits.
+
+    Questions are the ``gaps`` between ascending tags. Until its answer comes, a missing level is stood in for by the
+    number of its question, counted on from the number of levels.
+    """
+    tokens, n_levels = Tokens.of(block["text"]), len(smoothing.settings.code.estimates())
+    keys, fields = zip(*_needs(tokens, smoothing.settings.order))
+    addresses, places = _distinct(np.concatenate([address_of(own, n_segments) for own in keys]))
+    is_known, found = known.find(addresses)
+    asked, by_key = addresses[~is_known], np.empty((len(FIELDS), len(addresses)), np.int32)
+    by_key[:, is_known], by_key[:, ~is_known] = found.T, n_levels + np.arange(len(asked))
+    levels = np.array([by_key[field][own] for own, some in zip(np.split(places, len(keys)), fields) for field in some])
+
+    lengths = np.diff(tokens.offsets).astype(np.int64)
+    owners, ready = np.repeat(np.arange(len(block), dtype=np.int32), lengths), levels.max(axis=0) < n_levels
+    coarse, fine = smoothing.score_parts(levels[:, ready], owners[ready], len(block))
+    begun = pa.table({"doc_id": block["doc_id"], "n_tokens": lengths, "coarse": coarse, "fine": fine})
+    # Small numbers compress well, so the sorted last row is kept as its steps, and escapes as their gap to the mass.
+    waiting = np.vstack([owners[~ready], levels[:, ~ready]])
+    waiting = waiting.take(np.argsort(waiting[-1]), axis=1)
+    waiting[-1], waiting[3::3] = np.diff(waiting[-1], prepend=0), waiting[2::3] - waiting[3::3]
+    rows = pa.table({"row": packed(waiting.ravel(), np.full(len(waiting), waiting.shape[1]))})
+
+    # The place depends on the questions, so a block never takes answers that were given to other ones.
+    place = ~(xxhash.xxh3_64_intdigest(asked.tobytes(), number) >> 1)
+    tags, starts = asked.astype(np.uint32), run_starts(asked >> 32)
+    gaps = tags - np.roll(tags, 1)
+    gaps[starts] = tags[starts]
+    segments, gaps = _by_segment(asked >> 32, gaps=gaps).columns
+    questions = pa.table({"place": segments, "block": np.full(len(segments), place), "gaps": gaps})
+    kept = pa.table({"place": [place], "begun": [compressed(begun)], "waiting": [compressed(rows)]})
+    return pa.concat_tables([questions, kept], promote_options="default")
+
+
+def _answer(batches: Iterator[pa.RecordBatch], code: LogFrequencyCode) -> Iterator[pa.RecordBatch]:
+    """The levels for each row of questions, in the order asked."""
+    number = None
+    for batch in (batch.filter(pc.greater_equal(batch["place"], 0)) for batch in batches):
+        for start, stop in pairwise([*run_starts(batch["place"].to_numpy()), len(batch)]):
+            asked = batch.slice(start, stop - start)
+            if asked["place"][0].as_py() != number:
+                # A segment's bits come before its questions, unless it holds no n-gram.
+                number, bits = asked["place"][0].as_py(), asked["bits"][0].as_py()
+                segment = _segment_filter(code, bits or b"")
+                asked = asked if bits is None else asked[1:]
+            if not len(asked):
+                continue
+            lengths = pc.binary_length(asked["gaps"]).to_numpy() // TAG_BYTES
+            gaps, starts = unpacked(asked["gaps"], np.uint32), np.cumsum(lengths) - lengths
+            sums = np.cumsum(gaps, dtype=np.uint32)
+            levels = _all_levels(segment, sums - np.repeat((sums - gaps)[starts], lengths))
+            found = [zlib.compress(levels[:, a:b].tobytes(), 1) for a, b in pairwise([*starts, len(gaps)])]
+            yield pa.record_batch({"asker": asked["block"], "segment": asked["place"], "levels": found})
+
+
+def _finish_block(block: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Table:
+    """Add the tokens that waited to the scores of one block."""
+    code, n_levels = smoothing.settings.code, len(smoothing.settings.code.estimates())
+    if len(block) != 1:
+        raise RuntimeError("the texts came in another order when a lost task was repeated; save them before scoring")
+    begun, rows = (decompressed(block[name][0].as_py()) for name in ("begun", "waiting"))
+    waiting = unpacked(rows["row"], np.int32).reshape(len(rows), -1)
+    waiting[-1], waiting[3::3] = np.cumsum(waiting[-1]), waiting[2::3] - waiting[3::3]
+    owners, *waiting = waiting
+    answered = map(zlib.decompress, answers.sort_by("segment")["levels"].to_pylist())
+    found = [np.frombuffer(own, code.level_type()) for own in answered]
+    meanings = np.hstack([own.reshape(len(FIELDS), -1) for own in [np.tile(np.arange(n_levels), len(FIELDS)), *found]])
+    levels = np.array([meanings[field][own] for field, own in zip(cycle([COUNT, MASS, ESCAPES]), waiting)])
+    parts = smoothing.score_parts(levels, owners, len(begun)) + [begun["coarse"].to_numpy(), begun["fine"].to_numpy()]
+    return begun.select(["doc_id", "n_tokens"]).append_column("score", pa.array(parts.sum(axis=0)))
+
+
+def _segment_filter(code: LogFrequencyCode, bits: bytes) -> LogFrequencyFilter:
+    words = np.frombuffer(bits, np.uint64)
+    return LogFrequencyFilter(code, words, np.array([len(words)]))
+
+
+def _all_levels(segment: LogFrequencyFilter, tags: np.ndarray) -> np.ndarray:
+    """One row of levels per field."""
+    return np.array([segment.levels(tags.astype(np.uint64), field) for field in range(len(FIELDS))])
+
+
+def _keys_per_segment(max_bytes: int, code: LogFrequencyCode, n_segments: int) -> int:
+    """How many keys of each segment, with their levels, fit in so many bytes."""
+    return max(max_bytes, 0) // (TAG_BYTES + len(FIELDS) * code.level_type().itemsize) // n_segments
 
 
 def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int) -> DataFrame:
     """One shuffle totals every n-gram; a second brings those totals to their contexts and fills the filter."""
+    n_frequent = _keys_per_segment(MAX_BROADCAST_BYTES, settings.code, n_segments)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             for contexts, keys in Tokens.of(chunk["text"]).ngrams(settings.order):
                 keys, contexts, n = _added_up({"tag": keys, "context": contexts, "n": np.ones(len(keys), int)}).values()
                 # Of a context, only its segment and its tag are needed from here on.
-                addresses = segment_of(contexts, n_segments) << 32 | contexts.astype(np.uint32)
+                addresses = address_of(contexts, n_segments)
                 yield _by_segment(segment_of(keys, n_segments), tag=tag_of(keys), context=addresses, n=n)
 
     def credit_contexts(segment: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +329,9 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
         words = settings.code.build_segment(tags, [counts, mass, escapes * (mass > 0)])
         root = (tags == NO_CONTEXT) & (segment[0].as_py() == NO_CONTEXT)
         totals = {"n_tokens": [mass[root].sum()], "n_words": [escapes[root].sum()]}
-        yield pa.record_batch({"segment": [segment[0]], "bits": [words.tobytes()], **totals})
+        uses = np.maximum(counts, mass)
+        frequent = tags[uses > 1][np.argsort(-uses[uses > 1], kind="stable")[:n_frequent]].tobytes()
+        yield pa.record_batch({"segment": [segment[0]], "bits": [words.tobytes()], "frequent": [frequent], **totals})
 
     credits = "segment long, tag binary, " + ", ".join(f"{name} binary" for name in FIELDS)
     return (
@@ -239,16 +339,17 @@ def _build_segments(texts: DataFrame, settings: NgramSettings, n_segments: int)
         .groupBy("segment")
         .applyInArrow(credit_contexts, credits)
         .groupBy("segment")
-        .applyInArrow(fill, "segment long, bits binary, n_tokens long, n_words long")
+        .applyInArrow(fill, "segment long, bits binary, frequent binary, n_tokens long, n_words long")
     )
 
 
-def _distinct_keys(block: pa.Table, order: int) -> np.ndarray:
-    """The keys of all n-grams and contexts in a block of texts, ascending."""
-    ngrams = (Tokens.of(chunk["text"]).ngrams(order) for chunk in chunks(block.to_batches()))
-    keys = np.concatenate([np.ravel(list(own)) for own in ngrams])
-    keys.sort()
-    return keys[run_starts(keys)]
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, ascending, and each key's place among them. Repeats are dropped before sorting."""
+    encoded = pa.array(keys).dictionary_encode()
+    order = np.argsort(encoded.dictionary.to_numpy())
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return encoded.dictionary.to_numpy()[order], places[encoded.indices.to_numpy()]
 
 
 def _by_segment(segments: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

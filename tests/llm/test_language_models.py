@@ -135,6 +135,38 @@ def test_scoring_in_many_blocks_saves_no_copy_of_the_texts(spark, monkeypatch):
     assert by_id_and_length(shuffled.collect()) == by_id_and_length(model.score(docs).collect())
 
 
+def test_scoring_with_a_large_filter_reads_the_texts_once_and_never_shuffles_them(spark, capsys):
+    model = NgramModel.fit(documents(spark, TRAINING))
+    scored = model.score(documents(spark, ODD_ROWS).localCheckpoint(), model.n_bytes - 1)
+    scored.collect()
+    scored.explain()
+    steps = capsys.readouterr().out.split("== Initial Plan ==")[0].splitlines()
+    readers = [step for step in steps if "InArrow" in step and "text#" in step]
+    assert len(readers) == 1 and "MapInArrow" in readers[0]
+
+
+@pytest.mark.parametrize("settings", [NgramSettings(1), NgramSettings(), NgramSettings(3, 2, FINE_CODE)])
+def test_scores_are_the_same_however_many_frequent_keys_are_broadcast(spark, monkeypatch, settings):
+    monkeypatch.setattr(ngram_model, "TEXT_BYTES_PER_BLOCK", 5000)
+    model = NgramModel.fit(documents(spark, TRAINING), settings)
+    docs = documents(spark, TRAINING + ODD_ROWS + [(7, prose(1))] * 20 + [(8, None)] * 60)
+    expected = by_id_and_length(model.score(docs).collect())
+    for limit in (500, model.n_bytes - 1):
+        assert by_id_and_length(model.score(docs, limit).collect()) == expected
+
+
+def test_only_rare_keys_are_sent_to_their_segments(spark):
+    model = NgramModel.fit(documents(spark, [(1, "a b"), (2, "a b"), (3, "a a b")]))
+    known = model._known_levels(ngram_model.MAX_BROADCAST_BYTES)
+
+    def n_asked(text):
+        block = pa.record_batch({"doc_id": [1], "text": [text]})
+        sent = ngram_model._begin_block(block, 0, model.smoothing, known, model.n_segments)
+        return sum(map(len, sent["gaps"].drop_null().to_pylist())) // ngram_model.TAG_BYTES
+
+    assert [n_asked(text) for text in ("a b", "a a b", "a a a b b")] == [0, 1, 2]
+
+
 def test_packed_numbers_come_back_whole_and_small_ones_compress_to_a_byte():
     numbers = np.append(np.random.default_rng(0).integers(0, 256, 5000), [-1, 2**62])
     strings = packed(numbers, np.array([5000, 2]))
